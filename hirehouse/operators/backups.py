@@ -54,14 +54,16 @@ class Backups:
         self._require_declared(table.name)
         return self.save(table.name, snapshot_id_at(at or datetime.now(UTC)), table.read())
 
-    def back_up_all(self, read_table: TableReader, at: datetime | None = None) -> DataFrame:
-        """Snapshot every declared table under one id, going on after a table that fails.
+    def back_up_all(
+        self, read_table: TableReader, at: datetime | None = None, only: Iterable[str] | None = None
+    ) -> DataFrame:
+        """Snapshot every declared table, or ``only`` some, under one id. A failure stops no other.
 
         Returns ``[table_name, status, snapshot_id, path, row_count, error]``.
         """
         snapshot_id = snapshot_id_at(at or datetime.now(UTC))
         report = []
-        for name in self.tables:
+        for name in only or self.tables:
             try:
                 saved = self.save(name, snapshot_id, read_table(name))
             except Exception as error:

@@ -18,7 +18,6 @@ from hirehouse.functions.columns import once
 from hirehouse.functions.convert import from_posted
 from hirehouse.schemas import HIRE_SCHEMA, HIRES, Schemas, required_fields
 
-REQUESTS = "batch_id bigint, received_at timestamp, sender string, body string"
 MAX_BATCH_RECORDS = 1000
 
 SUCCESS = "success"

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 from hirehouse.sources.jdbc import Database
 from hirehouse.sources.parquet import ParquetStore
+from tests.edge_dataset import edge_tables, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -29,8 +30,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_dir():
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def edge_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("edge"), edge_tables())
+
+
+@pytest.fixture(params=["sample_dir", "edge_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture

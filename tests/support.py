@@ -11,8 +11,8 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from hirehouse.operators.validate import REQUESTS
 from hirehouse.sources.local_rows import local_rows
+from hirehouse.sources.requests import REQUESTS
 
 HIRE_DDL = "id bigint, name string, datetime timestamp, department_id bigint, job_id bigint"
 LINE_DDL = "file_name string, line_no bigint, line string"
