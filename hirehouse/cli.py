@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hirehouse.errors import HirehouseError
 from hirehouse.operators import charts, load, reports
 from hirehouse.operators.backups import Backups
-from hirehouse.operators.ingest import IngestOptions, ingest
+from hirehouse.operators.ingest import Ingestion
 from hirehouse.operators.recovery import consistent_reader
 from hirehouse.operators.validate import MAX_BATCH_RECORDS
 from hirehouse.plans.registry import all_plans
@@ -68,18 +68,14 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate posted batches, append the accepted ones and log the rest."""
-    requests = read_requests(spark.read, args.path, args.format)
-    schemas = read_schema_folder(spark, args.schemas)
-    options = IngestOptions(args.strict, args.max_records)
-    return ingest(requests, schemas, _store(spark, args), options, args.token)
+    return _ingestion(spark, args).run(read_requests(spark.read, args.path, args.format), args.token)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Ingest the batches that arrive in a folder, each exactly once."""
     requests = read_requests(spark.readStream, args.path, args.format)
-    schemas = read_schema_folder(spark, args.schemas)
-    run, options = Run(args.checkpoint, args.interval), IngestOptions(args.strict, args.max_records)
-    start_ingest(requests, schemas, _store(spark, args), run, options).awaitTermination()
+    run = Run(args.checkpoint, args.interval)
+    start_ingest(requests, _ingestion(spark, args), run).awaitTermination()
 
 
 def _backup(spark: SparkSession, args: Namespace) -> None:
@@ -129,6 +125,11 @@ def _store(spark: SparkSession, args: Namespace) -> Store:
     return Database(spark, args.store, properties, args.connections)
 
 
+def _ingestion(spark: SparkSession, args: Namespace) -> Ingestion:
+    schemas = read_schema_folder(spark, args.schemas)
+    return Ingestion(schemas, _store(spark, args), strict=args.strict, max_records=args.max_records)
+
+
 def _backups(spark: SparkSession, args: Namespace) -> Backups:
     return Backups(spark, args.backups, read_schema_folder(spark, args.schemas))
 

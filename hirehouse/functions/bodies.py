@@ -38,6 +38,11 @@ def table_name(body: Column, parsed: Column) -> Column:
     return F.when(F.schema_of_variant(table) == "STRING", table.cast("string"))
 
 
+def record_texts(body: Column) -> Column:
+    """The JSON text of each record of a body whose ``rows`` holds only records."""
+    return _document(body, "rows: array<string>")["rows"]
+
+
 def elements(body: Column) -> Column:
     """The JSON text of each element of ``rows``, record or not; null if it is not an array."""
 
@@ -45,9 +50,8 @@ def elements(body: Column) -> Column:
         quoted = F.to_json(element.cast("variant"))
         return F.coalesce(F.when(marked.startswith(STRING_MARK), quoted), element, F.lit("null"))
 
-    plain = _document(body, "rows: array<string>")["rows"]
     marked = _document(mark_strings(body), f"`{MARKED_ROWS}`: array<string>")[MARKED_ROWS]
-    return F.zip_with(plain, marked, json_text)
+    return F.zip_with(record_texts(body), marked, json_text)
 
 
 def as_record(element: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.operators.skew import broadcast_if_few, broadcast_if_small
-from hirehouse.sources.scratch import checkpoint
+from hirehouse.sources.scratch import checkpoint_and_measure
 
 
 def identity_groups(hires: DataFrame) -> DataFrame:
@@ -48,20 +48,20 @@ def least_connected(links: DataFrame) -> DataFrame:
     the links never grow in number.
     """
     high, low = F.col("high"), F.col("low")
-    links = checkpoint(links.where(high > low).distinct())
-    size = links.count()
+    to_parent = low == F.col("high_parent")
+    near = F.when(to_parent, high).otherwise(F.col("high_parent"))
+    far = F.coalesce("low_parent", low)
+    tallies = {"links": F.count("*"), "unsettled": F.count_if(~F.col("settled"))}
+    links = links.where(high > low).distinct().withColumn("settled", F.lit(False))
     while True:
-        parents = broadcast_if_few(links.groupBy(high).agg(F.min(low)), at_most=size)
-        to_parent = low == F.col("high_parent")
-        near = F.when(to_parent, high).otherwise(F.col("high_parent"))
-        far = F.coalesce("low_parent", low)
-        moved = checkpoint(
+        links, counted = checkpoint_and_measure(links, **tallies)
+        links = links.where(high > low).drop("settled")
+        if not counted["unsettled"]:
+            return links
+        parents = broadcast_if_few(links.groupBy(high).agg(F.min(low)), at_most=counted["links"])
+        links = (
             links.join(parents.toDF("high", "high_parent"), "high")
             .join(parents.toDF("low", "low_parent"), "low", "left")
             .groupBy(F.greatest(near, far).alias("high"), F.least(near, far).alias("low"))
             .agg(F.bool_and(to_parent & (far == low)).alias("settled"))
         )
-        size, unsettled = moved.agg(F.count("*"), F.count_if(~F.col("settled"))).first()
-        links = moved.where(high > low).drop("settled")
-        if not unsettled:
-            return links

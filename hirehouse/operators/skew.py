@@ -41,6 +41,16 @@ def broadcast_if_few(lookup: DataFrame, at_most: int) -> DataFrame:
     return lookup.hint("rebalance")
 
 
+def spread(scan: DataFrame, *unique_key: str) -> DataFrame:
+    """Share out a file scan that would leave most cores idle, ahead of costly parsing.
+
+    Text compresses so well that a few splits can hold minutes of work. Large inputs have enough
+    splits and pass through without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores, *unique_key) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the one that is greatest by ``order``, with nulls least.
 

@@ -5,9 +5,7 @@ records. A batch is accepted or rejected as a whole. Since all its records stand
 rule is an expression on that row: nothing is shuffled, and all of it also runs on streams.
 """
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import or_
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +27,7 @@ MISSING_FIELD = "missing_field"
 NULL_VALUE = "null_value"
 INVALID_VALUE = "invalid_value"
 FIELD_FAULTS = (MISSING_FIELD, NULL_VALUE, INVALID_VALUE)
+VIOLATIONS = "array<struct<row_no: int, field: string, reason: string, payload: string>>"
 
 
 def judge_batches(
@@ -103,99 +102,87 @@ def with_row_numbers(batches: DataFrame, elements: Column | str, name: str) -> D
     return unpacked.withColumn("row_no", F.col("row_no") + 1)
 
 
-def accepted_records(batches: DataFrame, table: str, schema: StructType) -> DataFrame:
-    """One row per record of the table's accepted batches.
+def converted_records(table: str, schema: StructType) -> Column:
+    """A judged batch's records in the declared types; null unless it was accepted for the table."""
+    converted = F.transform("records", lambda posted: conform(posted, schema))
+    return F.when(is_accepted() & (F.col("table_name") == table), converted)
+
+
+def posted_records(requests: DataFrame, table: str, schema: StructType) -> DataFrame:
+    """One row per record of the batches that are accepted for one table.
 
     Beside its batch's columns it has ``row_no``, ``posted`` (as sent) and ``record`` (converted).
     """
-    accepted = batches.where(is_accepted() & (F.col("table_name") == table))
+    accepted = judge_batches(requests, {table: schema}).where(is_accepted())
     records = with_row_numbers(accepted, "records", "posted").drop("body", "records")
     return records.withColumn("record", conform(F.col("posted"), schema))
 
 
-def posted_records(requests: DataFrame, table: str, schema: StructType) -> DataFrame:
-    """Judge the requests and return ``accepted_records`` for one table."""
-    return accepted_records(judge_batches(requests, {table: schema}), table, schema)
-
-
 def posted_hires(requests: DataFrame) -> DataFrame:
     """The accepted hires among the requests, as rows of the hires table."""
     return posted_records(requests, HIRES, HIRE_SCHEMA).select("record.*")
 
 
-def addressed_tables(batches: DataFrame) -> list[str]:
-    """The declared tables for which a judged batch was accepted."""
-    names = batches.where(is_accepted()).select("table_name").distinct()
-    return sorted(row.table_name for row in names.collect())
-
-
-def violations(batches: DataFrame, schemas: Schemas, strict: bool = False) -> DataFrame:
-    """Every reason why a judged batch was rejected.
+def violations(schemas: Schemas, strict: bool = False) -> Column:
+    """Every reason why a judged batch was rejected, as ``row_no, field, reason, payload`` structs.
 
-    Returns ``[batch_id, row_no, field, reason, table_name, rejected_at, payload]``. A fault of the
-    whole body gives one row without a place. Other batches give a row per record and faulty field,
-    with the record's JSON as ``payload``.
+    A fault of the whole body gives one entry that has only a reason. Other batches get an entry per
+    record and faulty field, with the record's JSON as payload. Null for an accepted batch.
     """
-    places = F.when(
-        F.col("status").isin(list(FIELD_FAULTS)),
-        F.arrays_zip(F.col("records").alias("posted"), bodies.elements(F.col("body")).alias("json")),
-    )
-    field_faults = _for_its_table(
-        schemas, lambda schema: _field_faults(F.col("place.posted"), schema, strict)
-    ).cast("array<struct<field: string, reason: string>>")
-    return (
-        batches.where(~is_accepted())
-        .select("*", F.posexplode_outer(places).alias("index", "place"))
-        .select("*", F.inline_outer(F.when(F.col("index").isNotNull(), field_faults)))
-        .where(F.col("index").isNull() | F.col("reason").isNotNull())
-        .select(
-            "batch_id",
-            (F.col("index") + 1).alias("row_no"),
-            "field",
-            F.coalesce("reason", "status").alias("reason"),
-            "table_name",
-            F.col("received_at").alias("rejected_at"),
-            F.col("place.json").alias("payload"),
+
+    def of_record(place: Column, index: Column) -> Column:
+        faults = _for_its_table(schemas, lambda schema: _field_faults(place["posted"], schema, strict))
+        return F.transform(
+            F.array_compact(faults.cast("array<struct<field: string, reason: string>>")),
+            lambda fault: F.struct(index + 1, fault["field"], fault["reason"], place["json"]),
         )
-    )
+
+    status, null = F.col("status"), F.lit(None)
+    texts = bodies.record_texts(F.col("body"))
+    places = F.arrays_zip(F.col("records").alias("posted"), texts.alias("json"))
+    return F.when(
+        status.isin(list(FIELD_FAULTS)), F.flatten(F.transform(places, of_record)).cast(VIOLATIONS)
+    ).when(status != SUCCESS, F.array(F.struct(null, null, status, null)).cast(VIOLATIONS))
 
 
 def _tests(posted: Column, field: StructField, strict: bool) -> dict[str, Column]:
     """The ways in which a record can fail one non-nullable field, in order."""
-    value = bodies.value_of(posted, field.name)
     tests = {MISSING_FIELD: ~F.map_contains_key(posted, field.name)}
     if strict or isinstance(field.dataType, TimestampType):
-        tests[NULL_VALUE] = value.isNull()
-    if strict:
-        tests[INVALID_VALUE] = from_posted(value, field.dataType).isNull()
+        value = bodies.value_of(posted, field.name)
+        tests[NULL_VALUE] = F.isnull(value)
+        if strict:
+            tests[INVALID_VALUE] = F.isnull(from_posted(value, field.dataType))
     return tests
 
 
 def _fault_rank(posted: Column, schema: StructType, strict: bool) -> Column:
     """The place in ``FIELD_FAULTS`` of the record's gravest fault; null if it has none."""
     by_field = [_tests(posted, field, strict) for field in required_fields(schema)]
-    cases = []
-    for rank, fault in enumerate(FIELD_FAULTS):
-        if failed := [tests[fault] for tests in by_field if fault in tests]:
-            cases.append(F.when(reduce(or_, failed), rank))
-    return _first_of(cases)
+    return _first_of(
+        F.when(tests[fault], rank)
+        for rank, fault in enumerate(FIELD_FAULTS)
+        for tests in by_field
+        if fault in tests
+    )
 
 
 def _field_faults(posted: Column, schema: StructType, strict: bool) -> Column:
-    """``struct<field, reason>`` per non-nullable field, with a null reason if it is sound."""
-    faults = []
-    for field in required_fields(schema):
-        tests = _tests(posted, field, strict)
-        reason = _first_of([F.when(failed, fault) for fault, failed in tests.items()])
-        faults.append(F.struct(F.lit(field.name).alias("field"), reason.alias("reason")))
+    """Per non-nullable field, its name and first fault; null if it is sound."""
+    faults = (
+        _first_of(
+            F.when(failed, F.struct(F.lit(field.name), F.lit(fault)))
+            for fault, failed in _tests(posted, field, strict).items()
+        )
+        for field in required_fields(schema)
+    )
     return F.array(*faults)
 
 
 def _for_its_table(schemas: Schemas, rule: Callable[[StructType], Column]) -> Column:
-    return _first_of(
-        [F.when(F.col("table_name") == name, rule(schema)) for name, schema in schemas.items()]
-    )
+    table = F.col("table_name")
+    return _first_of(F.when(table == name, rule(schema)) for name, schema in schemas.items())
 
 
-def _first_of(cases: Sequence[Column]) -> Column:
+def _first_of(cases: Iterable[Column]) -> Column:
     return F.coalesce(*cases, F.lit(None))

@@ -3,12 +3,33 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from hirehouse.errors import UnknownTableError
-from hirehouse.schemas import DEPARTMENTS, HIRES, HIRING_SCHEMAS, JOBS, Schemas, declared_schemas
+from hirehouse.operators.skew import spread
+from hirehouse.schemas import (
+    DEPARTMENTS,
+    HIRE_SCHEMA,
+    HIRES,
+    HIRING_SCHEMAS,
+    JOBS,
+    Schemas,
+    declared_schemas,
+)
+from hirehouse.sources.requests import REQUESTS
 
 EXTRACT_TABLES = {HIRES: "hires_csv", DEPARTMENTS: "departments_csv", JOBS: "jobs_csv"}
 
+# Stating the columns spares a job per table to look them up, and keeps stray ones out of results.
+COLUMNS = {
+    **HIRING_SCHEMAS,
+    **dict.fromkeys(EXTRACT_TABLES.values(), "file_name string, line_no bigint, line string"),
+    "ingest_requests": REQUESTS,
+    "table_schemas": "file_name string, file_text string",
+    "hire_snapshots": StructType([StructField("snapshot_id", StringType()), *HIRE_SCHEMA]),
+    "backup_files": "file_path string, size_bytes bigint, modified_at timestamp",
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -19,7 +40,7 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """Any table of the folder."""
-        return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(COLUMNS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def hires(self) -> DataFrame:
         """``[id, name, datetime, department_id, job_id]``."""
@@ -57,7 +78,7 @@ class Dataset:
 
     def requests(self) -> DataFrame:
         """``[batch_id, received_at, sender, body]`` for every posted batch."""
-        return self.read("ingest_requests")
+        return spread(self.read("ingest_requests"), "batch_id")
 
     def schemas(self) -> Schemas:
         """The tables that the schema files declare."""

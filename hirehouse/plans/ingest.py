@@ -2,15 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hirehouse.operators import request_audits, validate
-from hirehouse.operators.ingest import (
-    OUTCOME_LOG,
-    REJECT_LOG,
-    IngestOptions,
-    ingest,
-    salvage,
-    upsert,
-)
+from hirehouse.operators import ingest, request_audits
+from hirehouse.operators.ingest import OUTCOME_LOG, REJECT_LOG, Ingestion
 from hirehouse.plans.dataset import Dataset
 from hirehouse.plans.workspace import Workspace
 from hirehouse.schemas import HIRE_FOREIGN_KEYS, HIRE_SCHEMA, HIRES
@@ -21,22 +14,21 @@ OFFERS = "offers"
 def ingest_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every posted batch into new tables, and tell what became of each."""
     data, store = Dataset(spark, data_dir), Workspace(spark).store
-    ingest(data.requests(), data.schemas(), store)
+    Ingestion(data.schemas(), store).run(data.requests())
     return store.read(OUTCOME_LOG).select("batch_id", "table_name", "status", "ingested")
 
 
 def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest only batches that put no null into a non-nullable column, and report on each."""
     data, store = Dataset(spark, data_dir), Workspace(spark).store
-    ingest(data.requests(), data.schemas(), store, IngestOptions(strict=True))
+    Ingestion(data.schemas(), store, strict=True).run(data.requests())
     return store.read(OUTCOME_LOG).select("batch_id", "status", "bad_records", "ingested")
 
 
 def ingest_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every violation for which a batch is rejected, and read the log back."""
     data, log = Dataset(spark, data_dir), Workspace(spark).table(REJECT_LOG)
-    schemas = data.schemas()
-    log.append(validate.violations(validate.judge_batches(data.requests(), schemas), schemas))
+    log.append(ingest.reject_log(data.requests(), data.schemas()))
     return log.read()
 
 
@@ -44,14 +36,14 @@ def ingest_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the accepted hire batches to a copy of the stored hires."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     table = workspace.working_copy(HIRES, data.hires())
-    ingest(data.requests(), data.schemas(), workspace.store, IngestOptions(tables=[HIRES]))
+    Ingestion(data.schemas(), workspace.store, tables=[HIRES]).run(data.requests())
     return table.read()
 
 
 def ingest_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the declared offers table from its accepted batches."""
     data, store = Dataset(spark, data_dir), Workspace(spark).store
-    ingest(data.requests(), data.schemas(), store, IngestOptions(keep_origin=True, tables=[OFFERS]))
+    Ingestion(data.schemas(), store, keep_origin=True, tables=[OFFERS]).run(data.requests())
     return store.read(OFFERS)
 
 
@@ -59,7 +51,7 @@ def ingest_upsert_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge posted hires by id into a copy of the stored hires, so corrections replace rows."""
     data = Dataset(spark, data_dir)
     table = Workspace(spark).working_copy(HIRES, data.hires())
-    upsert(data.requests(), HIRE_SCHEMA, table)
+    ingest.upsert(data.requests(), HIRE_SCHEMA, table)
     return table.read()
 
 
@@ -67,7 +59,7 @@ def ingest_salvage_rejected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the sound records of rejected hire batches, and quarantine the rest."""
     requests, workspace = Dataset(spark, data_dir).requests(), Workspace(spark)
     recovered = workspace.table("recovered_hires")
-    salvage(requests, HIRES, HIRE_SCHEMA, recovered, workspace.table("quarantine"))
+    ingest.salvage(requests, HIRES, HIRE_SCHEMA, recovered, workspace.table("quarantine"))
     return recovered.read()
 
 

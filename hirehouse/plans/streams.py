@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirehouse.operators.ingest import OUTCOME_LOG, IngestOptions
+from hirehouse.operators.ingest import OUTCOME_LOG, Ingestion
 from hirehouse.operators.recovery import consistent_reader
 from hirehouse.operators.validate import is_accepted, posted_hires
 from hirehouse.plans.backups import BACKUP_TIME
@@ -22,10 +22,9 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the posted batches as a stream, and list every record that reached a table."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     schemas, store = data.schemas(), workspace.store
-    options = IngestOptions(keep_origin=True, tables=list(schemas))
+    ingestion = Ingestion(schemas, store, keep_origin=True, tables=schemas)
     workspace.replay(
-        data.requests(),
-        lambda requests, run: ingest.start_ingest(requests, schemas, store, run, options),
+        data.requests(), lambda requests, run: ingest.start_ingest(requests, ingestion, run)
     )
     appended = (
         store.read(name).select(
@@ -143,8 +142,8 @@ def backup_during_ingest(
     for name, rows in stored.items():
         workspace.working_copy(name, rows)
     earlier, later = deliveries(data.requests(), "batch_id")
-    options, run = IngestOptions(tables=list(schemas)), workspace.run(interval="0 seconds")
-    query = ingest.start_ingest(workspace.land(earlier), schemas, store, run, options)
+    ingestion, run = Ingestion(schemas, store, tables=schemas), workspace.run(interval="0 seconds")
+    query = ingest.start_ingest(workspace.land(earlier), ingestion, run)
     try:
         query.processAllAvailable()
         read_at_point = consistent_reader(store)

@@ -63,6 +63,9 @@ class ParquetTable(Table):
     def tokens(self) -> set[str]:
         return {write.token for write in self._writes() if write.token and self._finished(write)}
 
+    def has_token(self, token: str) -> bool:
+        return any(write.token == token and self._finished(write) for write in self._writes())
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced and of failed writes, whose Parquet files are no longer read.
 
@@ -74,9 +77,9 @@ class ParquetTable(Table):
         return sorted(write.folder for write in earlier.difference(current))
 
     def _write(self, rows: DataFrame, kind: str, token: str | None) -> None:
-        writes = self._writes()
-        if token and any(write.token == token and self._finished(write) for write in writes):
+        if token and self.has_token(token):
             return
+        writes = self._writes()
         number = writes[0].number + 1 if writes else 1
         parts = [f"{number:08d}", kind, uuid4().hex[:8], token]
         folder = files.child(self.folder, "-".join(filter(None, parts)))

@@ -33,6 +33,9 @@ class Table(Protocol):
     def tokens(self) -> set[str]:
         """The tokens of all finished writes."""
 
+    def has_token(self, token: str) -> bool:
+        """Whether a write with this token has finished."""
+
 
 class Store(Protocol):
     """A place that holds tables: a folder or a database."""

@@ -9,11 +9,11 @@ from pyspark.sql.types import StructType
 
 from hirehouse.functions.columns import named
 from hirehouse.operators import validate
-from hirehouse.operators.ingest import ARRIVAL_ORDER, DEFAULT_OPTIONS, IngestOptions, ingest
+from hirehouse.operators.ingest import ARRIVAL_ORDER, Ingestion
 from hirehouse.operators.load import complete_rows
 from hirehouse.operators.mart import one_name_per_id
 from hirehouse.operators.skew import latest_per_key
-from hirehouse.schemas import Schemas
+from hirehouse.schemas import Schemas, schema_of
 from hirehouse.sources.scratch import cached
 from hirehouse.sources.tables import Store, Table
 from hirehouse.streaming.runner import Run, state_on_disk
@@ -21,15 +21,9 @@ from hirehouse.streaming.runner import Run, state_on_disk
 ARRIVAL_TYPES = dict(zip(ARRIVAL_ORDER, ("timestamp", "bigint", "int"), strict=True))
 
 
-def start_ingest(
-    requests: DataFrame,
-    schemas: Schemas,
-    store: Store,
-    run: Run,
-    options: IngestOptions = DEFAULT_OPTIONS,
-) -> StreamingQuery:
-    """Judge each arriving batch, and append it to its table or log its rejection. Keeps no state."""
-    return run.start(requests, lambda batch, token: ingest(batch, schemas, store, options, token))
+def start_ingest(requests: DataFrame, ingestion: Ingestion, run: Run) -> StreamingQuery:
+    """Judge each arriving batch, and append it to its table or log why not. Keeps no state."""
+    return run.start(ingestion.prepare(requests), ingestion.write)
 
 
 def start_csv_load(lines: DataFrame, schema: StructType, table: Table, run: Run) -> StreamingQuery:
@@ -55,7 +49,7 @@ def start_ingest_once(
         .drop("_is_new")
     )
     with state_on_disk(requests.sparkSession):
-        return run.start_stateful(new_records, table.append, "update")
+        return run.start_stateful(new_records, "update", table, table.append)
 
 
 def seed_current_names(dimension: DataFrame, name: str, current: Table) -> None:
@@ -73,16 +67,24 @@ def start_dimension_upsert(
     Rows carry the ``received_at``, ``batch_id`` and ``row_no`` of their record, so one that arrives
     late never overwrites a newer one. A dimension is rewritten only if something is posted for it.
     """
-    accepted = validate.judge_batches(requests, schemas).where(
-        validate.is_accepted() & F.col("table_name").isin(list(current))
+    columns = {name: f"records_{n}" for n, name in enumerate(current)}
+    posted = (
+        validate.judge_batches(requests, {name: schema_of(schemas, name) for name in current})
+        .where(validate.is_accepted())
+        .select(
+            "received_at",
+            "batch_id",
+            *(validate.converted_records(n, schemas[n]).alias(c) for n, c in columns.items()),
+        )
     )
 
     def merge(batches: DataFrame, token: str) -> None:
         with cached(batches):
-            for name in validate.addressed_tables(batches):
-                records = validate.accepted_records(batches, name, schemas[name])
-                posted = records.select("record.*", *ARRIVAL_ORDER).where(F.col("id").isNotNull())
-                candidates = posted.unionByName(current[name].read())
-                current[name].replace(latest_per_key(candidates, ["id"], ARRIVAL_ORDER), token)
-
-    return run.start(accepted.drop("body"), merge)
+            for name, table in current.items():
+                records = validate.with_row_numbers(batches, columns[name], "record")
+                keyed = records.select("record.*", *ARRIVAL_ORDER).where(F.col("id").isNotNull())
+                if not keyed.isEmpty():
+                    newest = latest_per_key(keyed.unionByName(table.read()), ["id"], ARRIVAL_ORDER)
+                    table.replace(newest, token)
+
+    return run.start(posted, merge)

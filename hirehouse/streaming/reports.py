@@ -14,6 +14,7 @@ from hirehouse.functions.columns import percent
 from hirehouse.operators import reports, validate
 from hirehouse.operators.skew import latest_per_key
 from hirehouse.schemas import Schemas
+from hirehouse.sources.scratch import cached
 from hirehouse.sources.tables import Table
 from hirehouse.streaming.runner import Run, Sink
 
@@ -24,7 +25,7 @@ def start_quarterly_report(
     """Keep ``[year, quarter, department, job, count]`` current for a stream of hires."""
     named = reports.with_names(hires, departments, jobs)
     counts = reports.count_hires(named, *reports.REPORT_KEY)
-    return run.start_stateful(counts, _upsert_into(report, reports.REPORT_KEY), "update")
+    return run.start_stateful(counts, "update", report, _upsert_into(report, reports.REPORT_KEY))
 
 
 def start_above_average(
@@ -37,10 +38,14 @@ def start_above_average(
     """
 
     def publish(counts: DataFrame, token: str) -> None:
-        published.replace(reports.above_average_by_year(counts, departments).drop("mean_count"), token)
+        with cached(counts):
+            # A join with an empty side never reads the other, which would leave the state behind.
+            counts.count()
+            listed = reports.above_average_by_year(counts, departments)
+            published.replace(listed.drop("mean_count"), token)
 
     counts = reports.count_hires(hires, "year", "department_id")
-    return run.start_stateful(counts, publish, "complete")
+    return run.start_stateful(counts, "complete", published, publish)
 
 
 def start_ingest_monitor(
@@ -58,7 +63,7 @@ def start_ingest_monitor(
         .select(F.col("window.start").alias("window_start"), "batches", "rejected", "records")
         .withColumn("reject_pct", percent(F.col("rejected"), F.col("batches")))
     )
-    return run.start_stateful(hourly, _upsert_into(metrics, ["window_start"]), "update")
+    return run.start_stateful(hourly, "update", metrics, _upsert_into(metrics, ["window_start"]))
 
 
 def _upsert_into(table: Table, keys: Sequence[str]) -> Sink:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from hirehouse.sources.scratch import cached
+from hirehouse.sources.tables import Table
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -59,19 +59,22 @@ class Run:
             .start()
         )
 
-    def start_stateful(self, stream: DataFrame, sink: Sink, output_mode: str) -> StreamingQuery:
-        """Like ``start``, for a stream that aggregates.
+    def start_stateful(
+        self, stream: DataFrame, output_mode: str, target: Table, sink: Sink
+    ) -> StreamingQuery:
+        """Like ``start``, for a stream that aggregates and a sink that writes to ``target``.
 
-        State advances only when a micro-batch is evaluated in full. Each one is therefore computed
-        once up front, even if the sink then reads it twice or skips it as a replay.
+        State advances only when a micro-batch is evaluated in full. The sink must do so, and a
+        replayed micro-batch that the target has already is evaluated without being written.
         """
 
-        def evaluate_then_write(batch: DataFrame, token: str) -> None:
-            with cached(batch):
-                batch.count()
+        def write_or_drain(batch: DataFrame, token: str) -> None:
+            if target.has_token(token):
+                batch.write.format("noop").mode("append").save()
+            else:
                 sink(batch, token)
 
-        return self.start(stream, evaluate_then_write, output_mode)
+        return self.start(stream, write_or_drain, output_mode)
 
 
 @contextmanager
