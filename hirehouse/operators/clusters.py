@@ -1,10 +1,11 @@
 """Grouping departments by their mix of jobs, with k-means (Lloyd's method).
 
 A department's profile is its share of hires per job id. Profiles and cluster means stay in long
-form, one row per department and job, so no vector is ever assembled and any number of job ids will
-do. Only a few numbers per cluster leave Spark in each pass.
+form, one cell per department and job, so no vector is ever assembled and any number of job ids will
+do. Hires are read once; each pass works on the cells, and only two numbers per cluster leave it.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,17 +13,19 @@ from pyspark.sql import functions as F
 
 from hirehouse.errors import HirehouseError
 from hirehouse.functions.columns import sum_where
-from hirehouse.sources.scratch import checkpoint
+from hirehouse.sources.scratch import checkpoint, checkpoint_and_measure
 
 MAX_PASSES = 1000
-# Squared distances are compared to this many decimals, so the order of summing cannot break a tie.
-DECIMALS = 13
+# Squared distances this close count as equal, so that the order of summing breaks no tie.
+TOLERANCE = 1e-14
 
 
-class _Cluster(NamedTuple):
-    members: int = 0
-    mean_norm: float = 0.0
-    arrivals: int = 0
+class _State(NamedTuple):
+    """Per cluster its size and the squared norm of its summed profiles; and how many moved."""
+
+    members: list[int]
+    summed_norms: list[float]
+    moved: int
 
 
 def cluster_by_job_mix(hires: DataFrame, clusters: int = 8) -> DataFrame:
@@ -34,33 +37,32 @@ def cluster_by_job_mix(hires: DataFrame, clusters: int = 8) -> DataFrame:
     """
     cells = checkpoint(_profiles(hires))
     seeds = _seeds(cells, clusters)
-    k = max(len(seeds), 1)
-    seed_place = F.array_position(F.lit(seeds).cast("array<bigint>"), F.col("department_id"))
-    label = (F.nullif(seed_place, F.lit(0)) - 1).cast("int")
-    cells = cells.withColumn("cluster", F.lit(None).cast("int"))
+    department, cluster = F.col("department_id"), F.col("cluster")
+    relabel = _relabelling(max(len(seeds), 1))
+    unlabelled = F.lit(None).cast("int")
+    label = F.coalesce(*(F.when(department == seed, n) for n, seed in enumerate(seeds)), unlabelled)
+    cells = cells.withColumn("cluster", unlabelled)
     for _ in range(MAX_PASSES):
-        cells = checkpoint(_relabel(cells, label, k))
+        cells, state = relabel(cells, label)
         departments = cells.where("is_first")
-        state = _measure(departments, k)
         distances = _squared_distances(state)
-        own = F.get(distances, F.col("cluster"))
-        empty = [index for index, cluster in enumerate(state) if not cluster.members]
-        if empty and seeds:
-            stray = departments.orderBy(own.desc(), "department_id").first().department_id
-            label = F.when(F.col("department_id") == stray, empty[0]).otherwise(F.col("cluster"))
-        elif any(cluster.arrivals for cluster in state):
-            nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-            label = F.when(own == F.array_min(distances), F.col("cluster")).otherwise(nearest)
+        own = F.get(distances, cluster)
+        if seeds and 0 in state.members:
+            farthest = departments.orderBy(own.cast("float").desc(), department).first()
+            refills = department == farthest.department_id
+            label = F.when(refills, state.members.index(0)).otherwise(cluster)
+        elif state.moved:
+            label = _nearest(distances, cluster)
         else:
-            least = departments.groupBy("cluster").agg(F.min("department_id").alias("cluster_id"))
-            return departments.join(least, "cluster").select(
-                "department_id", "hires", "cluster_id", F.sqrt(F.abs(own)).alias("distance")
+            names = departments.groupBy(cluster).agg(F.min(department).alias("cluster_id"))
+            return departments.join(names, "cluster").select(
+                department, "hires", "cluster_id", F.sqrt(own).alias("distance")
             )
     raise HirehouseError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
 def _profiles(hires: DataFrame) -> DataFrame:
-    """``share`` per department and job, with the profile's squared ``norm`` on every row."""
+    """``share`` per department and job, with the profile's squared ``norm`` on every cell."""
     department = Window.partitionBy("department_id")
     return (
         hires.where(F.col("department_id").isNotNull() & F.col("job_id").isNotNull())
@@ -86,36 +88,47 @@ def _seeds(cells: DataFrame, clusters: int) -> list[int]:
     return [row.largest.department_id for row in ranked.orderBy("place", "largest").take(clusters)]
 
 
-def _relabel(cells: DataFrame, label: Column, k: int) -> DataFrame:
-    """Apply new labels, and set ``dots``: each profile times each cluster's summed profiles."""
-    job, department = Window.partitionBy("job_id"), Window.partitionBy("department_id")
-    sums = [sum_where("share", F.col("cluster") == index).over(job) for index in range(k)]
-    dots = [F.sum(F.col("share") * F.col("sums")[index]).over(department) for index in range(k)]
-    return (
-        cells.withColumn("label", label)
-        .withColumn("moved", ~F.col("label").eqNullSafe(F.col("cluster")))
-        .withColumn("cluster", F.col("label"))
-        .withColumn("sums", F.array(*sums))
-        .withColumn("dots", F.array(*dots))
-        .drop("label", "sums")
-    )
-
-
-def _measure(departments: DataFrame, k: int) -> list[_Cluster]:
-    members = F.count("*")
-    mean_norm = F.sum(F.get("dots", F.col("cluster"))) / (members * members)
-    measured = departments.groupBy("cluster").agg(members, mean_norm, F.count_if("moved"))
-    found = {cluster: _Cluster(*figures) for cluster, *figures in measured.collect()}
-    return [found.get(index, _Cluster()) for index in range(k)]
+def _relabelling(k: int) -> Callable[[DataFrame, Column], tuple[DataFrame, _State]]:
+    """One pass: give the cells new labels, and measure the clusters that result.
 
-
-def _squared_distances(state: list[_Cluster]) -> Column:
+    Cells gain ``dots``, their profile times each cluster's summed profiles.
+    """
+    job, department = Window.partitionBy("job_id"), Window.partitionBy("department_id")
+    share, is_first = F.col("share"), F.col("is_first")
+    within = [F.col("cluster") == n for n in range(k)]
+    sums = F.array(*(sum_where("share", inside).over(job) for inside in within))
+    dots = F.array(*(F.sum(share * F.get("sums", n)).over(department) for n in range(k)))
+    measures = {"moved": F.count_if(is_first & F.col("moved"))}
+    for n, inside in enumerate(within):
+        measures[f"members_{n}"] = F.count_if(is_first & inside)
+        measures[f"norm_{n}"] = F.sum(F.when(is_first & inside, F.get("dots", n)))
+
+    def relabel(cells: DataFrame, label: Column) -> tuple[DataFrame, _State]:
+        moved = ~label.eqNullSafe(F.col("cluster"))
+        labelled = cells.withColumns({"cluster": label, "moved": moved})
+        scored = labelled.withColumn("sums", sums).withColumn("dots", dots).drop("sums")
+        stored, found = checkpoint_and_measure(scored, **measures)
+        members = [found[f"members_{n}"] for n in range(k)]
+        norms = [found[f"norm_{n}"] or 0.0 for n in range(k)]
+        return stored, _State(members, norms, found["moved"])
+
+    return relabel
+
+
+def _squared_distances(state: _State) -> Column:
     """From a profile to each cluster's mean; null for an empty cluster."""
-    members = F.lit([cluster.members for cluster in state])
-    mean_norms = F.lit([cluster.mean_norm for cluster in state])
 
-    def squared(dot: Column, index: Column) -> Column:
-        exact = F.col("norm") - 2 * F.try_divide(dot, members[index]) + mean_norms[index]
-        return F.rint(exact * 10**DECIMALS) / 10**DECIMALS
+    def squared(dot: Column, n: Column) -> Column:
+        size = F.get(F.lit(state.members), n)
+        summed_norm = F.get(F.lit(state.summed_norms), n)
+        exact = F.col("norm") - 2 * dot / size + summed_norm / size / size
+        return F.when(size > 0, F.when(exact > TOLERANCE, exact).otherwise(0.0))
 
     return F.transform("dots", squared)
+
+
+def _nearest(distances: Column, current: Column) -> Column:
+    """The current cluster if none is nearer, and else the first of the nearest."""
+    bound = F.array_min(distances) + TOLERANCE
+    first = F.array_position(F.transform(distances, lambda distance: distance <= bound), True) - 1
+    return F.when(F.get(distances, current) <= bound, current).otherwise(first.cast("int"))

@@ -25,7 +25,7 @@ def repack_as_bodies(
     Takes ``[file_name, line_no, line]`` and returns ``[file_name, batch_no, records, first_line_no,
     last_line_no, body]``. Lines are numbered in slices, so a huge file is shared between tasks.
     """
-    records = (
+    records = checkpoint(
         parse_lines(lines, schema)
         .where("complete")
         .select("file_name", "line_no", "record")

@@ -72,10 +72,14 @@ class Dataset:
         """Hires, departments and jobs, by table name."""
         return {name: self.read(name) for name in HIRING_SCHEMAS}
 
-    def extract_lines(self, table: str = HIRES) -> DataFrame:
+    def extract_lines(self, table: str) -> DataFrame:
         """``[file_name, line_no, line]`` of a table's CSV extract."""
         return self.read(EXTRACT_TABLES[table])
 
+    def hire_lines(self) -> DataFrame:
+        """The lines of the hires extract, shared out for parsing."""
+        return spread(self.extract_lines(HIRES), "file_name", "line_no")
+
     def requests(self) -> DataFrame:
         """``[batch_id, received_at, sender, body]`` for every posted batch."""
         return spread(self.read("ingest_requests"), "batch_id")

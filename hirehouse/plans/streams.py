@@ -53,7 +53,7 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each hires extract exactly once as it lands in a folder."""
     workspace = Workspace(spark)
     table = workspace.table(HIRES)
-    for delivery in deliveries(Dataset(spark, data_dir).extract_lines(), "file_name"):
+    for delivery in deliveries(Dataset(spark, data_dir).extract_lines(HIRES), "file_name"):
         lines = workspace.land_extracts(delivery).stream()
         ingest.start_csv_load(lines, HIRE_SCHEMA, table, workspace.run()).awaitTermination()
     return table.read()
