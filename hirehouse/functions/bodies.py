@@ -1,16 +1,19 @@
 """Expressions over request bodies of the form ``{"table": name, "rows": [record, ...]}``.
 
-A record is read as a map from key to text: strings are decoded, JSON null is null and any other
-value is its JSON text. Unlike a typed parse, this keeps an absent key apart from a null one and
-lets one bad value spoil nothing else.
+Values are read as text: strings are decoded, JSON null is null and any other value is its JSON
+text. Unlike a typed parse, this lets one bad value spoil nothing else. Keys match in exact case,
+and of a repeated key the last value counts.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hirehouse.functions.columns import quoted
 from hirehouse.functions.convert import INTEGER, matches
 
-RECORD = "map<string,string>"
+ALL_ENTRIES = "array<map<string,string>>"
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -22,22 +25,37 @@ MARKED_ROWS = STRING_MARK + "rows"
 STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
 
 
-def parse(body: Column) -> Column:
+def parse(body: Column, keys: Collection[str]) -> Column:
     """``struct<table, rows>``; null unless the body is JSON whose rows, if any, are records.
 
-    A JSON null among the rows comes back as a null record.
+    Records keep only these keys, for ``value_of``. A JSON null among the rows is a null record.
     """
-    return _document(body, f"table: variant, rows: array<{RECORD}>")
+    as_posted, as_kept = (f"table: variant, rows: array<{kind}>" for kind in _record_types(keys))
+    return _document(body, as_posted).cast(f"struct<{as_kept}>")
+
+
+def as_record(element: Column, keys: Collection[str]) -> Column:
+    """The record that an element's JSON text holds; null if it is not an object."""
+    as_posted, as_kept = _record_types(keys)
+    return F.when(element.startswith("{"), F.from_json(element, as_posted).cast(as_kept))
+
+
+def value_of(record: Column, key: str) -> Column:
+    """The record's value for a key; null if the key is absent or its value is JSON null."""
+    return record[_field_for(key)]
 
 
 def table_name(body: Column, parsed: Column) -> Column:
     """The body's ``table`` if it is a string. Bodies that ``parse`` refused are read again."""
-    table = F.when(parsed.isNull(), _document(body, "table: variant")["table"]).otherwise(
-        parsed["table"]
-    )
+    table = F.coalesce(parsed["table"], _document(body, "table: variant")["table"])
     return F.when(F.schema_of_variant(table) == "STRING", table.cast("string"))
 
 
+def record_keys(body: Column) -> Column:
+    """All keys of each record, which tell an absent key from one whose value is null."""
+    return F.transform(_document(body, f"rows: {ALL_ENTRIES}")["rows"], lambda r: F.map_keys(r))
+
+
 def record_texts(body: Column) -> Column:
     """The JSON text of each record of a body whose ``rows`` holds only records."""
     return _document(body, "rows: array<string>")["rows"]
@@ -47,44 +65,28 @@ def elements(body: Column) -> Column:
     """The JSON text of each element of ``rows``, record or not; null if it is not an array."""
 
     def json_text(element: Column, marked: Column) -> Column:
-        quoted = F.to_json(element.cast("variant"))
-        return F.coalesce(F.when(marked.startswith(STRING_MARK), quoted), element, F.lit("null"))
+        requoted = F.when(marked.startswith(STRING_MARK), F.to_json(element.cast("variant")))
+        return F.coalesce(requoted, element, F.lit("null"))
 
     marked = _document(mark_strings(body), f"`{MARKED_ROWS}`: array<string>")[MARKED_ROWS]
     return F.zip_with(record_texts(body), marked, json_text)
 
 
-def as_record(element: Column) -> Column:
-    """The record that an element's JSON text holds; null if it is not an object."""
-    return F.when(element.startswith("{"), F.from_json(element, RECORD))
-
-
-def value_of(record: Column, key: str) -> Column:
-    """The record's value for a key. If the key is repeated, the last value counts."""
-    return F.get(F.map_values(record), last_index(record, key))
-
-
-def last_index(record: Column, key: Column | str) -> Column:
-    """Where the key last stands among the record's entries, from 0; past the end if absent."""
-    return F.size(record) - F.array_position(F.reverse(F.map_keys(record)), key).cast("int")
-
-
 def mark_strings(body: Column) -> Column:
     """The same JSON with a space put at the start of every string, keys included.
 
-    Read as text, ``7`` and ``"7"`` look alike; after marking they differ. Without escapes, a space
-    can simply follow every quote, as JSON ignores the ones that land outside a string.
+    Read as text, ``7`` and ``"7"`` look alike; after marking they differ. Without escaped quotes, a
+    space can simply follow every quote, as JSON ignores the ones that land outside a string.
     """
     return F.when(
-        body.contains("\\"), F.regexp_replace(body, STRING_TOKEN, f'"{STRING_MARK}$1')
+        body.contains('\\"'), F.regexp_replace(body, STRING_TOKEN, f'"{STRING_MARK}$1')
     ).otherwise(F.replace(body, F.lit('"'), F.lit(f'"{STRING_MARK}')))
 
 
 def parse_marked(body: Column) -> Column:
-    """Like ``parse`` with ``table`` as text, but every key and string value is marked."""
-    fields = f"`{MARKED_TABLE}`: string, `{MARKED_ROWS}`: array<{RECORD}>"
-    parsed = _document(mark_strings(body), fields)
-    return parsed.cast(f"struct<table: string, rows: array<{RECORD}>>")
+    """``struct<table, rows>`` with records as maps of all their entries, and strings marked."""
+    fields = f"`{MARKED_TABLE}`: string, `{MARKED_ROWS}`: {ALL_ENTRIES}"
+    return _document(mark_strings(body), fields).cast(f"struct<table: string, rows: {ALL_ENTRIES}>")
 
 
 def unmark(marked: Column) -> Column:
@@ -105,6 +107,21 @@ def json_kind(marked: Column) -> Column:
     )
 
 
+def _record_types(keys: Collection[str]) -> tuple[str, str]:
+    """The struct of these keys, under their own names and under those of ``_field_for``."""
+    keys = sorted(keys) or ["unused"]
+    posted, kept = (
+        ", ".join(f"{quoted(name)}: string" for name in names)
+        for names in (keys, map(_field_for, keys))
+    )
+    return f"struct<{posted}>", f"struct<{kept}>"
+
+
+def _field_for(key: str) -> str:
+    """Spark finds struct fields without regard to case, so ``ID`` needs another name than ``id``."""
+    return key if key == key.lower() else f"{key}_{key.encode().hex()}"
+
+
 def _document(text: Column, fields: str) -> Column:
     """The given fields of a text that is exactly one JSON object and fits them, else null.
 
@@ -118,7 +135,9 @@ def _document(text: Column, fields: str) -> Column:
     )
 
     def only_document(frame: Column) -> Column:
-        whole = frame["unparsed"].isNull() & frame["closed"] & (F.size(frame["documents"]) == 1)
-        return F.when(whole, F.get(frame["documents"], 0))
+        documents = frame["documents"]
+        whole = F.isnull(frame["unparsed"]) & frame["closed"] & (F.size(documents) == 1)
+        return F.when(whole, F.get(documents, 0))
 
+    # Passing the frame through a lambda parses it once, however often it is looked at.
     return F.get(F.transform(F.array(framed), only_document), 0)

@@ -4,8 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirehouse.errors import UnknownSnapshotError, VerificationError
-from hirehouse.functions.columns import named
-from hirehouse.operators.history import snapshot_order, table_columns, transitions
+from hirehouse.functions.columns import named, sum_where
+from hirehouse.operators.history import (
+    BLOCK_SIZE,
+    SLOTS,
+    block_of,
+    row_changes,
+    snapshot_order,
+    table_columns,
+    unfold,
+)
 from hirehouse.sources.avro import read_avro, write_avro
 from hirehouse.sources.scratch import checkpoint
 
@@ -28,12 +36,8 @@ class IncrementalBackup:
     def write(self, history: DataFrame) -> None:
         """Store the history as Avro files. The folder must be new."""
         order = snapshot_order(history)
-        changes = (
-            transitions(history, order)
-            .where(F.col("after") != F.col("before"))
-            .join(order, "snapshot_id")
-            .select("row", (F.col("after") - F.col("before")).alias("copies"), "snapshot_no")
-        )
+        gained = (F.col("after") - F.col("before")).alias("copies")
+        changes = row_changes(history, order).select("row", gained, "snapshot_no")
         write_avro(changes, self._changes_folder, None if order.isEmpty() else "snapshot_no")
         write_avro(order.select("snapshot_id", "snapshot_no"), self._manifest_folder)
 
@@ -63,40 +67,56 @@ class IncrementalBackup:
         Returns ``[snapshot_id, rows_added, rows_removed, rows_rebuilt]``.
         """
         manifest = self._manifest()
-        columns = [named(name) for name in table_columns(history)]
-        copies, stored_in = F.col("copies"), F.col("stored_in")
-        rebuilt = (
-            self._changes()
-            .withColumnRenamed("snapshot_no", "stored_in")
-            .withColumn("snapshot_no", F.explode(F.sequence(stored_in, F.lit(manifest.count()))))
-            .join(manifest, "snapshot_no")
-            .select(
-                "snapshot_id",
-                "row.*",
-                copies.alias("_rebuilt"),
-                F.when(stored_in == F.col("snapshot_no"), copies).otherwise(0).alias("_change"),
-                F.lit(0).alias("_full"),
-            )
-        )
-        full = history.withColumns({"_rebuilt": F.lit(0), "_change": F.lit(0), "_full": F.lit(1)})
-        summary = checkpoint(
-            rebuilt.unionByName(full)
-            .groupBy("snapshot_id", *columns)
-            .agg(*(F.sum(name).alias(name) for name in ("_rebuilt", "_change", "_full")))
-            .groupBy("snapshot_id")
-            .agg(
-                F.sum(F.greatest("_change", F.lit(0))).alias("rows_added"),
-                F.sum(F.greatest(-F.col("_change"), F.lit(0))).alias("rows_removed"),
-                F.sum("_rebuilt").alias("rows_rebuilt"),
-                F.bool_or(F.col("_rebuilt") != F.col("_full")).alias("differs"),
-            )
-        )
+        unlisted = history.select("snapshot_id").distinct().join(manifest, "snapshot_id", "anti")
+        if missing := unlisted.first():
+            raise VerificationError(f"snapshot {missing.snapshot_id!r} was not stored")
+        compared = _compare(self._changes(), history, manifest)
+        summary = checkpoint(compared.join(manifest, "snapshot_no"))
         if wrong := summary.where("differs").first():
             raise VerificationError(f"snapshot {wrong.snapshot_id!r} does not rebuild to its rows")
-        return summary.drop("differs")
+        return summary.select("snapshot_id", "rows_added", "rows_removed", "rows_rebuilt")
 
     def _changes(self) -> DataFrame:
         return read_avro(self.spark, self._changes_folder)
 
     def _manifest(self) -> DataFrame:
         return read_avro(self.spark, self._manifest_folder)
+
+
+def _compare(changes: DataFrame, history: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per ``snapshot_no``, the totals of the summed changes, and whether any row ``differs``.
+
+    A change counts in its own slot, and in slot 0 of every later block as part of what that block
+    starts from. Full rows count in their snapshot's slot. One aggregation lines up the two.
+    """
+    number = F.col("snapshot_no")
+    slot = F.greatest(number - F.col("_block") * BLOCK_SIZE, F.lit(0)).alias("_slot")
+    blocks = F.explode(F.sequence(block_of(number), block_of(F.lit(manifest.count()))))
+    stored = changes.withColumn("_block", blocks).select(
+        "row.*", "_block", slot, F.col("copies").alias("_change"), F.lit(0).alias("_full")
+    )
+    places = manifest.withColumn("_block", block_of(number)).select(
+        "snapshot_id", "_block", slot, F.lit(0).alias("_change"), F.lit(1).alias("_full")
+    )
+    per_slot = (
+        F.array(*(sum_where(name, F.col("_slot") == n) for n in SLOTS)).alias(name)
+        for name in ("_change", "_full")
+    )
+    rows = (
+        stored.unionByName(history.join(places, "snapshot_id").drop("snapshot_id"))
+        .groupBy("_block", *map(named, table_columns(history)))
+        .agg(*per_slot)
+        .select(F.col("_block").alias("block"), "_change", "_full")
+    )
+    steps = unfold(
+        rows,
+        change=lambda n: F.get("_change", n),
+        rebuilt=lambda n: sum(F.get("_change", earlier) for earlier in range(n + 1)),
+        full=lambda n: F.get("_full", n),
+    )
+    return steps.groupBy("snapshot_no").agg(
+        F.sum(F.greatest("change", F.lit(0))).alias("rows_added"),
+        F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("rows_removed"),
+        F.sum("rebuilt").alias("rows_rebuilt"),
+        F.bool_or(F.col("rebuilt") != F.col("full")).alias("differs"),
+    )

@@ -2,12 +2,14 @@
 
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirehouse.functions.columns import named
 from hirehouse.operators.reports import hires_in, with_period
 from hirehouse.operators.skew import broadcast_if_small
+from hirehouse.sources import files
 from hirehouse.sources.local_rows import local_rows
 from hirehouse.sources.parquet import ParquetStore
 
@@ -32,7 +34,7 @@ def flatten(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFr
 
 
 class HiringMart:
-    """Flat hires under ``<folder>/year=<year>/build=<id>/``; undated hires have their own folder.
+    """Flat hires under ``<folder>/<build>/year=<year>/``; undated hires have their own folder.
 
     A build only adds files. A small table then switches readers to it, for one year or for all, so
     a failed build shows nothing and a year whose hires have all gone becomes empty.
@@ -57,15 +59,18 @@ class HiringMart:
     def read(self) -> DataFrame:
         """The published rows. Filters on ``year`` skip the other years' folders."""
         entries = {entry.year: entry for entry in self._builds.read().collect()}
-        full = entries.pop(ALL_YEARS)
-        rebuilt = [F.when(F.col("year") == year, entry.build) for year, entry in entries.items()]
-        rows = self.spark.read.schema(f"{full.columns}, build string").parquet(self.folder)
-        current = rows.where(F.col("build") == F.coalesce(*rebuilt, F.lit(full.build)))
-        return current.select(StructType.fromDDL(full.columns).names)
-
-    def _build(self, flat: DataFrame, year: int | None, kept: list[tuple]) -> None:
-        build = uuid4().hex
-        rows = flat.withColumn("build", F.lit(build))
-        rows.write.mode("append").partitionBy("year", "build").parquet(self.folder)
+        rows = self._scan(entries.pop(ALL_YEARS))
+        for year, entry in entries.items():
+            rows = rows.where(~F.col("year").eqNullSafe(year)).unionByName(self._scan(entry))
+        return rows
+
+    def _scan(self, entry: Row) -> DataFrame:
+        schema = StructType.fromDDL(entry.columns)
+        rows = self.spark.read.schema(schema).parquet(files.child(self.folder, entry.build))
+        return rows.select(*map(named, schema.names))
+
+    def _build(self, flat: DataFrame, year: int | None, kept: list[Row]) -> None:
+        build = f"build-{uuid4().hex}"
+        flat.write.partitionBy("year").parquet(files.child(self.folder, build))
         entries = [*kept, (year, build, flat.schema.toDDL())]
         self._builds.replace(local_rows(self.spark, entries, BUILDS))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from hirehouse.functions.snapshot_ids import snapshot_time
 from hirehouse.functions.utc import as_utc
 from hirehouse.operators.bags import count_copies
+from hirehouse.operators.history import snapshot_order
 from hirehouse.operators.ingest import OUTCOME_LOG, TOKEN_PREFIX
 from hirehouse.operators.validate import posted_records
 from hirehouse.sources.parquet import ParquetStore
@@ -54,7 +55,7 @@ def recover_to(
     until, arrival = F.lit(as_utc(target)), F.col("received_at")
     snapshot_id = F.col("snapshot_id")
     usable = F.when(snapshot_time(snapshot_id) <= until, snapshot_id)
-    base = history.select(snapshot_id).distinct().agg(F.max(usable)).first()[0]
+    base = snapshot_order(history).agg(F.max(usable)).first()[0]
     replayed = requests.where(arrival <= until)
     if base is not None:
         replayed = replayed.where(arrival > snapshot_time(F.lit(base)))

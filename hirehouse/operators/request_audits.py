@@ -19,18 +19,19 @@ from hirehouse.sources.scratch import checkpoint
 def key_drift(requests: DataFrame, schemas: Schemas) -> DataFrame:
     """Which keys and JSON kinds are posted for each declared table, how often and since when.
 
-    Covers every well-formed batch, accepted or not. Returns ``[table_name, field, json_kind,
-    declared, records, batches, first_seen, last_seen]``.
+    Covers every well-formed batch, accepted or not; of a repeated key the last value counts.
+    Returns ``[table_name, field, json_kind, declared, records, batches, first_seen, last_seen]``.
     """
     batches = (
         requests.select("*", once(bodies.parse_marked(F.col("body"))).alias("parsed"))
         .withColumn("table_name", bodies.unmark(F.col("parsed.table")))
         .where(F.col("table_name").isin(list(schemas)) & F.forall("parsed.rows", F.isnotnull))
     )
+    later_keys = F.slice(F.map_keys("posted"), F.col("index") + 2, F.size("posted"))
     keys = (
         batches.select("*", F.explode("parsed.rows").alias("posted"))
         .select("*", F.posexplode("posted").alias("index", "key", "value"))
-        .where(F.col("index") == bodies.last_index(F.col("posted"), F.col("key")))
+        .where(~F.array_contains(later_keys, F.col("key")))
     )
     per_batch = keys.groupBy(
         "batch_id",

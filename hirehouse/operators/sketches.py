@@ -73,7 +73,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float = 0.001) -> D
             F.count("*").alias("rows"),
         )
     )
-    merged = partial.agg(
+    # With a grouping key, empty partitions send nothing; Spark cannot serialise an empty sketch.
+    merged = partial.groupBy(F.lit(column).alias("column")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

@@ -6,6 +6,8 @@ rule is an expression on that row: nothing is shuffled, and all of it also runs
 """
 
 from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,26 +51,28 @@ def judge_batches(
 
     ``bad_records`` counts the records that have one of the last three faults.
     """
-    table, records = F.col("table_name"), F.col("records")
-    well_formed = table.isNotNull() & records.isNotNull() & F.forall(records, F.isnotnull)
+    body, table, records = F.col("body"), F.col("table_name"), F.col("records")
+    declared_keys = {name for schema in schemas.values() for name in schema.names}
+    well_formed = F.isnotnull(table) & F.isnotnull(records) & F.forall(records, F.isnotnull)
     envelope_fault = (
         F.when(~well_formed, MALFORMED_BODY)
         .when(~table.isin(list(schemas)), UNKNOWN_TABLE)
         .when(~F.size(records).between(1, max_records), BATCH_SIZE)
     )
-    fault_ranks = _for_its_table(
-        schemas, lambda schema: F.transform(records, lambda r: _fault_rank(r, schema, strict))
-    ).cast("array<int>")
-    faults = F.when(F.col("envelope_fault").isNull(), F.array_compact(fault_ranks))
+    # Only where a required value is null does it matter whether its key is there.
+    has_gaps = _for_its_table(schemas, lambda schema: F.exists(records, _has_gap(schema)))
+    keys = F.when(has_gaps.cast("boolean"), bodies.record_keys(body))
+    ranks = _for_its_table(schemas, lambda schema: F.transform(records, _rank(schema, strict)))
+    faults = F.when(F.isnull("envelope_fault"), F.array_compact(ranks.cast("array<int>")))
     field_fault = F.get(F.lit(list(FIELD_FAULTS)), F.array_min("faults"))
     return (
-        requests.select("*", once(bodies.parse(F.col("body"))).alias("parsed"))
+        requests.select("*", once(bodies.parse(body, declared_keys)).alias("parsed"))
         .select(
             *requests.columns,
+            bodies.table_name(body, F.col("parsed")).alias("table_name"),
             F.col("parsed.rows").alias("records"),
-            once(bodies.table_name(F.col("body"), F.col("parsed"))).alias("table_name"),
         )
-        .withColumn("envelope_fault", envelope_fault)
+        .withColumns({"envelope_fault": envelope_fault, "keys": keys})
         .select("*", once(faults).alias("faults"))
         .withColumn("status", F.coalesce("envelope_fault", field_fault, F.lit(SUCCESS)))
         .withColumns(
@@ -114,7 +118,7 @@ def posted_records(requests: DataFrame, table: str, schema: StructType) -> DataF
     Beside its batch's columns it has ``row_no``, ``posted`` (as sent) and ``record`` (converted).
     """
     accepted = judge_batches(requests, {table: schema}).where(is_accepted())
-    records = with_row_numbers(accepted, "records", "posted").drop("body", "records")
+    records = with_row_numbers(accepted, "records", "posted").drop("body", "records", "keys")
     return records.withColumn("record", conform(F.col("posted"), schema))
 
 
@@ -131,7 +135,8 @@ def violations(schemas: Schemas, strict: bool = False) -> Column:
     """
 
     def of_record(place: Column, index: Column) -> Column:
-        faults = _for_its_table(schemas, lambda schema: _field_faults(place["posted"], schema, strict))
+        posted = place["posted"]
+        faults = _for_its_table(schemas, lambda s: _field_faults(posted, index, s, strict))
         return F.transform(
             F.array_compact(faults.cast("array<struct<field: string, reason: string>>")),
             lambda fault: F.struct(index + 1, fault["field"], fault["reason"], place["json"]),
@@ -145,34 +150,48 @@ def violations(schemas: Schemas, strict: bool = False) -> Column:
     ).when(status != SUCCESS, F.array(F.struct(null, null, status, null)).cast(VIOLATIONS))
 
 
-def _tests(posted: Column, field: StructField, strict: bool) -> dict[str, Column]:
-    """The ways in which a record can fail one non-nullable field, in order."""
-    tests = {MISSING_FIELD: ~F.map_contains_key(posted, field.name)}
+def _tests(posted: Column, index: Column, field: StructField, strict: bool) -> dict[str, Column]:
+    """The ways in which the record at ``index`` can fail one non-nullable field, in order."""
+    value = bodies.value_of(posted, field.name)
+    tests = {MISSING_FIELD: F.isnull(value) & ~F.array_contains(F.get("keys", index), field.name)}
     if strict or isinstance(field.dataType, TimestampType):
-        value = bodies.value_of(posted, field.name)
         tests[NULL_VALUE] = F.isnull(value)
-        if strict:
-            tests[INVALID_VALUE] = F.isnull(from_posted(value, field.dataType))
+    if strict:
+        tests[INVALID_VALUE] = F.isnull(from_posted(value, field.dataType))
     return tests
 
 
-def _fault_rank(posted: Column, schema: StructType, strict: bool) -> Column:
-    """The place in ``FIELD_FAULTS`` of the record's gravest fault; null if it has none."""
-    by_field = [_tests(posted, field, strict) for field in required_fields(schema)]
-    return _first_of(
-        F.when(tests[fault], rank)
-        for rank, fault in enumerate(FIELD_FAULTS)
-        for tests in by_field
-        if fault in tests
-    )
+def _has_gap(schema: StructType) -> Callable[[Column], Column]:
+    """Tells whether a record has no value for some non-nullable field."""
+
+    def has_gap(posted: Column) -> Column:
+        values = (bodies.value_of(posted, field.name) for field in required_fields(schema))
+        return reduce(or_, map(F.isnull, values), F.lit(False))
+
+    return has_gap
+
+
+def _rank(schema: StructType, strict: bool) -> Callable[[Column, Column], Column]:
+    """Gives the place in ``FIELD_FAULTS`` of a record's gravest fault; null if it has none."""
+
+    def rank(posted: Column, index: Column) -> Column:
+        by_field = [_tests(posted, index, field, strict) for field in required_fields(schema)]
+        return _first_of(
+            F.when(tests[fault], place)
+            for place, fault in enumerate(FIELD_FAULTS)
+            for tests in by_field
+            if fault in tests
+        )
+
+    return rank
 
 
-def _field_faults(posted: Column, schema: StructType, strict: bool) -> Column:
+def _field_faults(posted: Column, index: Column, schema: StructType, strict: bool) -> Column:
     """Per non-nullable field, its name and first fault; null if it is sound."""
     faults = (
         _first_of(
             F.when(failed, F.struct(F.lit(field.name), F.lit(fault)))
-            for fault, failed in _tests(posted, field, strict).items()
+            for fault, failed in _tests(posted, index, field, strict).items()
         )
         for field in required_fields(schema)
     )
