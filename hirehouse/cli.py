@@ -68,7 +68,8 @@ def _load(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate posted batches, append the accepted ones and log the rest."""
-    return _ingestion(spark, args).run(read_requests(spark.read, args.path, args.format), args.token)
+    requests = read_requests(spark.read, args.path, args.format)
+    return _ingestion(spark, args).run(requests, args.token)
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:

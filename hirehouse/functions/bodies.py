@@ -118,7 +118,7 @@ def _record_types(keys: Collection[str]) -> tuple[str, str]:
 
 
 def _field_for(key: str) -> str:
-    """Spark finds struct fields without regard to case, so ``ID`` needs another name than ``id``."""
+    """Spark ignores case in field names, so ``ID`` needs a name that differs more from ``id``."""
     return key if key == key.lower() else f"{key}_{key.encode().hex()}"
 
 

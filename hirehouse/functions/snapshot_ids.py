@@ -21,4 +21,5 @@ def snapshot_id_at(moment: datetime) -> str:
 
 def snapshot_time(snapshot_id: Column) -> Column:
     """The instant that an id names; null for any other text."""
-    return F.when(matches(snapshot_id, PATTERN), F.try_to_timestamp(snapshot_id, F.lit(SPARK_FORMAT)))
+    parsed = F.try_to_timestamp(snapshot_id, F.lit(SPARK_FORMAT))
+    return F.when(matches(snapshot_id, PATTERN), parsed)

@@ -1,12 +1,13 @@
 """Calendar arithmetic in UTC, whatever the session time zone is."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
-MICROS_PER_SECOND = 1_000_000
+SECOND = timedelta(seconds=1)
+MICROSECOND = timedelta(microseconds=1)
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -52,6 +53,6 @@ def in_year(column: str, number: int) -> Column:
     return in_years(column, number, number)
 
 
-def seconds_between(start: Column | str, end: Column | str) -> Column:
-    """Seconds from ``start`` to ``end``, with fractions."""
-    return (F.unix_micros(end) - F.unix_micros(start)) / MICROS_PER_SECOND
+def elapsed(start: Column | str, end: Column | str, unit: timedelta = SECOND) -> Column:
+    """The time from ``start`` to ``end`` in this unit, with fractions."""
+    return (F.unix_micros(end) - F.unix_micros(start)) / (unit // MICROSECOND)

@@ -126,7 +126,8 @@ class Backups:
         for snapshot_id in snapshot_ids:
             folder = self._folder_of(table, snapshot_id)
             path = folder.removeprefix(f"{self.folder}/")
-            entries.append(Snapshot(table, snapshot_id, path, read_avro(self.spark, folder).count()))
+            row_count = read_avro(self.spark, folder).count()
+            entries.append(Snapshot(table, snapshot_id, path, row_count))
         if entries:
             self._catalog.append(local_rows(self.spark, entries, CATALOG))
         return entries

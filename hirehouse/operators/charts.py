@@ -74,11 +74,10 @@ def _grid(hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int)
 
     Each department unfolds its own four quarters, which fills in the zeros without a cross join.
     """
-    counts = reports.count_hires(reports.hires_in(hires, year), "quarter", "department_id", "job_id")
-    cells = [
-        F.struct(F.lit(q).alias("quarter"), sum_where("count", F.col("quarter") == q).alias("count"))
-        for q in reports.QUARTERS
-    ]
+    of_year = reports.hires_in(hires, year)
+    counts = reports.count_hires(of_year, "quarter", "department_id", "job_id")
+    totals = {q: sum_where("count", F.col("quarter") == q) for q in reports.QUARTERS}
+    cells = [F.struct(F.lit(q).alias("quarter"), n.alias("count")) for q, n in totals.items()]
     return (
         reports.with_names(counts, departments.dropna(subset="department"), jobs)
         .groupBy("department")

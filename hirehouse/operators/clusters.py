@@ -48,7 +48,7 @@ def cluster_by_job_mix(hires: DataFrame, clusters: int = 8) -> DataFrame:
         distances = _squared_distances(state)
         own = F.get(distances, cluster)
         if seeds and 0 in state.members:
-            farthest = departments.orderBy(own.cast("float").desc(), department).first()
+            farthest = departments.orderBy(own.cast("float").desc_nulls_first(), department).first()
             refills = department == farthest.department_id
             label = F.when(refills, state.members.index(0)).otherwise(cluster)
         elif state.moved:

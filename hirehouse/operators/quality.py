@@ -111,7 +111,8 @@ def best_row_per_id(hires: DataFrame) -> DataFrame:
     """
     details = ["name", "datetime", "department_id", "job_id"]
     preference = [sum(F.col(name).isNull().cast("int") for name in details)]
-    for value in (-F.unix_micros("datetime"), F.col("department_id"), F.col("job_id"), F.col("name")):
+    latest_first = -F.unix_micros("datetime")
+    for value in (latest_first, F.col("department_id"), F.col("job_id"), F.col("name")):
         preference += [value.isNull(), value]
     row = F.struct(*details)
     return (

@@ -34,6 +34,11 @@ def count_hires(hires: DataFrame, *keys: str) -> DataFrame:
     return with_period(hires.where(F.col("datetime").isNotNull())).groupBy(*keys).count()
 
 
+def total(counts: DataFrame, *keys: str) -> DataFrame:
+    """Counts added up per combination of the keys."""
+    return counts.groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
 def with_departments(rows: DataFrame, departments: DataFrame) -> DataFrame:
     """Pair rows with the ``department`` names of their ``department_id``."""
     names = departments.select(F.col("id").alias("department_id"), "department")
@@ -46,11 +51,13 @@ def with_names(rows: DataFrame, departments: DataFrame, jobs: DataFrame) -> Data
     return with_departments(rows, departments).join(names, "job_id")
 
 
-def named_counts(hires: DataFrame, departments: DataFrame, jobs: DataFrame, *keys: str) -> DataFrame:
+def named_counts(
+    hires: DataFrame, departments: DataFrame, jobs: DataFrame, *keys: str
+) -> DataFrame:
     """Pairings per combination of the keys: ``department``, ``job``, periods or hire columns."""
     own = [key for key in keys if key not in ("department", "job")]
     counts = count_hires(hires, *own, "department_id", "job_id")
-    return _total(with_names(counts, departments, jobs), *keys)
+    return total(with_names(counts, departments, jobs), *keys)
 
 
 def quarterly(hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int) -> DataFrame:
@@ -95,7 +102,9 @@ def rollup(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFra
     )
 
 
-def top_jobs(hires: DataFrame, departments: DataFrame, jobs: DataFrame, places: int = 3) -> DataFrame:
+def top_jobs(
+    hires: DataFrame, departments: DataFrame, jobs: DataFrame, places: int = 3
+) -> DataFrame:
     """The most hired jobs of each department and year. Ties go to the name that sorts first."""
     ranking = Window.partitionBy("year", "department").orderBy(
         F.desc("count"), F.asc_nulls_last("job")
@@ -119,7 +128,7 @@ def above_average_by_year(id_counts: DataFrame, departments: DataFrame) -> DataF
     The mean covers only departments that hired in the year, and jobs play no part.
     """
     named = with_departments(id_counts, departments).withColumnRenamed("department_id", "id")
-    return above_mean(_total(named, "year", "id", "department"), "year")
+    return above_mean(total(named, "year", "id", "department"), "year")
 
 
 def departments_above_average(hires: DataFrame, departments: DataFrame, year: int) -> DataFrame:
@@ -149,8 +158,8 @@ def jobs_above_average(hires: DataFrame) -> DataFrame:
     """Job ids hired above their department's mean in a year, with their shares among those."""
     within = ("year", "department_id")
     counts = count_hires(hires.dropna(subset=["department_id", "job_id"]), *within, "job_id")
-    listed_total = F.sum("count").over(Window.partitionBy(*within))
-    return above_mean(counts, *within).withColumn("share_pct", percent(F.col("count"), listed_total))
+    share = percent(F.col("count"), F.sum("count").over(Window.partitionBy(*within)))
+    return above_mean(counts, *within).withColumn("share_pct", share)
 
 
 def year_over_year(hires: DataFrame, departments: DataFrame, year: int) -> DataFrame:
@@ -207,7 +216,3 @@ def coverage(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataF
         F.sum(F.col("count") * d).alias("department_total"),
         F.sum(F.col("count") * d * j).alias("quarterly_total"),
     )
-
-
-def _total(counts: DataFrame, *keys: str) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("count").alias("count"))

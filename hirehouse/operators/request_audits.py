@@ -71,7 +71,7 @@ def retries(requests: DataFrame) -> DataFrame:
             "sender",
             F.col("first.batch_id").alias("first_batch_id"),
             F.col("position").cast("int").alias("attempt"),
-            utc.seconds_between("first.received_at", "received_at").alias("delay_seconds"),
+            utc.elapsed("first.received_at", "received_at").alias("delay_seconds"),
         )
     )
 
@@ -108,10 +108,10 @@ def unresolved_keys(
 ) -> DataFrame:
     """Foreign keys of accepted records that no stored dimension row has.
 
-    ``foreign_keys`` maps a field of ``table`` to the dimension whose ``id`` it holds, and ``stored``
-    maps each dimension to its rows. Returns ``[batch_id, row_no, field, ref_id, posted_at,
-    status]``: the id was ``posted_in_time`` or ``posted_later`` in a batch for the dimension, or it
-    is ``unknown``.
+    ``foreign_keys`` maps a field of ``table`` to the dimension whose ``id`` it holds, and
+    ``stored`` maps each dimension to its rows. Returns ``[batch_id, row_no, field, ref_id,
+    posted_at, status]``: the id was ``posted_in_time`` or ``posted_later`` in a batch for the
+    dimension, or it is ``unknown``.
     """
     posted, is_use = F.col("posted"), F.col("table_name") == table
     mentions = []
@@ -129,14 +129,13 @@ def unresolved_keys(
         .where(F.col("ref_id").isNotNull())
         .join(known_ids(foreign_keys, stored), key, "left_anti")
     )
-    first_posts = not_stored.where(~is_use).groupBy(key).agg(F.min("received_at").alias("posted_at"))
+    uses, posts = not_stored.where(is_use), not_stored.where(~is_use)
+    first_posts = posts.groupBy(key).agg(F.min("received_at").alias("posted_at"))
     status = (
         F.when(F.col("posted_at").isNull(), "unknown")
         .when(F.col("posted_at") > F.col("received_at"), "posted_later")
         .otherwise("posted_in_time")
     )
-    return (
-        not_stored.where(is_use)
-        .join(broadcast_if_small(first_posts), key, "left")
-        .select("batch_id", "row_no", *key, "posted_at", status.alias("status"))
+    return uses.join(broadcast_if_small(first_posts), key, "left").select(
+        "batch_id", "row_no", *key, "posted_at", status.alias("status")
     )

@@ -1,13 +1,13 @@
 """Estimates from mergeable summaries whose size does not depend on the number of rows."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.functions import utc
 
-SECONDS_PER_HOUR = 3600
 # 2**14 HyperLogLog registers take about 8 KB and give a standard error near 0.8%.
 REGISTER_BITS = 14
 # Quantiles are off by at most 1 / QUANTILE_ACCURACY in rank.
@@ -40,8 +40,8 @@ def estimate_employees(summaries: DataFrame) -> DataFrame:
 
 
 def arrival_lag(records: DataFrame) -> DataFrame:
-    """Per quarter of arrival, quantiles of the hours from ``record.datetime`` to ``received_at``."""
-    lag = utc.seconds_between("record.datetime", "received_at") / SECONDS_PER_HOUR
+    """Per quarter of arrival, quantiles of the hours from a posted hire's time to its arrival."""
+    lag = utc.elapsed("record.datetime", "received_at", unit=timedelta(hours=1))
     quantiles = F.percentile_approx("lag", [p / 100 for p in LAG_PERCENTILES], QUANTILE_ACCURACY)
     return (
         records.withColumn("lag", lag)

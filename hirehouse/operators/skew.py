@@ -66,7 +66,9 @@ def slice_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
     The bounds come from a sample, so the result is stored: a rerun task must see the same slices.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.repartitionByRange(slices, *order)
+    return checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def number_rows(sliced: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Complete jobs over a dataset folder. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 A dataset folder holds one ``<table>.parquet`` per table and is only ever read. Jobs that write do
-so in a ``Workspace`` of their own. Beside each module, ``<module>_sql`` states its results in DuckDB
-SQL, and the tests compare the two.
+so in a ``Workspace`` of their own. Beside each module, ``<module>_sql`` states its results in
+DuckDB SQL, and the tests compare the two.
 """

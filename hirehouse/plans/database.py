@@ -7,6 +7,8 @@ own process can see. Jobs create their tables under a prefix of their own and to
 
 import tempfile
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import urlparse
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +20,8 @@ from hirehouse.plans.backups import BACKUP_TIME
 from hirehouse.plans.dataset import Dataset
 from hirehouse.plans.workspace import Workspace
 from hirehouse.schemas import HIRES
+from hirehouse.sources import scratch
 from hirehouse.sources.jdbc import Database, JdbcTable
-from hirehouse.sources.scratch import is_single_process
 
 URL_SETTING = "spark.hirehouse.jdbc.url"
 DERBY_LOG_PROPERTY = "derby.stream.error.file"
@@ -29,7 +31,8 @@ def database_append_scan(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Append the stored hires to a new database table, and read it back in parallel."""
-    return _upload(database or default_database(spark), HIRES, Dataset(spark, data_dir).hires()).read()
+    hires = Dataset(spark, data_dir).hires()
+    return _upload(database or default_database(spark), HIRES, hires).read()
 
 
 def database_subquery_scan(
@@ -59,17 +62,19 @@ def database_backup_restore(
     if oldest := recovery.oldest_snapshot_id(snapshots):
         backups.save(table.name, oldest, recovery.rows_of_snapshot(snapshots, oldest))
         backups.restore(table, oldest)
-    backup = backups.read(table.name, taken.snapshot_id).select(F.lit("backup").alias("source"), "*")
-    return backup.unionByName(table.read().withColumn("source", F.lit("database")))
+    backup = backups.read(table.name, taken.snapshot_id)
+    return _from_source("backup", backup).unionByName(_from_source("database", table.read()))
 
 
 def default_database(spark: SparkSession) -> Database:
     """The database that the session names, or a new embedded one if Spark runs in one process."""
     if url := spark.conf.get(URL_SETTING, None):
         return Database(spark, url)
-    if not is_single_process(spark):
+    if not scratch.is_single_process(spark):
         raise HirehouseError(f"set {URL_SETTING} to a database that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="hirehouse-derby-")
+    shared = urlparse(scratch.new_folder(spark))
+    folder = shared.path if shared.scheme in ("", "file") else tempfile.mkdtemp(prefix="hirehouse-")
+    Path(folder).mkdir(parents=True, exist_ok=True)
     spark._jvm.System.getProperties().putIfAbsent(DERBY_LOG_PROPERTY, f"{folder}/derby.log")
     return Database(spark, f"jdbc:derby:{folder}/hiring;create=true")
 
@@ -78,3 +83,7 @@ def _upload(database: Database, name: str, rows: DataFrame) -> JdbcTable:
     table = database.table(f"run_{uuid4().hex[:8]}_{name}")
     table.append(rows)
     return table
+
+
+def _from_source(source: str, rows: DataFrame) -> DataFrame:
+    return rows.select(F.lit(source).alias("source"), "*")

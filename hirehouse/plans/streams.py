@@ -13,6 +13,7 @@ from hirehouse.plans.backups import BACKUP_TIME
 from hirehouse.plans.dataset import Dataset
 from hirehouse.plans.workspace import Workspace, deliveries
 from hirehouse.schemas import DEPARTMENTS, HIRE_SCHEMA, HIRES, JOBS
+from hirehouse.sources.local_rows import local_rows
 from hirehouse.streaming import ingest, reports, sessions
 
 NAME_COLUMNS = {DEPARTMENTS: "department", JOBS: "job"}
@@ -56,6 +57,8 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in deliveries(Dataset(spark, data_dir).extract_lines(HIRES), "file_name"):
         lines = workspace.land_extracts(delivery).stream()
         ingest.start_csv_load(lines, HIRE_SCHEMA, table, workspace.run()).awaitTermination()
+    if not table.exists():
+        return local_rows(spark, [], f"file_name string, {HIRE_SCHEMA.toDDL()}")
     return table.read()
 
 

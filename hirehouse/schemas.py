@@ -49,9 +49,9 @@ HIRING_SCHEMAS: Schemas = {
 
 def declared_schemas(files: DataFrame) -> dict[str, StructType]:
     """The tables that ``[file_name, file_text]`` rows declare, in name order."""
-    candidates = files.select(F.regexp_extract("file_name", SCHEMA_FILE, 1).alias("table"), "file_text")
+    name = F.regexp_extract("file_name", SCHEMA_FILE, 1)
     schemas = {}
-    for table, text in sorted(candidates.where(F.col("table") != "").collect()):
+    for table, text in sorted(files.where(name != "").select(name, "file_text").collect()):
         try:
             schemas[table] = _parse_struct(text)
         except (ValueError, KeyError, TypeError, AttributeError) as error:

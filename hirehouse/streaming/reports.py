@@ -1,10 +1,10 @@
 """Reports and metrics that stay current as rows arrive.
 
-No row is too late, so there are no watermarks. State holds one counter per reported group, which
-the dimensions and the calendar bound, and rows are counted in their own task before the shuffle.
+No row is too late, so there are no watermarks. State holds one counter per period and department
+or job, never one per hire, and rows are counted in their own task before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +23,12 @@ def start_quarterly_report(
     hires: DataFrame, departments: DataFrame, jobs: DataFrame, report: Table, run: Run
 ) -> StreamingQuery:
     """Keep ``[year, quarter, department, job, count]`` current for a stream of hires."""
-    named = reports.with_names(hires, departments, jobs)
-    counts = reports.count_hires(named, *reports.REPORT_KEY)
-    return run.start_stateful(counts, "update", report, _upsert_into(report, reports.REPORT_KEY))
+
+    def by_name(counts: DataFrame) -> DataFrame:
+        return reports.total(reports.with_names(counts, departments, jobs), *reports.REPORT_KEY)
+
+    by_id = reports.count_hires(hires, "year", "quarter", "department_id", "job_id")
+    return _publish(by_id, by_name, report, run)
 
 
 def start_above_average(
@@ -37,15 +40,10 @@ def start_above_average(
     departments that the mean has overtaken drop off it.
     """
 
-    def publish(counts: DataFrame, token: str) -> None:
-        with cached(counts):
-            # A join with an empty side never reads the other, which would leave the state behind.
-            counts.count()
-            listed = reports.above_average_by_year(counts, departments)
-            published.replace(listed.drop("mean_count"), token)
+    def listed(counts: DataFrame) -> DataFrame:
+        return reports.above_average_by_year(counts, departments).drop("mean_count")
 
-    counts = reports.count_hires(hires, "year", "department_id")
-    return run.start_stateful(counts, "complete", published, publish)
+    return _publish(reports.count_hires(hires, "year", "department_id"), listed, published, run)
 
 
 def start_ingest_monitor(
@@ -66,6 +64,20 @@ def start_ingest_monitor(
     return run.start_stateful(hourly, "update", metrics, _upsert_into(metrics, ["window_start"]))
 
 
+def _publish(
+    counts: DataFrame, derive: Callable[[DataFrame], DataFrame], table: Table, run: Run
+) -> StreamingQuery:
+    """Replace the table with what follows from the running counts. Only counts are ever joined."""
+
+    def replace(batch: DataFrame, token: str) -> None:
+        with cached(batch):
+            # A join with an empty side never reads the other, which would leave the state behind.
+            batch.count()
+            table.replace(derive(batch), token)
+
+    return run.start_stateful(counts, "complete", table, replace)
+
+
 def _upsert_into(table: Table, keys: Sequence[str]) -> Sink:
     """A sink that lets updated groups replace their stored rows."""
 

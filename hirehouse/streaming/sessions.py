@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hirehouse.functions.utc import MICROSECOND
 from hirehouse.sources.tables import Table
 from hirehouse.streaming.runner import Run
 
@@ -38,10 +39,11 @@ def sessions(spans: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
     Sessions are spans themselves, so replacing the span table with them compacts it.
     """
     in_order = Window.partitionBy("sender").orderBy("first_post")
-    reached = F.max(F.unix_micros("last_post")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    reached = F.max(F.unix_micros("last_post")).over(earlier)
     return _combine(
         _merge_slots(spans, gap)
-        .withColumn("after_pause", F.unix_micros("first_post") - reached > _micros(gap))
+        .withColumn("after_pause", F.unix_micros("first_post") - reached > gap // MICROSECOND)
         .withColumn("session", F.count_if("after_pause").over(in_order))
         .groupBy("sender", "session")
     )
@@ -50,7 +52,7 @@ def sessions(spans: DataFrame, gap: timedelta = DEFAULT_GAP) -> DataFrame:
 def _merge_slots(spans: DataFrame, gap: timedelta) -> DataFrame:
     """Spans that start in the same gap-long slot are less than a gap apart."""
     start = F.unix_micros("first_post")
-    return _combine(spans.groupBy("sender", start - F.pmod(start, F.lit(_micros(gap)))))
+    return _combine(spans.groupBy("sender", start - F.pmod(start, F.lit(gap // MICROSECOND))))
 
 
 def _combine(spans: GroupedData) -> DataFrame:
@@ -60,7 +62,3 @@ def _combine(spans: GroupedData) -> DataFrame:
         F.sum("batches").alias("batches"),
         F.sum("body_bytes").alias("body_bytes"),
     ).select(*SPAN_COLUMNS)
-
-
-def _micros(gap: timedelta) -> int:
-    return gap // timedelta(microseconds=1)

@@ -4,9 +4,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from hirehouse.schemas import HIRING_SCHEMAS
 from hirehouse.sources.jdbc import Database
 from hirehouse.sources.parquet import ParquetStore
 from tests.edge_dataset import edge_tables, write_dataset
+from tests.support import write_files
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +46,12 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def schema_folder(tmp_path):
+    texts = {f"schema_{name}.json": schema.json() for name, schema in HIRING_SCHEMAS.items()}
+    return write_files(tmp_path / "schemas", texts)
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return ParquetStore(spark, str(tmp_path / "tables"))

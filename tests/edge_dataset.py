@@ -75,7 +75,7 @@ DEPARTMENTS = [
     (8, "sales "),
     (None, "Nowhere"),
 ]
-JOBS = [(1, "Analyst"), (2, "Engineer"), (3, "Éclaireur"), (3, "Zookeeper"), (4, None), (None, None)]
+JOBS = [(1, "Analyst"), (2, "Engineer"), (3, "Élève"), (3, "Zoologist"), (4, None), (None, None)]
 
 HIRE_FILES = {
     "b 1+1%.csv": [
@@ -140,7 +140,7 @@ SNAPSHOTS = {
     "by_hand": HIRES[:3],
 }
 BACKUP_PATHS = [
-    *(f"backups/jobs/2022{m:02d}{d:02d}T010000Z/_SUCCESS" for m in (1, 2, 3) for d in (1, 9, 17, 25)),
+    *(f"backups/jobs/20220{m}{d:02d}T010000Z/_SUCCESS" for m in (1, 2, 3) for d in (1, 9, 17, 25)),
     "backups/jobs/20220101T010000Z/part-0.avro",
     "backups/jobs/20220101T010000Z/.part-0.avro.crc",
     "backups/jobs/20220131T010000Z/_temporary/0/part-0.avro",

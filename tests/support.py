@@ -6,9 +6,11 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from hirehouse.sources.local_rows import local_rows
@@ -16,6 +18,7 @@ from hirehouse.sources.requests import REQUESTS
 
 HIRE_DDL = "id bigint, name string, datetime timestamp, department_id bigint, job_id bigint"
 LINE_DDL = "file_name string, line_no bigint, line string"
+FAILURE = "made to fail"
 JSON_COLUMNS = ("body", "payload")
 
 
@@ -63,9 +66,37 @@ def bag_of(frame):
     return Counter(rows_of(frame))
 
 
+def write_files(folder, texts):
+    folder.mkdir(exist_ok=True)
+    for name, text in texts.items():
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
 def failing(frame):
     """The same columns, from a job that fails when it meets a row."""
-    return frame.where(F.assert_true(F.xxhash64(*frame.columns) == 0, "made to fail").isNull())
+    return frame.where(F.assert_true(F.spark_partition_id() < 0, FAILURE).isNull())
+
+
+def fails_on_purpose():
+    return pytest.raises(Exception, match=FAILURE)
+
+
+def fail_next_write(table):
+    """Within the block, a write to the table dies in its tasks."""
+    write = table._write
+    return patch.object(table, "_write", lambda rows, *a, **k: write(failing(rows), *a, **k))
+
+
+def fail_after_next_write(table):
+    """Within the block, the job dies just after a write to the table has finished."""
+    write = table._write
+
+    def write_then_fail(*arguments, **keywords):
+        write(*arguments, **keywords)
+        raise RuntimeError(FAILURE)
+
+    return patch.object(table, "_write", write_then_fail)
 
 
 def final_plan(frame):
