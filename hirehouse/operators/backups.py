@@ -9,7 +9,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirehouse.errors import SnapshotExistsError, UnknownSnapshotError, UnknownTableError
+from hirehouse.errors import (
+    SnapshotExistsError,
+    UnknownSnapshotError,
+    UnknownTableError,
+    VerificationError,
+)
 from hirehouse.functions.snapshot_ids import snapshot_id_at
 from hirehouse.sources import files
 from hirehouse.sources.avro import read_avro, write_avro
@@ -20,7 +25,7 @@ from hirehouse.sources.tables import Table, TableReader
 log = logging.getLogger(__name__)
 
 CATALOG_TABLE = "_catalog"
-CATALOG = "table_name string, snapshot_id string, path string, row_count bigint"
+CATALOG = "table_name string, snapshot_id string, path string, row_count bigint, data_files int"
 RUN_REPORT = (
     "table_name string, status string, snapshot_id string, path string, row_count bigint, "
     "error string"
@@ -34,6 +39,7 @@ class Snapshot(NamedTuple):
     snapshot_id: str
     path: str
     row_count: int
+    data_files: int
 
 
 class Backups:
@@ -84,35 +90,35 @@ class Backups:
 
     def adopt(self, table: str) -> list[Snapshot]:
         """Catalog finished snapshot folders that another tool or an interrupted run left behind."""
-        known = self._cataloged_ids(table)
+        known = self._entries(table)
         found = files.list_paths(self.spark, files.child(self.folder, table))
         finished = {files.child_name(path) for path in found if files.is_finished(self.spark, path)}
         return self._register(table, sorted(finished.difference(known)))
 
     def catalog(self) -> DataFrame:
-        """``[table_name, snapshot_id, path, row_count]`` for every finished snapshot."""
+        """Every finished snapshot, with the columns of ``Snapshot``."""
         if self._catalog.exists():
             return self._catalog.read()
         return local_rows(self.spark, [], CATALOG)
 
     def snapshot_ids(self, table: str) -> list[str]:
         """The table's snapshot ids, oldest first. A table that has none is an error."""
-        if ids := self._cataloged_ids(table):
-            return ids
+        if entries := self._entries(table):
+            return sorted(entries)
         raise UnknownSnapshotError(f"table {table!r} has never been backed up")
 
     def read(self, table: str, snapshot_id: str) -> DataFrame:
         """The rows of the snapshot with exactly this id, in the schema that its files carry."""
-        if snapshot_id not in self._cataloged_ids(table):
+        entry = self._entries(table).get(snapshot_id)
+        if entry is None:
             raise UnknownSnapshotError(f"table {table!r} has no snapshot {snapshot_id!r}")
-        return read_avro(self.spark, self._folder_of(table, snapshot_id))
+        return self._open(entry)
 
     def history(self, table: str) -> DataFrame:
         """The rows of all the table's snapshots, each after its ``snapshot_id``."""
+        entries = self._entries(table)
         snapshots = (
-            read_avro(self.spark, self._folder_of(table, snapshot_id)).select(
-                F.lit(snapshot_id).alias("snapshot_id"), "*"
-            )
+            self._open(entries[snapshot_id]).select(F.lit(snapshot_id).alias("snapshot_id"), "*")
             for snapshot_id in self.snapshot_ids(table)
         )
         return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), snapshots)
@@ -126,16 +132,23 @@ class Backups:
         for snapshot_id in snapshot_ids:
             folder = self._folder_of(table, snapshot_id)
             path = folder.removeprefix(f"{self.folder}/")
-            row_count = read_avro(self.spark, folder).count()
-            entries.append(Snapshot(table, snapshot_id, path, row_count))
+            rows = read_avro(self.spark, folder)
+            entries.append(Snapshot(table, snapshot_id, path, rows.count(), len(rows.inputFiles())))
         if entries:
             self._catalog.append(local_rows(self.spark, entries, CATALOG))
         return entries
 
-    def _cataloged_ids(self, table: str) -> list[str]:
+    def _entries(self, table: str) -> dict[str, Snapshot]:
         self._require_declared(table)
-        entries = self.catalog().where(F.col("table_name") == table).select("snapshot_id")
-        return sorted(entry.snapshot_id for entry in entries.collect())
+        rows = self.catalog().where(F.col("table_name") == table).collect()
+        return {row.snapshot_id: Snapshot(*row) for row in rows}
+
+    def _open(self, entry: Snapshot) -> DataFrame:
+        """A snapshot that has lost a file would otherwise be restored as a smaller table."""
+        rows = read_avro(self.spark, f"{self.folder}/{entry.path}")
+        if (found := len(rows.inputFiles())) != entry.data_files:
+            raise VerificationError(f"{entry.path} has {found} files, not {entry.data_files}")
+        return rows
 
     def _folder_of(self, table: str, snapshot_id: str) -> str:
         return files.child(files.child(self.folder, table), snapshot_id)

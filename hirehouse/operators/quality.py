@@ -64,15 +64,16 @@ def known_ids(foreign_keys: Mapping[str, str], tables: Mapping[str, DataFrame])
 
 def orphan_keys(hires: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """``[field, ref_id, hires, first_hire, last_hire]`` for ids that no dimension row has."""
+    keys, figures = list(HIRE_FOREIGN_KEYS), ["hires", "first_hire", "last_hire"]
     return (
-        hires.unpivot("datetime", list(HIRE_FOREIGN_KEYS), "field", "ref_id")
+        hires.groupBy(keys)
+        .agg(F.count("*"), F.min("datetime"), F.max("datetime"))
+        .toDF(*keys, *figures)
+        .unpivot(figures, keys, "field", "ref_id")
         .where(F.col("ref_id").isNotNull())
         .groupBy("field", "ref_id")
-        .agg(
-            F.count("*").alias("hires"),
-            F.min("datetime").alias("first_hire"),
-            F.max("datetime").alias("last_hire"),
-        )
+        .agg(F.sum("hires"), F.min("first_hire"), F.max("last_hire"))
+        .toDF("field", "ref_id", *figures)
         .join(known_ids(HIRE_FOREIGN_KEYS, dimensions), ["field", "ref_id"], "left_anti")
     )
 

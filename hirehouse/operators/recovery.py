@@ -9,28 +9,13 @@ from pyspark.sql.types import StructType
 from hirehouse.functions.snapshot_ids import snapshot_time
 from hirehouse.functions.utc import as_utc
 from hirehouse.operators.bags import count_copies
-from hirehouse.operators.history import snapshot_order
+from hirehouse.operators.history import rows_of_snapshot, snapshot_order
 from hirehouse.operators.ingest import OUTCOME_LOG, TOKEN_PREFIX
 from hirehouse.operators.validate import posted_records
 from hirehouse.sources.parquet import ParquetStore
 from hirehouse.sources.tables import Table, TableReader
 
 
-def rows_of_snapshot(history: DataFrame, snapshot_id: str | None) -> DataFrame:
-    """The table as one snapshot of a history holds it; empty if there is no such snapshot."""
-    return history.where(F.col("snapshot_id") == F.lit(snapshot_id)).drop("snapshot_id")
-
-
-def oldest_snapshot_id(history: DataFrame) -> str | None:
-    """The least snapshot id of a history."""
-    return history.agg(F.min("snapshot_id")).first()[0]
-
-
-def newest_snapshot_id(history: DataFrame) -> str | None:
-    """The greatest snapshot id of a history."""
-    return history.agg(F.max("snapshot_id")).first()[0]
-
-
 def preview_restore(current: DataFrame, snapshot: DataFrame) -> DataFrame:
     """The rows that a restore would change, with their copies on each side.
 

@@ -16,8 +16,10 @@ def learn_departments(hires: DataFrame) -> DataFrame:
     """
     counts = (
         hires.where(F.col("department_id").isNotNull())
+        .groupBy("department_id", "job_id")
+        .count()
         .groupingSets([["department_id", "job_id"], ["department_id"]], "department_id", "job_id")
-        .agg(F.count("*").alias("count"), (F.grouping("job_id") == 1).alias("all_jobs"))
+        .agg(F.sum("count").alias("count"), (F.grouping("job_id") == 1).alias("all_jobs"))
         .where(F.col("all_jobs") | F.col("job_id").isNotNull())
     )
     most_then_least_id = F.struct(-F.col("count"), "department_id")

@@ -39,13 +39,22 @@ def backup_all_tables(spark: SparkSession, data_dir: str, at: datetime = BACKUP_
     return Workspace(spark).backups(data.schemas()).back_up_all(data.stored_table, at)
 
 
+def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move all earlier backups of the hires into a new backup store, and return its catalog."""
+    snapshots, backups = Dataset(spark, data_dir).history(), Workspace(spark).backups()
+    for entry in history.snapshot_order(snapshots).collect():
+        rows = history.rows_of_snapshot(snapshots, entry.snapshot_id)
+        backups.save(HIRES, entry.snapshot_id, rows)
+    return backups.catalog().drop("data_files").orderBy("table_name", "snapshot_id")
+
+
 def restore_snapshot(
     spark: SparkSession, data_dir: str, snapshot_id: str = YEAR_END_SNAPSHOT
 ) -> DataFrame:
     """Roll a copy of the stored hires back to a snapshot. An unknown id leaves it unchanged."""
     data, workspace = Dataset(spark, data_dir), Workspace(spark)
     table, backups = workspace.working_copy(HIRES, data.hires()), workspace.backups()
-    saved = recovery.rows_of_snapshot(data.history(), snapshot_id)
+    saved = history.rows_of_snapshot(data.history(), snapshot_id)
     if not saved.isEmpty():
         backups.save(HIRES, snapshot_id, saved)
     try:
@@ -98,7 +107,7 @@ def restore_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hires that restoring the newest snapshot would discard or bring back."""
     data = Dataset(spark, data_dir)
     snapshots = data.history()
-    newest = recovery.rows_of_snapshot(snapshots, recovery.newest_snapshot_id(snapshots))
+    newest = history.rows_of_snapshot(snapshots, history.newest_snapshot_id(snapshots))
     return recovery.preview_restore(data.hires(), newest)
 
 

@@ -26,6 +26,12 @@ SELECT DISTINCT table_name, 'error', NULL, NULL, NULL,
 FROM declared ANTI JOIN stored USING (table_name)
 """
 
+SNAPSHOT_CATALOG = """
+SELECT 'hired_employees' AS table_name, snapshot_id, 'hired_employees/' || snapshot_id AS path,
+    count(*) AS row_count
+FROM hire_snapshots GROUP BY snapshot_id ORDER BY snapshot_id
+"""
+
 RESTORE_SNAPSHOT = f"""
 WITH saved AS (SELECT {HIRE_COLUMNS} FROM hire_snapshots WHERE snapshot_id = '20220101T020000Z')
 SELECT * FROM saved UNION ALL SELECT * FROM hired_employees WHERE NOT EXISTS (FROM saved)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirehouse.errors import HirehouseError
-from hirehouse.operators import pushdown, recovery
+from hirehouse.operators import history, pushdown
 from hirehouse.plans.backups import BACKUP_TIME
 from hirehouse.plans.dataset import Dataset
 from hirehouse.plans.workspace import Workspace
@@ -59,8 +59,8 @@ def database_backup_restore(
     backups = Workspace(spark).backups([table.name])
     taken = backups.back_up(table, at)
     snapshots = data.history()
-    if oldest := recovery.oldest_snapshot_id(snapshots):
-        backups.save(table.name, oldest, recovery.rows_of_snapshot(snapshots, oldest))
+    if oldest := history.oldest_snapshot_id(snapshots):
+        backups.save(table.name, oldest, history.rows_of_snapshot(snapshots, oldest))
         backups.restore(table, oldest)
     backup = backups.read(table.name, taken.snapshot_id)
     return _from_source("backup", backup).unionByName(_from_source("database", table.read()))

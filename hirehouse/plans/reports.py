@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirehouse.operators import charts, daily, reports
+from hirehouse.operators.history import rows_of_snapshot
 from hirehouse.operators.mart import HiringMart
-from hirehouse.operators.recovery import rows_of_snapshot
 from hirehouse.operators.refresh import StoredReport
 from hirehouse.operators.reports import DEFAULT_YEAR
 from hirehouse.plans.backups import YEAR_END_SNAPSHOT

@@ -54,7 +54,7 @@ def test_a_restore_returns_the_table_to_the_snapshot(spark, any_store, backups):
     taken = backups.back_up(table, at("2021-01-01"))
     table.replace(hires_of(spark, []))
     backups.back_up(table, at("2021-01-02"))
-    assert taken == (TABLE, FIRST, f"{TABLE}/{FIRST}", len(HIRES))
+    assert taken[:4] == (TABLE, FIRST, f"{TABLE}/{FIRST}", len(HIRES))
     assert next(Path(backups.folder, taken.path).glob("*.avro")).read_bytes().startswith(b"Obj\x01")
     assert backups.snapshot_ids(TABLE) == [FIRST, SECOND]
     for snapshot_id, rows in ((FIRST, HIRES), (FIRST, HIRES), (SECOND, [])):
@@ -91,7 +91,16 @@ def test_a_failed_table_stops_no_other_and_is_never_listed(spark, store, backups
         ("jobs", "success", 3),
     ]
     assert backups.adopt("departments") == []
-    assert rows_of(backups.catalog()) == [("jobs", FIRST, f"jobs/{FIRST}", 3)]
+    assert rows_of(backups.catalog().drop("data_files")) == [("jobs", FIRST, f"jobs/{FIRST}", 3)]
+
+
+def test_a_snapshot_whose_files_have_changed_is_not_restored(spark, store, backups):
+    backups.save("jobs", FIRST, spark.range(4))
+    folder = Path(backups.folder, "jobs", FIRST)
+    (folder / "stray.avro").write_bytes(next(folder.glob("*.avro")).read_bytes())
+    with pytest.raises(VerificationError):
+        backups.restore(store.table("jobs"), FIRST)
+    assert not store.table("jobs").exists()
 
 
 def test_snapshots_from_another_tool_can_be_adopted(spark, backups):

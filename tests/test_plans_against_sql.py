@@ -28,6 +28,7 @@ ORDERED = {
     "hiring_stacked_series",
     "list_snapshots",
     "quarter_department_matrix",
+    "snapshot_catalog",
 }
 
 
