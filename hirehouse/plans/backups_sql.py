@@ -79,27 +79,40 @@ numbered AS (SELECT * FROM hire_snapshots JOIN sequence USING (snapshot_id))"""
 
 SNAPSHOT_CHANGE_FEED = f"""
 WITH {NUMBERED_SNAPSHOTS},
-states AS (
-    SELECT n, id, count(*) AS copies,
-        list_sort(list((name, datetime, department_id, job_id))) AS all_rows,
-        list_sort(list(DISTINCT name)) AS names, list_sort(list(DISTINCT datetime)) AS times,
-        list_sort(list(DISTINCT department_id)) AS department_ids,
-        list_sort(list(DISTINCT job_id)) AS job_ids
-    FROM numbered WHERE id IS NOT NULL GROUP BY n, id
+sides AS (
+    SELECT n, 1 AS is_after, {HIRE_COLUMNS} FROM numbered WHERE id IS NOT NULL
+    UNION ALL SELECT n + 1, 0, {HIRE_COLUMNS} FROM numbered WHERE id IS NOT NULL
+),
+versions AS (
+    SELECT n, {HIRE_COLUMNS}, sum(1 - is_after) AS old, sum(is_after) AS new FROM sides GROUP BY ALL
+),
+cells AS (
+    SELECT n, id, old, new, unnest([1, 2, 3, 4]) AS place,
+        unnest([name, epoch_us(datetime)::VARCHAR, department_id::VARCHAR, job_id::VARCHAR]) AS text
+    FROM versions
+),
+one_sided AS (
+    SELECT DISTINCT n, id, place FROM cells
+    GROUP BY n, id, place, text HAVING sum(old) = 0 OR sum(new) = 0
+),
+fields AS (
+    SELECT n, id,
+        string_agg(['name', 'datetime', 'department_id', 'job_id'][place], ',' ORDER BY place)
+            AS listed
+    FROM one_sided GROUP BY ALL
+),
+changes AS (
+    SELECT n, id, sum(old)::BIGINT AS rows_before, sum(new)::BIGINT AS rows_after
+    FROM versions GROUP BY n, id HAVING bool_or(old <> new)
 )
-SELECT this.snapshot_id, coalesce(a.id, b.id) AS id, previous.snapshot_id AS previous_id,
-    CASE WHEN a.id IS NULL THEN 'inserted' WHEN b.id IS NULL THEN 'deleted' ELSE 'updated' END
+SELECT this.snapshot_id, id, previous.snapshot_id AS previous_id,
+    CASE WHEN rows_before = 0 THEN 'inserted' WHEN rows_after = 0 THEN 'deleted' ELSE 'updated' END
         AS change_type,
-    coalesce(a.copies, 0) AS rows_before, coalesce(b.copies, 0) AS rows_after,
-    CASE WHEN change_type = 'updated' THEN concat_ws(',',
-        CASE WHEN a.names IS DISTINCT FROM b.names THEN 'name' END,
-        CASE WHEN a.times IS DISTINCT FROM b.times THEN 'datetime' END,
-        CASE WHEN a.department_ids IS DISTINCT FROM b.department_ids THEN 'department_id' END,
-        CASE WHEN a.job_ids IS DISTINCT FROM b.job_ids THEN 'job_id' END) END AS changed_fields
-FROM states a FULL JOIN states b ON b.id = a.id AND b.n = a.n + 1
-JOIN sequence this ON this.n = coalesce(b.n, a.n + 1)
-JOIN sequence previous ON previous.n = this.n - 1
-WHERE a.all_rows IS DISTINCT FROM b.all_rows
+    rows_before, rows_after,
+    CASE WHEN change_type = 'updated' THEN coalesce(listed, '') END AS changed_fields
+FROM changes LEFT JOIN fields USING (n, id)
+JOIN sequence this ON this.n = changes.n
+JOIN sequence previous ON previous.n = changes.n - 1
 """
 
 SNAPSHOT_ROW_HISTORY = f"""

@@ -7,10 +7,12 @@ read earlier keeps its rows while the table moves on.
 """
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,6 +21,7 @@ from hirehouse.functions.columns import named
 from hirehouse.sources import files
 from hirehouse.sources.tables import Store, Table
 
+CONCURRENT_WRITES = 8
 WRITE_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>append|replace)-[0-9a-f]+(?:-(?P<token>.+))?")
 
 
@@ -125,3 +128,14 @@ class ParquetStore(Store):
         if name not in self._tables:
             self._tables[name] = ParquetTable(self.spark, files.child(self.folder, name), name)
         return self._tables[name]
+
+    def append_all(self, rows_by_table: Mapping[str, DataFrame], token: str | None = None) -> None:
+        """Append to several tables side by side, so that small ones do not wait in line."""
+        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+            appends = []
+            for name, rows in rows_by_table.items():
+                # Wrapped one by one, so that each thread gets its own copy of the job properties.
+                append = inheritable_thread_target(self.spark)(self.table(name).append)
+                appends.append(pool.submit(append, rows, token))
+        for finished in appends:
+            finished.result()

@@ -1,6 +1,6 @@
 """What jobs expect of a table, wherever it is stored."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -46,3 +46,8 @@ class Store(Protocol):
     def read(self, name: str) -> DataFrame:
         """The current rows of a table."""
         return self.table(name).read()
+
+    def append_all(self, rows_by_table: Mapping[str, DataFrame], token: str | None = None) -> None:
+        """Append to several tables. If one append fails, others may have finished."""
+        for name, rows in rows_by_table.items():
+            self.table(name).append(rows, token)
