@@ -1,9 +1,30 @@
 """Small expressions that several operators share."""
 
+from collections.abc import Callable, Mapping
+from functools import wraps
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def built_once(build: Callable) -> Callable:
+    """Reuse the expressions that a function builds from schemas and plain options.
+
+    Rules over every field of every table take thousands of calls into the JVM to put together.
+    Columns are immutable and hold no data, so later jobs and restarted streams can share them.
+    """
+    built = {}
+
+    @wraps(build)
+    def lookup(*arguments):
+        key = tuple(tuple(a.items()) if isinstance(a, Mapping) else a for a in arguments)
+        if key not in built:
+            built[key] = build(*arguments)
+        return built[key]
+
+    return lookup
+
+
 def quoted(name: str) -> str:
     """A column or field name as Spark SQL wants it, even if it holds dots or backticks."""
     return "`" + name.replace("`", "``") + "`"

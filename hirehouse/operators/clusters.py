@@ -3,6 +3,7 @@
 A department's profile is its share of hires per job id. Profiles and cluster means stay in long
 form, one cell per department and job, so no vector is ever assembled and any number of job ids will
 do. Hires are read once; each pass works on the cells, and only two numbers per cluster leave it.
+MLlib's k-means is not used because its result depends on partitioning and may have empty clusters.
 """
 
 from collections.abc import Callable
@@ -12,9 +13,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirehouse.errors import HirehouseError
-from hirehouse.functions.columns import sum_where
+from hirehouse.functions.columns import built_once, sum_where
 from hirehouse.sources.scratch import checkpoint, checkpoint_and_measure
 
+CELL_COLUMNS = ("department_id", "job_id", "share", "hires", "norm", "is_first")
 MAX_PASSES = 1000
 # Squared distances this close count as equal, so that the order of summing breaks no tie.
 TOLERANCE = 1e-14
@@ -41,23 +43,23 @@ def cluster_by_job_mix(hires: DataFrame, clusters: int = 8) -> DataFrame:
     relabel = _relabelling(max(len(seeds), 1))
     unlabelled = F.lit(None).cast("int")
     label = F.coalesce(*(F.when(department == seed, n) for n, seed in enumerate(seeds)), unlabelled)
+    own = F.get("distances", cluster)
     cells = cells.withColumn("cluster", unlabelled)
     for _ in range(MAX_PASSES):
         cells, state = relabel(cells, label)
+        cells = cells.withColumn("distances", _squared_distances(state))
         departments = cells.where("is_first")
-        distances = _squared_distances(state)
-        own = F.get(distances, cluster)
         if seeds and 0 in state.members:
             farthest = departments.orderBy(own.cast("float").desc_nulls_first(), department).first()
             refills = department == farthest.department_id
             label = F.when(refills, state.members.index(0)).otherwise(cluster)
         elif state.moved:
-            label = _nearest(distances, cluster)
+            label = _nearest(len(seeds))
         else:
             names = departments.groupBy(cluster).agg(F.min(department).alias("cluster_id"))
-            return departments.join(names, "cluster").select(
-                department, "hires", "cluster_id", F.sqrt(own).alias("distance")
-            )
+            distance = F.when(own > TOLERANCE, F.sqrt(own)).otherwise(0.0).alias("distance")
+            named = departments.join(names, "cluster")
+            return named.select(department, "hires", "cluster_id", distance)
     raise HirehouseError(f"the clusters did not settle in {MAX_PASSES} passes")
 
 
@@ -72,7 +74,7 @@ def _profiles(hires: DataFrame) -> DataFrame:
         .withColumn("is_first", F.col("job_id") == F.min("job_id").over(department))
         .withColumn("share", F.col("count") / F.col("hires"))
         .withColumn("norm", F.sum(F.col("share") * F.col("share")).over(department))
-        .drop("count")
+        .select(*CELL_COLUMNS)
     )
 
 
@@ -98,15 +100,18 @@ def _relabelling(k: int) -> Callable[[DataFrame, Column], tuple[DataFrame, _Stat
     within = [F.col("cluster") == n for n in range(k)]
     sums = F.array(*(sum_where("share", inside).over(job) for inside in within))
     dots = F.array(*(F.sum(share * F.get("sums", n)).over(department) for n in range(k)))
-    measures = {"moved": F.count_if(is_first & F.col("moved"))}
+    measures = {"moved": F.count_if(is_first & ~F.equal_null("cluster", "previous"))}
     for n, inside in enumerate(within):
         measures[f"members_{n}"] = F.count_if(is_first & inside)
         measures[f"norm_{n}"] = F.sum(F.when(is_first & inside, F.get("dots", n)))
 
     def relabel(cells: DataFrame, label: Column) -> tuple[DataFrame, _State]:
-        moved = ~label.eqNullSafe(F.col("cluster"))
-        labelled = cells.withColumns({"cluster": label, "moved": moved})
-        scored = labelled.withColumn("sums", sums).withColumn("dots", dots).drop("sums")
+        scored = (
+            cells.select(*CELL_COLUMNS, F.col("cluster").alias("previous"), label.alias("cluster"))
+            .withColumn("sums", sums)
+            .withColumn("dots", dots)
+            .drop("sums")
+        )
         stored, found = checkpoint_and_measure(scored, **measures)
         members = [found[f"members_{n}"] for n in range(k)]
         norms = [found[f"norm_{n}"] or 0.0 for n in range(k)]
@@ -117,18 +122,19 @@ def _relabelling(k: int) -> Callable[[DataFrame, Column], tuple[DataFrame, _Stat
 
 def _squared_distances(state: _State) -> Column:
     """From a profile to each cluster's mean; null for an empty cluster."""
-
-    def squared(dot: Column, n: Column) -> Column:
-        size = F.get(F.lit(state.members), n)
-        summed_norm = F.get(F.lit(state.summed_norms), n)
-        exact = F.col("norm") - 2 * dot / size + summed_norm / size / size
-        return F.when(size > 0, F.when(exact > TOLERANCE, exact).otherwise(0.0))
-
-    return F.transform("dots", squared)
-
-
-def _nearest(distances: Column, current: Column) -> Column:
+    norm = F.col("norm")
+    distances = [
+        norm - F.get("dots", n) * (2 / size) + state.summed_norms[n] / size**2
+        if size
+        else F.lit(None).cast("double")
+        for n, size in enumerate(state.members)
+    ]
+    return F.array(*distances)
+
+
+@built_once
+def _nearest(k: int) -> Column:
     """The current cluster if none is nearer, and else the first of the nearest."""
-    bound = F.array_min(distances) + TOLERANCE
-    first = F.array_position(F.transform(distances, lambda distance: distance <= bound), True) - 1
-    return F.when(F.get(distances, current) <= bound, current).otherwise(first.cast("int"))
+    bound = F.array_min("distances") + TOLERANCE
+    candidates = [F.col("cluster"), *map(F.lit, range(k))]
+    return F.coalesce(*(F.when(F.get("distances", n) <= bound, n) for n in candidates))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from hirehouse.functions import bodies
-from hirehouse.functions.columns import once
+from hirehouse.functions.columns import built_once, once
 from hirehouse.functions.convert import from_posted
 from hirehouse.schemas import HIRE_SCHEMA, HIRES, Schemas, required_fields
 
@@ -38,7 +38,7 @@ def judge_batches(
     strict: bool = False,
     max_records: int = MAX_BATCH_RECORDS,
 ) -> DataFrame:
-    """Add ``table_name``, ``records``, ``status``, ``bad_records`` and ``ingested`` to requests.
+    """Add ``table_name``, ``status``, ``bad_records`` and ``ingested`` to requests.
 
     The status is ``success``, or the first of these that applies:
 
@@ -49,40 +49,13 @@ def judge_batches(
     - ``null_value``: a non-nullable timestamp is JSON null; if ``strict``, any non-nullable field
     - ``invalid_value``, only if ``strict``: the value of a non-nullable field does not convert
 
-    ``bad_records`` counts the records that have one of the last three faults.
+    ``bad_records`` counts the records that have one of the last three faults. The columns
+    ``records`` and ``keys`` hold the parsed body for ``converted_records`` and ``violations``.
     """
-    body, table, records = F.col("body"), F.col("table_name"), F.col("records")
-    declared_keys = {name for schema in schemas.values() for name in schema.names}
-    well_formed = F.isnotnull(table) & F.isnotnull(records) & F.forall(records, F.isnotnull)
-    envelope_fault = (
-        F.when(~well_formed, MALFORMED_BODY)
-        .when(~table.isin(list(schemas)), UNKNOWN_TABLE)
-        .when(~F.size(records).between(1, max_records), BATCH_SIZE)
-    )
-    # Only where a required value is null does it matter whether its key is there.
-    has_gaps = _for_its_table(schemas, lambda schema: F.exists(records, _has_gap(schema)))
-    keys = F.when(has_gaps.cast("boolean"), bodies.record_keys(body))
-    ranks = _for_its_table(schemas, lambda schema: F.transform(records, _rank(schema, strict)))
-    faults = F.when(F.isnull("envelope_fault"), F.array_compact(ranks.cast("array<int>")))
-    field_fault = F.get(F.lit(list(FIELD_FAULTS)), F.array_min("faults"))
-    return (
-        requests.select("*", once(bodies.parse(body, declared_keys)).alias("parsed"))
-        .select(
-            *requests.columns,
-            bodies.table_name(body, F.col("parsed")).alias("table_name"),
-            F.col("parsed.rows").alias("records"),
-        )
-        .withColumns({"envelope_fault": envelope_fault, "keys": keys})
-        .select("*", once(faults).alias("faults"))
-        .withColumn("status", F.coalesce("envelope_fault", field_fault, F.lit(SUCCESS)))
-        .withColumns(
-            {
-                "bad_records": F.zeroifnull(F.array_size("faults")).cast("long"),
-                "ingested": F.when(is_accepted(), F.size(records)).otherwise(0).cast("long"),
-            }
-        )
-        .drop("envelope_fault", "faults")
-    )
+    judged = requests
+    for added in _judging_steps(schemas, strict, max_records):
+        judged = judged.select("*", *added)
+    return judged.drop("parsed", "envelope_fault", "faults")
 
 
 def is_accepted() -> Column:
@@ -90,25 +63,25 @@ def is_accepted() -> Column:
     return F.col("status") == SUCCESS
 
 
-def conform(posted: Column, schema: StructType) -> Column:
-    """A posted record as a struct of the declared fields, in their order and types.
-
-    Undeclared keys are dropped. Absent keys and values that do not convert become null.
-    """
-    return F.struct(
-        *(from_posted(bodies.value_of(posted, f.name), f.dataType).alias(f.name) for f in schema)
-    )
-
-
 def with_row_numbers(batches: DataFrame, elements: Column | str, name: str) -> DataFrame:
     """One row per array element, called ``name``, with its position from 1 as ``row_no``."""
     unpacked = batches.select("*", F.posexplode(elements).alias("row_no", name))
     return unpacked.withColumn("row_no", F.col("row_no") + 1)
 
 
+@built_once
+def converted_record(schema: StructType) -> Column:
+    """The record in ``posted`` as a struct of the declared fields, in their order and types.
+
+    Undeclared keys are dropped. Absent keys and values that do not convert become null.
+    """
+    return _conform(F.col("posted"), schema)
+
+
+@built_once
 def converted_records(table: str, schema: StructType) -> Column:
     """A judged batch's records in the declared types; null unless it was accepted for the table."""
-    converted = F.transform("records", lambda posted: conform(posted, schema))
+    converted = F.transform("records", lambda posted: _conform(posted, schema))
     return F.when(is_accepted() & (F.col("table_name") == table), converted)
 
 
@@ -119,7 +92,7 @@ def posted_records(requests: DataFrame, table: str, schema: StructType) -> DataF
     """
     accepted = judge_batches(requests, {table: schema}).where(is_accepted())
     records = with_row_numbers(accepted, "records", "posted").drop("body", "records", "keys")
-    return records.withColumn("record", conform(F.col("posted"), schema))
+    return records.withColumn("record", converted_record(schema))
 
 
 def posted_hires(requests: DataFrame) -> DataFrame:
@@ -127,7 +100,8 @@ def posted_hires(requests: DataFrame) -> DataFrame:
     return posted_records(requests, HIRES, HIRE_SCHEMA).select("record.*")
 
 
-def violations(schemas: Schemas, strict: bool = False) -> Column:
+@built_once
+def violations(schemas: Schemas, strict: bool) -> Column:
     """Every reason why a judged batch was rejected, as ``row_no, field, reason, payload`` structs.
 
     A fault of the whole body gives one entry that has only a reason. Other batches get an entry per
@@ -150,6 +124,43 @@ def violations(schemas: Schemas, strict: bool = False) -> Column:
     ).when(status != SUCCESS, F.array(F.struct(null, null, status, null)).cast(VIOLATIONS))
 
 
+@built_once
+def _judging_steps(schemas: Schemas, strict: bool, max_records: int) -> list[list[Column]]:
+    """The columns that judging adds, in groups that each build on the ones before."""
+    body, table, records = F.col("body"), F.col("table_name"), F.col("records")
+    declared_keys = {name for schema in schemas.values() for name in schema.names}
+    well_formed = table.isNotNull() & records.isNotNull() & F.forall(records, F.isnotnull)
+    envelope_fault = (
+        F.when(~well_formed, MALFORMED_BODY)
+        .when(~table.isin(list(schemas)), UNKNOWN_TABLE)
+        .when(~F.size(records).between(1, max_records), BATCH_SIZE)
+    )
+    # Only where a required value is null does it matter whether its key is there.
+    has_gaps = _for_its_table(schemas, lambda schema: F.exists(records, _has_gap(schema)))
+    keys = F.when(has_gaps.cast("boolean"), bodies.record_keys(body))
+    ranks = _for_its_table(schemas, lambda schema: F.transform(records, _rank(schema, strict)))
+    faults = F.when(F.isnull("envelope_fault"), F.array_compact(ranks.cast("array<int>")))
+    field_fault = F.get(F.lit(list(FIELD_FAULTS)), F.array_min("faults"))
+    parsed = F.col("parsed")
+    return [
+        [once(bodies.parse(body, declared_keys)).alias("parsed")],
+        [bodies.table_name(body, parsed).alias("table_name"), parsed["rows"].alias("records")],
+        [envelope_fault.alias("envelope_fault"), keys.alias("keys")],
+        [once(faults).alias("faults")],
+        [F.coalesce("envelope_fault", field_fault, F.lit(SUCCESS)).alias("status")],
+        [
+            F.zeroifnull(F.array_size("faults")).cast("long").alias("bad_records"),
+            F.when(is_accepted(), F.size(records)).otherwise(0).cast("long").alias("ingested"),
+        ],
+    ]
+
+
+def _conform(posted: Column, schema: StructType) -> Column:
+    return F.struct(
+        *(from_posted(bodies.value_of(posted, f.name), f.dataType).alias(f.name) for f in schema)
+    )
+
+
 def _tests(posted: Column, index: Column, field: StructField, strict: bool) -> dict[str, Column]:
     """The ways in which the record at ``index`` can fail one non-nullable field, in order."""
     value = bodies.value_of(posted, field.name)

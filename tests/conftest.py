@@ -7,10 +7,25 @@ from pyspark.sql import SparkSession
 from hirehouse.schemas import HIRING_SCHEMAS
 from hirehouse.sources.jdbc import Database
 from hirehouse.sources.parquet import ParquetStore
-from tests.edge_dataset import edge_tables, write_dataset
+from tests.edge_dataset import edge_tables, empty_tables, write_dataset
 from tests.support import write_files
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--all-datasets",
+        action="store_true",
+        help="also compare every job with SQL on the sample, awkward and empty datasets alone",
+    )
+
+
+def pytest_generate_tests(metafunc):
+    if "dataset" in metafunc.fixturenames:
+        thorough = metafunc.config.getoption("--all-datasets", default=False)
+        alone = ["sample_dir", "edge_dir", "empty_dir"] if thorough else []
+        metafunc.parametrize("dataset", ["mixed_dir", *alone])
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     """A session far from UTC, with a half-hour offset and summer time: no result may notice."""
@@ -41,6 +56,16 @@ def edge_dir(tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("edge"), edge_tables())
 
 
+@pytest.fixture(scope="session")
+def mixed_dir(tmp_path_factory, sample_dir):
+    return write_dataset(tmp_path_factory.mktemp("mixed"), edge_tables(), mixed_with=sample_dir)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"), empty_tables())
+
+
 @pytest.fixture(params=["sample_dir", "edge_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)

@@ -129,6 +129,7 @@ BODIES = [
     "",
     None,
 ]
+FIRST_BATCH_ID = 2**40
 # Minutes after the first post: with ties, a pause of exactly half an hour, and late arrivals.
 POST_MINUTES = (0, 30, 30, 61, 0, -9000, 500_000)
 
@@ -175,7 +176,8 @@ def edge_tables():
         "departments_csv": lines(DEPARTMENT_FILES),
         "jobs_csv": lines(JOB_FILES),
         "ingest_requests": [
-            (n, arrival(n), "ana" if n < 20 else "Ana", text) for n, text in enumerate(BODIES)
+            (FIRST_BATCH_ID + n, arrival(n), "ana" if n < 20 else "Ana", text)
+            for n, text in enumerate(BODIES)
         ],
         "table_schemas": [
             *((f"schema_{name}.json", schema.json()) for name, schema in SCHEMAS.items()),
@@ -187,9 +189,17 @@ def edge_tables():
     }
 
 
-def write_dataset(folder, tables):
+def empty_tables():
+    """No rows anywhere, but the tables are still declared."""
+    return {name: rows if name == "table_schemas" else [] for name, rows in edge_tables().items()}
+
+
+def write_dataset(folder, tables, mixed_with=None):
+    """Write the tables, each together with its namesake in the dataset ``mixed_with``."""
     for name, rows in tables.items():
         records = [dict(zip(COLUMNS[name], row, strict=True)) for row in rows]
         table = pa.Table.from_pylist(records, pa.schema(COLUMNS[name]))
+        if mixed_with and name != "table_schemas":
+            table = pa.concat_tables([table, pq.read_table(f"{mixed_with}/{name}.parquet")])
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state, against that SQL, on ordinary and on awkward data."""
+"""Every job whose result SQL can state, against that SQL, on ordinary and awkward rows."""
 
 from importlib import import_module
 
@@ -33,5 +33,6 @@ ORDERED = {
 
 
 @pytest.mark.parametrize("name", sorted(set(PLANS) - TESTED_WITHOUT_SQL))
-def test_plan_matches_its_sql(spark, data_dir, name):
+def test_plan_matches_its_sql(spark, request, dataset, name):
+    data_dir = request.getfixturevalue(dataset)
     assert_matches_sql(PLANS[name](spark, data_dir), SQL[name], data_dir, ordered=name in ORDERED)
