@@ -52,13 +52,9 @@ def recover_to(
 def consistent_reader(store: ParquetStore) -> TableReader:
     """Reads every table as of the last ingest run or micro-batch that is complete right now.
 
-    Ingest writes its outcome log last, so a token in that log is finished in all tables. Writes
-    with any other ingest token are left out, however far ingest moves on meanwhile. Pass the reader
-    to ``Backups.back_up_all`` to back up without pausing the stream.
+    Ingest writes its outcome log last, so a token in that log is finished in all tables. Later
+    ingest writes are left out, however far ingest moves on meanwhile. Pass the reader to
+    ``Backups.back_up_all`` to back up without pausing the stream.
     """
     complete = store.table(OUTCOME_LOG).tokens()
-
-    def is_later(token: str) -> bool:
-        return token.startswith(TOKEN_PREFIX) and token not in complete
-
-    return lambda name: store.table(name).read(skip_token=is_later)
+    return lambda name: store.table(name).read_as_of(complete, TOKEN_PREFIX)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from hirehouse.sources.files import MARK_SUCCESS
+from hirehouse.sources.files import MARK_SUCCESS, literal
 
 # The short name "avro" needs an extra package; the class ships with Spark itself.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -16,4 +16,4 @@ def write_avro(rows: DataFrame, folder: str, partition_by: str | None = None) ->
 
 def read_avro(spark: SparkSession, folder: str, schema: StructType | None = None) -> DataFrame:
     """Read a folder of Avro files, by default with the schema that they carry."""
-    return spark.read.load(folder, AVRO, schema)
+    return spark.read.load(literal(folder), AVRO, schema)

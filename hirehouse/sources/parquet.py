@@ -7,8 +7,9 @@ read earlier keeps its rows while the table moves on.
 """
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Container, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -42,17 +43,23 @@ class ParquetTable(Table):
         self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
-        return any(self._current())
+        return any(self._current(self._writes()))
 
-    def read(self, skip_token: Callable[[str], bool] | None = None) -> DataFrame:
-        """The current rows, without the writes whose token ``skip_token`` picks out."""
-        folders = [write.folder for write in self._current(skip_token)]
-        if not folders:
-            raise UnknownTableError(f"table {self.name!r} does not exist")
-        return self.spark.read.schema(self._schema(folders[0])).parquet(*folders)
+    def read(self) -> DataFrame:
+        return self._scan(self._writes())
+
+    def read_as_of(self, tokens: Container[str], prefix: str) -> DataFrame:
+        """The rows as one writer left them; its tokens are those that start with ``prefix``.
+
+        Whatever it wrote after the newest write with one of ``tokens`` is left out.
+        """
+        writes = self._writes()
+        later = takewhile(lambda write: write.token not in tokens, writes)
+        skipped = {write for write in later if write.token.startswith(prefix)}
+        return self._scan([write for write in writes if write not in skipped])
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
-        if newest := next(self._current(), None):
+        if newest := next(self._current(self._writes()), None):
             schema = self._schema(newest.folder)
             expected = {field.name: field.dataType.simpleString() for field in schema}
             if dict(rows.dtypes) != expected:
@@ -74,9 +81,10 @@ class ParquetTable(Table):
 
         Housekeeping may clear those files. It should leave the markers, which record the tokens.
         """
-        current = list(self._current())
+        writes = self._writes()
+        current = list(self._current(writes))
         newest = current[0].number if current else 0
-        earlier = {write for write in self._writes() if write.number < newest}
+        earlier = {write for write in writes if write.number < newest}
         return sorted(write.folder for write in earlier.difference(current))
 
     def _write(self, rows: DataFrame, kind: str, token: str | None) -> None:
@@ -98,13 +106,19 @@ class ParquetTable(Table):
                 writes.append(_Write(int(match["number"]), match["kind"], token, folder))
         return sorted(writes, reverse=True)
 
-    def _current(self, skip_token: Callable[[str], bool] | None = None) -> Iterator[_Write]:
-        """The writes that make up the table, newest first."""
-        for write in self._writes():
-            if self._finished(write) and not (skip_token and skip_token(write.token)):
-                yield write
-                if write.kind == "replace":
-                    return
+    def _current(self, writes: list[_Write]) -> Iterator[_Write]:
+        """Those of the writes that make up the table, newest first."""
+        for write in filter(self._finished, writes):
+            yield write
+            if write.kind == "replace":
+                return
+
+    def _scan(self, writes: list[_Write]) -> DataFrame:
+        folders = [write.folder for write in self._current(writes)]
+        if not folders:
+            raise UnknownTableError(f"table {self.name!r} does not exist")
+        reader = self.spark.read.schema(self._schema(folders[0]))
+        return reader.parquet(*map(files.literal, folders))
 
     def _finished(self, write: _Write) -> bool:
         return files.is_finished(self.spark, write.folder)
@@ -112,7 +126,7 @@ class ParquetTable(Table):
     def _schema(self, folder: str) -> StructType:
         name = files.base_name(folder)
         if name not in self._schemas:
-            self._schemas[name] = self.spark.read.parquet(folder).schema
+            self._schemas[name] = self.spark.read.parquet(files.literal(folder)).schema
         return self._schemas[name]
 
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from hirehouse.operators import ingest, request_audits, validate
 from hirehouse.operators.ingest import OUTCOME_LOG, REJECT_LOG, Ingestion
+from hirehouse.operators.recovery import consistent_reader
 from hirehouse.schemas import HIRE_SCHEMA, HIRES
 from tests.edge_dataset import SCHEMAS
 from tests.support import (
@@ -141,6 +142,14 @@ def test_an_interrupted_run_is_finished_by_repeating_its_token(spark, store):
     assert counts == [1, 1, 1, 3]
 
 
+def test_rows_of_an_abandoned_run_are_in_backups_once_ingest_has_moved_on(spark, store):
+    ingestion = Ingestion(SCHEMAS, store)
+    with fails_on_purpose(), fail_next_write(store.table(OUTCOME_LOG)):
+        ingestion.run(requests_of(spark, [SOUND]))
+    ingestion.run(requests_of(spark, [SOUND], first_id=2))
+    assert consistent_reader(store)(HIRES).count() == store.read(HIRES).count() == 2
+
+
 def test_an_upsert_replaces_all_rows_of_an_id_and_can_be_repeated(spark, store):
     table = store.table(HIRES)
     stored = [(number, "Old", None, 1, 1) for number in (1, 1, 2, 2, None)]

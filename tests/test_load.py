@@ -7,10 +7,11 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from hirehouse.operators import load, repack, validate
+from hirehouse.plans.load import csv_load_untyped
 from hirehouse.schemas import HIRE_SCHEMA, HIRING_SCHEMAS
 from hirehouse.sources.extracts import Extracts
 from hirehouse.sources.ledger import Ledger
-from tests.edge_dataset import HIRE_FILES
+from tests.edge_dataset import HIRE_FILES, write_dataset
 from tests.support import (
     at,
     bag_of,
@@ -48,6 +49,13 @@ def test_the_first_line_of_the_first_file_sets_the_untyped_width(spark, store, t
     assert bag_of(store.read("raw")) == {("x", "y,z"): 1, ("1", "2"): 50}
 
 
+def test_the_untyped_job_finds_the_first_line_in_any_row_order(spark, tmp_path):
+    lines = [(name, n, "1,2,3,4,5,6") for name in ("b.csv", "a.csv") for n in range(500, 2, -1)]
+    lines.insert(700, ("a.csv", 2, "x,y,"))
+    data_dir = write_dataset(tmp_path, {"hires_csv": [*lines, ("a.csv", 1, " ")]})
+    assert bag_of(csv_load_untyped(spark, data_dir)) == {("1", "2", "3", None, None): 996}
+
+
 def test_a_migration_stops_at_the_first_table_that_fails(spark, store, schema_folder, tmp_path):
     folder = write_files(tmp_path / "csv", {"hired_employees.csv": DIRTY[1], "jobs.csv": "1,Cook"})
     with pytest.raises(AnalysisException, match="departments.csv"):
