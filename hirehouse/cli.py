@@ -9,6 +9,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirehouse.errors import HirehouseError
 from hirehouse.operators import charts, load, reports
@@ -20,6 +21,7 @@ from hirehouse.plans.registry import all_plans
 from hirehouse.schemas import DEPARTMENTS, HIRES, JOBS, read_schema_folder, schema_of
 from hirehouse.sources.extracts import Extracts
 from hirehouse.sources.jdbc import DEFAULT_CONNECTIONS, Database
+from hirehouse.sources.ledger import Ledger
 from hirehouse.sources.local_rows import local_rows
 from hirehouse.sources.parquet import ParquetStore
 from hirehouse.sources.requests import REQUEST_FORMATS, read_requests
@@ -29,6 +31,8 @@ from hirehouse.streaming.runner import Run
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
+SCHEMAS_HELP = "folder of schema_<table>.json files"
+
 # Each report, and the tables that it takes.
 REPORTS = {
     "quarterly": (reports.quarterly, (HIRES, DEPARTMENTS, JOBS)),
@@ -45,6 +49,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
+    # Spark's default encoding of timestamps has no statistics, so a year filter could skip nothing.
+    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     try:
         _deliver(args.command(spark, args), args)
     except HirehouseError as error:
@@ -60,12 +66,28 @@ def _migrate(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load one CSV extract into a table; without --schemas, as text columns."""
-    schema = args.schemas and schema_of(read_schema_folder(spark, args.schemas), args.table)
+    schema = _schema(spark, args) if args.schemas else None
     table = _store(spark, args).table(args.table)
     summary = load.load_extract(Extracts(spark, args.path), table, schema)
     return local_rows(spark, [summary], load.LOAD_SUMMARY)
 
 
+def _load_new(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load the files of a folder that <table>_files does not list yet; safe to repeat."""
+    store = _store(spark, args)
+    ledger = Ledger(store.table(f"{args.table}_files"), store.table(args.table))
+    load.load_new_files(Extracts(spark, args.path), _schema(spark, args), ledger, args.max_files)
+    return load.loaded_files(ledger)
+
+
+def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load one CSV extract, keeping its faulty lines in <table>_quarantine."""
+    store, lines = _store(spark, args), load.numbered_lines(Extracts(spark, args.path))
+    quarantine = store.table(f"{args.table}_quarantine")
+    load.load_with_quarantine(lines, _schema(spark, args), store.table(args.table), quarantine)
+    return quarantine.read()
+
+
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate posted batches, append the accepted ones and log the rest."""
     requests = read_requests(spark.read, args.path, args.format)
@@ -126,6 +148,10 @@ def _store(spark: SparkSession, args: Namespace) -> Store:
     return Database(spark, args.store, properties, args.connections)
 
 
+def _schema(spark: SparkSession, args: Namespace) -> StructType:
+    return schema_of(read_schema_folder(spark, args.schemas), args.table)
+
+
 def _ingestion(spark: SparkSession, args: Namespace) -> Ingestion:
     schemas = read_schema_folder(spark, args.schemas)
     return Ingestion(schemas, _store(spark, args), strict=args.strict, max_records=args.max_records)
@@ -145,15 +171,18 @@ def _deliver(result: DataFrame | None, args: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    output, store, schemas, backups, posts = (ArgumentParser(add_help=False) for _ in range(5))
+    shared = (ArgumentParser(add_help=False) for _ in range(6))
+    output, store, schemas, backups, extract, posts = shared
     output.add_argument("--output", help="write the whole result into this new folder")
     output.add_argument("--output-format", default="parquet", choices=["parquet", "json"])
     output.add_argument("--show", type=int, default=100, help="rows to print without --output")
     store.add_argument("--store", required=True, help="folder of Parquet tables, or a JDBC URL")
     store.add_argument("--jdbc-properties", type=Path, help="JSON file with the login and options")
     store.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
-    schemas.add_argument("--schemas", required=True, help="folder of schema_<table>.json files")
+    schemas.add_argument("--schemas", required=True, help=SCHEMAS_HELP)
     backups.add_argument("--backups", required=True, help="folder that holds the snapshots")
+    extract.add_argument("table")
+    extract.add_argument("path", help="a CSV file or a folder of them")
     posts.add_argument("path", help="files of requests")
     posts.add_argument("--format", default="parquet", choices=REQUEST_FORMATS)
     posts.add_argument("--strict", action="store_true", help="let no null into a required column")
@@ -169,11 +198,11 @@ def _parser() -> ArgumentParser:
         return added
 
     add("migrate", _migrate, store, schemas).add_argument("csv_folder")
+    add("load", _load, store, extract).add_argument("--schemas", help=SCHEMAS_HELP)
+    add("quarantine", _quarantine, store, schemas, extract)
 
-    command = add("load", _load, store)
-    command.add_argument("table")
-    command.add_argument("path", help="a CSV file or a folder of them")
-    command.add_argument("--schemas", help="folder of schema_<table>.json files")
+    command = add("load-new", _load_new, store, schemas, extract)
+    command.add_argument("--max-files", type=int, help="leave further files for the next run")
 
     command = add("ingest", _ingest, store, schemas, posts)
     command.add_argument("--token", help="name of this run; repeating it appends nothing twice")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from hirehouse.functions import bodies, utc
-from hirehouse.functions.columns import once
+from hirehouse.functions.columns import once, sum_where
 from hirehouse.functions.convert import from_posted
 from hirehouse.operators import validate
 from hirehouse.operators.quality import known_ids
@@ -99,6 +99,28 @@ def conversion_losses(requests: DataFrame, table: str, schema: StructType) -> Da
     return per_sender.select("sender", F.inline("tallies"))
 
 
+def strict_impact(requests: DataFrame, schemas: Schemas) -> DataFrame:
+    """Per sender and table, how much of what is accepted today strict ingest would turn away.
+
+    Returns ``[sender, table_name, batches, records, rejected_batches, rejected_records,
+    bad_records]``. One bad record rejects its whole batch, so the last two can be far apart.
+    """
+    accepted = validate.judge_batches(requests, schemas).where(validate.is_accepted())
+    offered = accepted.select("sender", "body", F.col("ingested").alias("size"))
+    rejected = ~validate.is_accepted()
+    return (
+        validate.judge_batches(offered, schemas, strict=True)
+        .groupBy("sender", "table_name")
+        .agg(
+            F.count("*").alias("batches"),
+            F.sum("size").alias("records"),
+            F.count_if(rejected).alias("rejected_batches"),
+            sum_where("size", rejected).alias("rejected_records"),
+            F.sum("bad_records").alias("bad_records"),
+        )
+    )
+
+
 def unresolved_keys(
     requests: DataFrame,
     schemas: Schemas,

@@ -25,6 +25,12 @@ def ingest_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(OUTCOME_LOG).select("batch_id", "status", "bad_records", "ingested")
 
 
+def strict_mode_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each sender would have rejected if ingest were made strict."""
+    data = Dataset(spark, data_dir)
+    return request_audits.strict_impact(data.requests(), data.schemas())
+
+
 def ingest_reject_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log every violation for which a batch is rejected, and read the log back."""
     data, log = Dataset(spark, data_dir), Workspace(spark).table(REJECT_LOG)

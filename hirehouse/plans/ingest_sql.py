@@ -31,6 +31,16 @@ SELECT batch_id, coalesce(fault, reason, 'success') AS status, coalesce(bad, 0)
 FROM judged LEFT JOIN worst USING (batch_id)
 """
 
+STRICT_MODE_IMPACT = f"""
+SELECT sender, table_name, count(*) AS batches, sum(today.ingested)::BIGINT AS records,
+    count(*) FILTER (tighter.status <> 'success') AS rejected_batches,
+    sum(today.ingested - tighter.ingested)::BIGINT AS rejected_records,
+    sum(bad_records)::BIGINT AS bad_records
+FROM ({INGEST_BATCHES}) today
+JOIN ({INGEST_STRICT}) tighter USING (batch_id) JOIN ingest_requests USING (batch_id)
+WHERE today.status = 'success' GROUP BY ALL
+"""
+
 INGEST_REJECT_LOG = f"""
 WITH {JUDGED_BATCHES}
 SELECT batch_id, row_no, field, reason, table_name, received_at AS rejected_at,

@@ -7,7 +7,8 @@ still be counted and kept exactly as it stood. Large files are split between tas
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from hirehouse.functions.columns import is_blank
@@ -42,6 +43,14 @@ class Extracts:
         """``[file_name, line]`` for every line, blank ones included."""
         return self._scan(self.spark.read)
 
+    def placed_lines(self) -> DataFrame:
+        """``lines`` with the ``split`` that each was read in, and a ``counter`` that rises by one.
+
+        The splits of an extract sort in the order of their lines.
+        """
+        split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+        return self._scan(self.spark.read, split, F.monotonically_increasing_id().alias("counter"))
+
     def stream(self, files_per_trigger: int | None = None) -> DataFrame:
         """The same rows as a stream that picks up files as they arrive."""
         reader = self.spark.readStream
@@ -69,9 +78,9 @@ class Extracts:
         listed = files.list_paths(self.spark, folder)
         return [path for path in listed if not files.base_name(path).startswith(("_", "."))]
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _scan(self, reader: DataFrameReader | DataStreamReader, *extra: Column) -> DataFrame:
         if self.in_parts:
             lines = reader.schema("line string, file_name string").text(self.path)
-            return lines.select("file_name", "line")
+            return lines.select("file_name", "line", *extra)
         lines = reader.schema("line string").text(self.path, recursiveFileLookup=True)
-        return lines.select(files.source_file_name().alias("file_name"), "line")
+        return lines.select(files.source_file_name().alias("file_name"), "line", *extra)

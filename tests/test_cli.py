@@ -42,6 +42,17 @@ def test_a_backup_with_a_failed_table_ends_with_an_error(spark, schema_folder, t
     assert "2 table(s)" in capsys.readouterr().err
 
 
+def test_extracts_load_with_a_quarantine_or_a_ledger(spark, store, schema_folder, tmp_path):
+    folder = write_files(tmp_path / "csv", {"names.csv": "1,Cook\n\nx,Clerk"})
+    places = [folder, "--store", store.folder, "--schemas", schema_folder]
+    assert main(["quarantine", "jobs", *places]) == 0
+    faulty = rows_of(store.read("jobs_quarantine"))
+    assert faulty == [("names.csv", 3, "x,Clerk", "id", "unparsable")]
+    for _ in range(2):
+        assert main(["load-new", "departments", *places]) == 0
+    assert rows_of(store.read("departments")) == [("names.csv", 1, "Cook")]
+
+
 def test_jobs_can_be_listed_and_run_by_name(spark, edge_dir, capsys):
     assert main(["jobs"]) == 0
     assert "orphan_key_audit" in capsys.readouterr().out

@@ -20,6 +20,7 @@ from tests.support import (
     lines_of,
     requests_of,
     rows_of,
+    settings,
     write_files,
 )
 
@@ -78,6 +79,16 @@ def test_every_line_is_either_loaded_or_quarantined(spark, store):
     ]
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    texts = {"a.csv": [str(n) * (n % 3) for n in range(3000)], "b.csv": ["x", "", "y"]}
+    folder = write_files(tmp_path / "csv", {name: "\n".join(text) for name, text in texts.items()})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        numbered = load.numbered_lines(Extracts(spark, folder))
+        found = sorted(rows_of(numbered))
+        assert rows_of(numbered.where("file_name = 'b.csv' AND line = 'y'")) == [("b.csv", 3, "y")]
+    assert found == [(name, *line) for name, text in texts.items() for line in enumerate(text, 1)]
+
+
 def test_a_load_that_dies_while_writing_resumes_without_repeats(spark, any_store, tmp_path):
     texts = {"a.csv": "1,Cook\n1,Cook\nbad", "b +1.csv": "2,Clerk", "c.csv": ""}
     extracts = Extracts(spark, write_files(tmp_path / "csv", texts))
