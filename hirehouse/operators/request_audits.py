@@ -62,7 +62,7 @@ def retries(requests: DataFrame) -> DataFrame:
     digests = requests.where(F.col("body").isNotNull()).select(
         F.unhex(F.sha2("body", 256)).alias("digest"), "sender", *order
     )
-    sliced = slice_by_range(checkpoint(digests), same_post + order)
+    sliced = slice_by_range(digests, same_post + order)
     return (
         number_rows(sliced, same_post, order)
         .where(F.col("position") > 1)

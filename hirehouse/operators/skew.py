@@ -13,6 +13,7 @@ BROADCAST_SETTING = "spark.hirehouse.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
 FIELD_BYTES = 16
 SLICE = "slice"
+ROWS_PER_SLICE = 2_000_000
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -64,10 +65,12 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def slice_by_range(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add a ``slice`` column that cuts the rows, in this order, into runs of about equal size.
 
-    The bounds come from a sample, so the result is stored: a rerun task must see the same slices.
+    The input is stored so that sampling for bounds does not compute it again, and the result so
+    that a rerun task sees the same slices.
     """
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = rows.repartitionByRange(slices, *order)
+    stored, measured = checkpoint_and_measure(rows, count=F.count("*"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    ranges = stored.repartitionByRange(max(cores, measured["count"] // ROWS_PER_SLICE), *order)
     return checkpoint(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 

@@ -16,7 +16,7 @@ from hirehouse.operators.skew import latest_per_key
 from hirehouse.schemas import Schemas, schema_of
 from hirehouse.sources.scratch import cached
 from hirehouse.sources.tables import Table
-from hirehouse.streaming.runner import Run, state_on_disk
+from hirehouse.streaming.runner import Run
 
 ARRIVAL_TYPES = dict(zip(ARRIVAL_ORDER, ("timestamp", "bigint", "int"), strict=True))
 
@@ -48,8 +48,7 @@ def start_ingest_once(
         .where("_is_new")
         .drop("_is_new")
     )
-    with state_on_disk(requests.sparkSession):
-        return run.start_stateful(new_records, "update", table, table.append)
+    return run.start_stateful(new_records, "update", table, table.append, growing=True)
 
 
 def seed_current_names(dimension: DataFrame, name: str, current: Table) -> None:

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hirehouse.sources.scratch import is_single_process
 from hirehouse.sources.tables import Table
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -18,18 +20,9 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 Sink = Callable[[DataFrame, str], None]
 
 
-def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType | str,
-    file_format: str = "parquet",
-    files_per_trigger: int | None = None,
-) -> DataFrame:
-    """The rows of the files that arrive in a folder."""
-    reader = spark.readStream.schema(schema).format(file_format).option("timeZone", "UTC")
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(folder)
+def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder."""
+    return spark.readStream.schema(schema).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -60,12 +53,13 @@ class Run:
         )
 
     def start_stateful(
-        self, stream: DataFrame, output_mode: str, target: Table, sink: Sink
+        self, stream: DataFrame, output_mode: str, target: Table, sink: Sink, growing: bool = False
     ) -> StreamingQuery:
         """Like ``start``, for a stream that aggregates and a sink that writes to ``target``.
 
         State advances only when a micro-batch is evaluated in full. The sink must do so, and a
         replayed micro-batch that the target has already is evaluated without being written.
+        ``growing`` says that the state grows with the rows, rather than being a set of counters.
         """
 
         def write_or_drain(batch: DataFrame, token: str) -> None:
@@ -74,17 +68,36 @@ class Run:
             else:
                 sink(batch, token)
 
-        return self.start(stream, write_or_drain, output_mode)
+        with _overridden(stream.sparkSession, _state_settings(stream.sparkSession, growing)):
+            return self.start(stream, write_or_drain, output_mode)
+
+
+def _state_settings(spark: SparkSession, growing: bool) -> dict[str, str]:
+    """Every state partition writes files in every micro-batch, so there is at most one per core.
+
+    Growing state goes to RocksDB, unless the session names a store. On a cluster it also keeps all
+    the session's partitions, as their number cannot change once the stream has started.
+    """
+    settings = {}
+    if growing:
+        settings[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+    if not growing or is_single_process(spark):
+        wanted = int(spark.conf.get(PARTITIONS_SETTING))
+        settings[PARTITIONS_SETTING] = str(min(wanted, spark.sparkContext.defaultParallelism))
+    return settings
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started in this block keep state in RocksDB, unless the session names a store."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they can be put back right after."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

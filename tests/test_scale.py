@@ -97,7 +97,8 @@ def test_beyond_the_bound_a_hot_key_is_split(spark, skewed, prepare):
         assert "skew=true" in final_plan(joined)
 
 
-def test_a_hot_key_is_numbered_in_many_slices(skewed):
+def test_a_hot_key_is_numbered_in_many_slices(skewed, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SLICE", 7_500)
     sliced = skew.slice_by_range(skewed, ["key", "id"])
     assert sliced.groupBy(skew.SLICE).count().agg(F.max("count")).first()[0] < 15_000
     whole_key = Window.partitionBy("key").orderBy("id")
