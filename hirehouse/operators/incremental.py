@@ -17,7 +17,8 @@ from hirehouse.operators.history import (
 from hirehouse.sources.avro import read_avro, write_avro
 from hirehouse.sources.scratch import checkpoint
 
-COPIES_PER_BLOCK = 10_000
+# A much-repeated row is multiplied out in chunks of this size, which different tasks can take.
+COPIES_PER_CHUNK = 10_000
 
 
 class IncrementalBackup:
@@ -38,6 +39,7 @@ class IncrementalBackup:
         order = snapshot_order(history)
         gained = (F.col("after") - F.col("before")).alias("copies")
         changes = row_changes(history, order).select("row", gained, "snapshot_no")
+        # A partitioned write of no rows would leave no file to carry the schema.
         write_avro(changes, self._changes_folder, None if order.isEmpty() else "snapshot_no")
         write_avro(order.select("snapshot_id", "snapshot_no"), self._manifest_folder)
 
@@ -47,8 +49,8 @@ class IncrementalBackup:
         if entry is None:
             raise UnknownSnapshotError(f"there is no snapshot {snapshot_id!r}")
         copies = F.col("copies")
-        starts = F.sequence(F.lit(1), copies, F.lit(COPIES_PER_BLOCK))
-        block = F.sequence("start", F.least(F.col("start") + COPIES_PER_BLOCK - 1, copies))
+        starts = F.sequence(F.lit(1), copies, F.lit(COPIES_PER_CHUNK))
+        chunk = F.sequence("start", F.least(F.col("start") + COPIES_PER_CHUNK - 1, copies))
         return (
             self._changes()
             .where(F.col("snapshot_no") <= entry.snapshot_no)
@@ -57,7 +59,7 @@ class IncrementalBackup:
             .where(copies > 0)
             .withColumn("start", F.explode(starts))
             .repartition("row", "start")
-            .withColumn("copy", F.explode(block))
+            .withColumn("copy", F.explode(chunk))
             .select("row.*")
         )
 

@@ -80,9 +80,13 @@ class Dataset:
         """The lines of the hires extract, shared out for parsing."""
         return spread(self.extract_lines(HIRES), "file_name", "line_no")
 
-    def requests(self) -> DataFrame:
+    def request_log(self) -> DataFrame:
         """``[batch_id, received_at, sender, body]`` for every posted batch."""
-        return spread(self.read("ingest_requests"), "batch_id")
+        return self.read("ingest_requests")
+
+    def requests(self) -> DataFrame:
+        """The request log, shared out for parsing."""
+        return spread(self.request_log(), "batch_id")
 
     def schemas(self) -> Schemas:
         """The tables that the schema files declare."""

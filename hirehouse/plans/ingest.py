@@ -77,7 +77,7 @@ def ingest_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_retry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts that repeat an earlier post, and so would append its rows again."""
-    return request_audits.retries(Dataset(spark, data_dir).requests())
+    return request_audits.retries(Dataset(spark, data_dir).request_log())
 
 
 def ingest_conversion_losses(spark: SparkSession, data_dir: str) -> DataFrame:

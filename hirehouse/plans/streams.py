@@ -124,7 +124,7 @@ def stream_upload_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark)
     spans = workspace.table("upload_spans")
     workspace.replay(
-        Dataset(spark, data_dir).requests(),
+        Dataset(spark, data_dir).request_log(),
         lambda requests, run: sessions.start_span_log(requests, spans, run),
     )
     return sessions.sessions(spans.read())
