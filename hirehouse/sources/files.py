@@ -43,6 +43,12 @@ def list_paths(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of the path, with its file system's scheme."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def base_name(path: str) -> str:
     """The last part of a path."""
     return path.rpartition("/")[2]
@@ -55,10 +61,15 @@ def literal(path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. Fails if the path is taken."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file. Fails if the path is taken."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
