@@ -2,7 +2,10 @@
 
 Values are read as text: strings are decoded, JSON null is null and any other value is its JSON
 text. Unlike a typed parse, this lets one bad value spoil nothing else. Keys match in exact case,
-and of a repeated key the last value counts.
+and of a repeated key the last value counts. Numbers keep their spelling, however long they are.
+
+Two limits of Spark's JSON library cannot be lifted, and make a body unreadable: a key of more than
+50,000 characters, and more than 1,000 levels of nesting in a value that has to be read as text.
 """
 
 from collections.abc import Collection
@@ -10,45 +13,53 @@ from collections.abc import Collection
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hirehouse.functions.columns import quoted
+from hirehouse.functions.columns import let, quoted
 from hirehouse.functions.convert import INTEGER, matches
 
 ALL_ENTRIES = "array<map<string,string>>"
 STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unparsed",
+    **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
 STRING_MARK = " "
 MARKED_TABLE = STRING_MARK + "table"
 MARKED_ROWS = STRING_MARK + "rows"
 STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
 
+# The parser would respell these numbers, so they pass through it as strings behind a mark.
+FRACTION = r"(?:-0|-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,\]}])"
+UP_TO_FRACTION = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{FRACTION})[-+.\deE]++)*+'
+NUMBER_MARK = "number~5c1f0e7a9b3d4862~"
+MAYBE_NO_STRING = rf"\A(?:[-\d\[{{]|{NUMBER_MARK}|(?:true|false)\z)"
+
 
 def parse(body: Column, keys: Collection[str]) -> Column:
     """``struct<table, rows>``; null unless the body is JSON whose rows, if any, are records.
 
     Records keep only these keys, for ``value_of``. A JSON null among the rows is a null record.
     """
-    as_posted, as_kept = (f"table: variant, rows: array<{kind}>" for kind in _record_types(keys))
+    as_posted, as_kept = (f"table: string, rows: array<{kind}>" for kind in _record_types(keys))
     return _document(body, as_posted).cast(f"struct<{as_kept}>")
 
 
 def as_record(element: Column, keys: Collection[str]) -> Column:
     """The record that an element's JSON text holds; null if it is not an object."""
     as_posted, as_kept = _record_types(keys)
-    return F.when(element.startswith("{"), F.from_json(element, as_posted).cast(as_kept))
+    record = F.from_json(_hide_fractions(element), as_posted, STANDARD_JSON)
+    return F.when(element.startswith("{"), record.cast(as_kept))
 
 
 def value_of(record: Column, key: str) -> Column:
     """The record's value for a key; null if the key is absent or its value is JSON null."""
-    return record[_field_for(key)]
+    return _show_fractions(record[_field_for(key)])
 
 
 def table_name(body: Column, parsed: Column) -> Column:
-    """The body's ``table`` if it is a string. Bodies that ``parse`` refused are read again."""
-    table = F.coalesce(parsed["table"], _document(body, "table: variant")["table"])
-    return F.when(F.schema_of_variant(table) == "STRING", table.cast("string"))
+    """The body's ``table`` if it is a string. Where ``parse`` leaves doubt, the body is read again."""
+    marked = _document(mark_strings(body), f"`{MARKED_TABLE}`: string")[MARKED_TABLE]
+    is_string = ~parsed["table"].rlike(MAYBE_NO_STRING)
+    return F.when(is_string, parsed["table"]).otherwise(let(marked, unmark))
 
 
 def record_keys(body: Column) -> Column:
@@ -58,7 +69,7 @@ def record_keys(body: Column) -> Column:
 
 def record_texts(body: Column) -> Column:
     """The JSON text of each record of a body whose ``rows`` holds only records."""
-    return _document(body, "rows: array<string>")["rows"]
+    return F.transform(_document(body, "rows: array<string>")["rows"], _show_fractions)
 
 
 def elements(body: Column) -> Column:
@@ -102,7 +113,7 @@ def json_kind(marked: Column) -> Column:
         .when(marked.startswith("{"), "object")
         .when(marked.startswith("["), "array")
         .when(marked.isin("true", "false"), "boolean")
-        .when(matches(marked, INTEGER), "integer")
+        .when(matches(marked, f"(?:{NUMBER_MARK})?{INTEGER}"), "integer")
         .otherwise("fraction")
     )
 
@@ -122,22 +133,40 @@ def _field_for(key: str) -> str:
     return key if key == key.lower() else f"{key}_{key.encode().hex()}"
 
 
+def _hide_fractions(text: Column) -> Column:
+    """The same JSON with each ``FRACTION`` outside a string turned into a marked string."""
+    hidden = F.regexp_replace(text, rf"\G({UP_TO_FRACTION})({FRACTION})", f'$1"{NUMBER_MARK}$2"')
+    return F.when(text.rlike(r"\d(?:[.eE]|(?<=-0)(?!\d))"), hidden).otherwise(text)
+
+
+def _show_fractions(value: Column) -> Column:
+    """Undo ``_hide_fractions`` in a value that is such a number, or JSON text that holds some."""
+    shown = F.regexp_replace(value, rf'"?{NUMBER_MARK}([-+.\deE]++)"?', "$1")
+    return F.when(value.contains(NUMBER_MARK), shown).otherwise(value)
+
+
 def _document(text: Column, fields: str) -> Column:
     """The given fields of a text that is exactly one JSON object and fits them, else null.
 
-    ``from_json`` stops after the first value and would overlook anything that follows it. Inside an
-    array, trailing text either breaks the syntax, adds an element or hides the closing flag.
+    ``from_json`` stops after the first value and would overlook anything that follows it. The text
+    is therefore parsed in an array, between two seals that hold its digest. Since no text contains
+    its own digest, one that closes or reopens the array loses a seal.
     """
-    framed = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')),
-        f"documents array<struct<{fields}>>, closed boolean, unparsed string",
-        STANDARD_JSON,
-    )
 
-    def only_document(frame: Column) -> Column:
-        documents = frame["documents"]
-        whole = F.isnull(frame["unparsed"]) & frame["closed"] & (F.size(documents) == 1)
-        return F.when(whole, F.get(documents, 0))
+    def only_document(seal: Column) -> Column:
+        sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
+        listed = F.concat(sealed, F.lit(","), _hide_fractions(text), F.lit(","), sealed)
+        framed = F.from_json(
+            F.concat(F.lit('{"documents":['), listed, F.lit("]}")),
+            f"documents array<struct<{fields}, seal: string>>, unparsed string",
+            STANDARD_JSON | {"columnNameOfCorruptRecord": "unparsed"},
+        )
+        return let(framed, lambda frame: _between_seals(frame, seal))
+
+    return let(F.sha2(text, 256), only_document)
+
 
-    # Passing the frame through a lambda parses it once, however often it is looked at.
-    return F.get(F.transform(F.array(framed), only_document), 0)
+def _between_seals(frame: Column, seal: Column) -> Column:
+    documents = frame["documents"]
+    is_sealed = (F.get(documents, 0)["seal"] == seal) & (F.get(documents, 2)["seal"] == seal)
+    return F.when(F.isnull(frame["unparsed"]) & is_sealed, F.get(documents, 1).dropFields("seal"))

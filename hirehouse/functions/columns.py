@@ -44,6 +44,11 @@ def once(expression: Column) -> Column:
     return F.explode(F.array(expression))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often and wherever the body uses it."""
+    return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)
+
+
 def is_blank(text: Column | str) -> Column:
     """Whether the text is empty or holds only spaces."""
     return F.trim(text) == ""

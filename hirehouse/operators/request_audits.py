@@ -2,12 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from hirehouse.functions import bodies, utc
-from hirehouse.functions.columns import once, sum_where
+from hirehouse.functions.columns import let, once, sum_where
 from hirehouse.functions.convert import from_posted
 from hirehouse.operators import validate
 from hirehouse.operators.quality import known_ids
@@ -27,12 +27,8 @@ def key_drift(requests: DataFrame, schemas: Schemas) -> DataFrame:
         .withColumn("table_name", bodies.unmark(F.col("parsed.table")))
         .where(F.col("table_name").isin(list(schemas)) & F.forall("parsed.rows", F.isnotnull))
     )
-    later_keys = F.slice(F.map_keys("posted"), F.col("index") + 2, F.size("posted"))
-    keys = (
-        batches.select("*", F.explode("parsed.rows").alias("posted"))
-        .select("*", F.posexplode("posted").alias("index", "key", "value"))
-        .where(~F.array_contains(later_keys, F.col("key")))
-    )
+    records = batches.select("*", F.explode("parsed.rows").alias("posted"))
+    keys = records.select("*", F.inline(_last_entry_per_key(F.col("posted"))))
     per_batch = keys.groupBy(
         "batch_id",
         "received_at",
@@ -106,10 +102,10 @@ def strict_impact(requests: DataFrame, schemas: Schemas) -> DataFrame:
     bad_records]``. One bad record rejects its whole batch, so the last two can be far apart.
     """
     accepted = validate.judge_batches(requests, schemas).where(validate.is_accepted())
-    offered = accepted.select("sender", "body", F.col("ingested").alias("size"))
+    offered = accepted.withColumn("size", F.col("ingested"))
     rejected = ~validate.is_accepted()
     return (
-        validate.judge_batches(offered, schemas, strict=True)
+        validate.judge_strictly(offered, schemas)
         .groupBy("sender", "table_name")
         .agg(
             F.count("*").alias("batches"),
@@ -161,3 +157,17 @@ def unresolved_keys(
     return uses.join(broadcast_if_small(first_posts), key, "left").select(
         "batch_id", "row_no", *key, "posted_at", status.alias("status")
     )
+
+
+def _last_entry_per_key(record: Column) -> Column:
+    """A record's entries without the overridden ones. Only a record with repeats is sorted."""
+    entries = F.map_entries(record)
+
+    def last_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda e, at: ~F.get(ordered, at + 1)["key"].eqNullSafe(e["key"]))
+
+    placed = F.transform(
+        entries, lambda e, at: F.struct(e["key"].alias("key"), at.alias("at"), e.alias("entry"))
+    )
+    has_repeats = F.size(F.array_distinct(F.map_keys(record))) < F.size(record)
+    return F.when(has_repeats, let(F.sort_array(placed), last_of_each)["entry"]).otherwise(entries)

@@ -52,10 +52,15 @@ def judge_batches(
     ``bad_records`` counts the records that have one of the last three faults. The columns
     ``records`` and ``keys`` hold the parsed body for ``converted_records`` and ``violations``.
     """
-    judged = requests
-    for added in _judging_steps(schemas, strict, max_records):
-        judged = judged.select("*", *added)
-    return judged.drop("parsed", "envelope_fault", "faults")
+    steps = _parsing_steps(schemas, max_records) + _verdict_steps(schemas, strict)
+    return _apply(steps, requests)
+
+
+def judge_strictly(accepted: DataFrame, schemas: Schemas) -> DataFrame:
+    """Judge accepted batches again by the strict rules, without parsing them a second time."""
+    unjudged = accepted.drop("status", "bad_records", "ingested")
+    sound = unjudged.withColumn("envelope_fault", F.lit(None).cast("string"))
+    return _apply(_verdict_steps(schemas, True), sound)
 
 
 def is_accepted() -> Column:
@@ -124,28 +129,42 @@ def violations(schemas: Schemas, strict: bool) -> Column:
     ).when(status != SUCCESS, F.array(F.struct(null, null, status, null)).cast(VIOLATIONS))
 
 
+def _apply(steps: list[list[Column]], batches: DataFrame) -> DataFrame:
+    """Add groups of columns that each build on the ones before, and drop the working ones."""
+    for added in steps:
+        batches = batches.select("*", *added)
+    return batches.drop("parsed", "envelope_fault", "faults")
+
+
 @built_once
-def _judging_steps(schemas: Schemas, strict: bool, max_records: int) -> list[list[Column]]:
-    """The columns that judging adds, in groups that each build on the ones before."""
+def _parsing_steps(schemas: Schemas, max_records: int) -> list[list[Column]]:
     body, table, records = F.col("body"), F.col("table_name"), F.col("records")
     declared_keys = {name for schema in schemas.values() for name in schema.names}
-    well_formed = table.isNotNull() & records.isNotNull() & F.forall(records, F.isnotnull)
+    # Only where a required value is null does it matter whether its key is there.
+    has_gaps = _for_its_table(schemas, lambda schema: F.exists(records, _has_gap(schema)))
+    keys = F.when(has_gaps.cast("boolean"), bodies.record_keys(body)).otherwise(F.array())
+    is_read = table.isNotNull() & records.isNotNull() & F.col("keys").isNotNull()
     envelope_fault = (
-        F.when(~well_formed, MALFORMED_BODY)
+        F.when(~(is_read & F.forall(records, F.isnotnull)), MALFORMED_BODY)
         .when(~table.isin(list(schemas)), UNKNOWN_TABLE)
         .when(~F.size(records).between(1, max_records), BATCH_SIZE)
     )
-    # Only where a required value is null does it matter whether its key is there.
-    has_gaps = _for_its_table(schemas, lambda schema: F.exists(records, _has_gap(schema)))
-    keys = F.when(has_gaps.cast("boolean"), bodies.record_keys(body))
-    ranks = _for_its_table(schemas, lambda schema: F.transform(records, _rank(schema, strict)))
-    faults = F.when(F.isnull("envelope_fault"), F.array_compact(ranks.cast("array<int>")))
-    field_fault = F.get(F.lit(list(FIELD_FAULTS)), F.array_min("faults"))
     parsed = F.col("parsed")
     return [
         [once(bodies.parse(body, declared_keys)).alias("parsed")],
         [bodies.table_name(body, parsed).alias("table_name"), parsed["rows"].alias("records")],
-        [envelope_fault.alias("envelope_fault"), keys.alias("keys")],
+        [keys.alias("keys")],
+        [envelope_fault.alias("envelope_fault")],
+    ]
+
+
+@built_once
+def _verdict_steps(schemas: Schemas, strict: bool) -> list[list[Column]]:
+    records = F.col("records")
+    ranks = _for_its_table(schemas, lambda schema: F.transform(records, _rank(schema, strict)))
+    faults = F.when(F.isnull("envelope_fault"), F.array_compact(ranks.cast("array<int>")))
+    field_fault = F.get(F.lit(list(FIELD_FAULTS)), F.array_min("faults"))
+    return [
         [once(faults).alias("faults")],
         [F.coalesce("envelope_fault", field_fault, F.lit(SUCCESS)).alias("status")],
         [

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -31,6 +32,9 @@ CASES = [
     (SOUND, "success", "success"),
     (f"\n {SOUND} \n".replace("table", "\\u0074able"), "success", "success"),
     (body(record("7", name="", unknown={"id": None})), "success", "success"),
+    (SOUND.replace('"id"', f'"deep": {"[" * 50_000}{"]" * 50_000}, "id"'), "success", "success"),
+    (body(record(10**1100)), "success", "invalid_value"),
+    (body(record(), table="5"), "unknown_table", "unknown_table"),
     (body(*[record()] * 1000), "success", "success"),
     (body(record(), record(name=None)), "success", "null_value"),
     (body(record(datetime="2021-02-03T04:05:06Z")), "success", "invalid_value"),
@@ -52,6 +56,14 @@ CASES = [
             SOUND[:-1],
             SOUND + " x",
             SOUND + "]}",
+            SOUND + '],"x":[1',
+            SOUND + '],"closed":true} junk',
+            '],"documents":[' + SOUND,
+            '{}],"documents":[{},' + SOUND,
+            SOUND.replace(": 1,", ": 01.5,"),
+            SOUND.replace(": 1,", ": 1.,"),
+            SOUND.replace('"id"', "1.5"),
+            *(body(record(), table=name) for name in (5, 5.5, True, {})),
             f"{SOUND},{SOUND}",
             f"[{SOUND}]",
             SOUND.replace('"', "'"),
@@ -72,13 +84,16 @@ def test_each_batch_gets_the_first_status_that_applies(spark, strict):
     assert dict(rows_of(judged)) == {case[0]: case[2 if strict else 1] for case in CASES}
 
 
+FRACTIONS = st.floats(allow_nan=False, allow_infinity=False)
 VALUES = st.one_of(
     st.none(),
     st.booleans(),
     st.integers(-(2**64), 2**64),
     st.integers().map(str),
     st.text('ab"\\é🌱 ,{}[]\n'),
-    st.lists(st.integers(), max_size=2),
+    FRACTIONS,
+    FRACTIONS.map(lambda number: f'"{number}, {number}]'),
+    st.lists(st.integers() | FRACTIONS, max_size=2),
 )
 JOB_RECORDS = st.dictionaries(st.sampled_from(["id", "job", "Job"]), VALUES, min_size=2)
 
@@ -100,15 +115,47 @@ def test_accepted_records_equal_a_plain_python_reading(spark, batches):
     assert bag_of(found) == Counter(expected)
 
 
+SCRAPS = st.lists(st.sampled_from([*'[]{},:" \n1', '"documents"', '"x"', "{}", "1.5"]), max_size=4)
+
+
+@settings(max_examples=3, deadline=None, database=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(SCRAPS, SCRAPS), min_size=200, max_size=300))
+def test_text_around_a_body_is_accepted_only_if_python_accepts_it(spark, surroundings):
+    def is_the_body(text):
+        try:
+            return json.loads(text) == json.loads(SOUND)
+        except ValueError:
+            return False
+
+    texts = ["".join([*before, SOUND, *after]) for before, after in surroundings]
+    judged = validate.judge_batches(requests_of(spark, texts), SCHEMAS)
+    found = rows_of(judged.select("body", validate.is_accepted()))
+    assert dict(found) == {text: is_the_body(text) for text in texts}
+
+
+def test_numbers_keep_their_spelling_and_all_their_digits(spark):
+    def posted(table, field, numbers):
+        records = ", ".join(f'{{"id": {"9" * 1100}, "{field}": {number}}}' for number in numbers)
+        requests = requests_of(spark, [f'{{"table": "{table}", "rows": [{records}]}}'])
+        found = validate.posted_records(requests, table, SCHEMAS[table])
+        return rows_of(found.select("record.id", f"record.{field}"))
+
+    names = ["1.50", "1.5", "12345678.5", "0.0001", "1e400", "-0", '[1.10,{"a":2E+3},"4.0"]']
+    assert posted("jobs", "job", names) == [(None, name) for name in names]
+    amounts = posted("offers", "amount", ["1.00499999999999999999", "99999999.99499999999"])
+    assert amounts == [(None, Decimal("1.00")), (None, Decimal("99999999.99"))]
+
+
 def test_a_rejected_batch_writes_no_row_and_logs_every_violation(spark, any_store):
     faulty = record(3, without="id", datetime=None)
     requests = requests_of(spark, [SOUND, body(record(2), faulty), body({}, table="x")])
-    totals = Ingestion(SCHEMAS, any_store).run(requests)
-    assert set(rows_of(totals)) == {
-        (HIRES, "success", 1, 1),
-        (HIRES, "missing_field", 1, 0),
-        (None, "unknown_table", 1, 0),
-    }
+    Ingestion(SCHEMAS, any_store).run(requests.limit(0))
+    outcomes = Ingestion(SCHEMAS, any_store).run(requests)
+    assert sorted(rows_of(outcomes.select("batch_id", "table_name", "status", "ingested"))) == [
+        (1, HIRES, "success", 1),
+        (2, HIRES, "missing_field", 0),
+        (3, "x", "unknown_table", 0),
+    ]
     assert rows_of(any_store.read(HIRES).select("id")) == [(1,)]
     assert not any_store.table("jobs").exists()
     log = any_store.read(REJECT_LOG).collect()
@@ -190,3 +237,13 @@ def test_drift_tells_json_kinds_apart(spark):
         ("id", "boolean", True),
         ('q" r', "string", False),
     ]
+
+
+def test_drift_takes_records_with_very_many_keys(spark):
+    entries = ", ".join(f'"k{number}": 1' for number in range(60_000))
+    text = f'{{"table": "jobs", "rows": [{{{entries}}}, {{{entries}, "k7": {"1" * 1100}.5}}]}}'
+    drift = request_audits.key_drift(requests_of(spark, [text]), SCHEMAS)
+    assert dict(rows_of(drift.groupBy("json_kind").sum("records"))) == {
+        "integer": 119_999,
+        "fraction": 1,
+    }
