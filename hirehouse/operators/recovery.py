@@ -56,5 +56,5 @@ def consistent_reader(store: ParquetStore) -> TableReader:
     ingest writes are left out, however far ingest moves on meanwhile. Pass the reader to
     ``Backups.back_up_all`` to back up without pausing the stream.
     """
-    complete = store.table(OUTCOME_LOG).tokens()
+    complete = store.table(OUTCOME_LOG).tokens_so_far()
     return lambda name: store.table(name).read_as_of(complete, TOKEN_PREFIX)

@@ -1,12 +1,15 @@
 """Folders on any file system that Spark can reach. Nothing here deletes or overwrites."""
 
 import re
+from contextlib import closing
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 SUCCESS_MARKER = "_SUCCESS"
+TRIGGER_BYTES = 4 * 1024**3
 
 # Write option that keeps the marker on even where the cluster has turned it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -74,9 +77,39 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def move(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a file or folder that was just written its final name. Fails if that is taken."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_resolve(spark, draft)[1], location):
+        raise FileExistsError(path)
+
+
+def stream_reader(spark: SparkSession, trigger_bytes: int = TRIGGER_BYTES) -> DataStreamReader:
+    """A reader that works through a backlog of files in micro-batches of about this size."""
+    return spark.readStream.option("maxBytesPerTrigger", trigger_bytes)
+
+
 def source_file_name() -> Column:
-    """The name of the file that a scanned row came from. Spark reports it in URI form."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    """The name of the file that a scanned row came from."""
+    return _decoded(F.col("_metadata.file_name"))
+
+
+def source_file_path(without: str) -> Column:
+    """The path of the file that a scanned row came from, less what a regular expression matches."""
+    return _decoded(F.regexp_replace("_metadata.file_path", without, ""))
+
+
+def _decoded(uri: Column) -> Column:
+    """Spark reports paths in URI form, in which a plus sign is no space."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def _resolve(spark: SparkSession, path: str):

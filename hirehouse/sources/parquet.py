@@ -1,16 +1,14 @@
 """Tables as folders of Parquet files.
 
-Every write is an ordinary Spark write into a new, numbered subfolder, and counts once Spark has
-left its ``_SUCCESS`` marker there. A table is its newest finished replace plus the finished appends
-after it. No file is renamed or deleted, so a failed write changes nothing, and a DataFrame that was
-read earlier keeps its rows while the table moves on.
+Every write is an ordinary Spark write into a new, numbered subfolder, and counts once the table's
+commit log has it. A table is its newest replace plus the appends after it. No data file is renamed
+or deleted, so a failed write changes nothing, and a DataFrame that was read earlier keeps its rows
+while the table moves on.
 """
 
 import re
-from collections.abc import Container, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from itertools import takewhile
-from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -20,17 +18,12 @@ from pyspark.sql.types import StructType
 from hirehouse.errors import SchemaMismatchError, UnknownTableError
 from hirehouse.functions.columns import named
 from hirehouse.sources import files
+from hirehouse.sources.commit_log import CommitLog, Write
 from hirehouse.sources.tables import Store, Table
 
 CONCURRENT_WRITES = 8
-WRITE_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>append|replace)-[0-9a-f]+(?:-(?P<token>.+))?")
-
-
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    token: str
-    folder: str
+LOG_FOLDER = "_log"
+WRITE_FOLDER = re.compile(r"(\d+)-(?:append|replace)-[0-9a-f]+")
 
 
 class ParquetTable(Table):
@@ -40,27 +33,34 @@ class ParquetTable(Table):
         self.spark = spark
         self.folder = folder
         self.name = name
-        self._schemas: dict[str, StructType] = {}
+        self._log = CommitLog(spark, files.child(folder, LOG_FOLDER))
+        self._known_schema: tuple[str, StructType] | None = None
 
     def exists(self) -> bool:
-        return any(self._current(self._writes()))
+        return self._log.length() > 0
 
     def read(self) -> DataFrame:
-        return self._scan(self._writes())
+        return self._scan(self._log.writes())
 
-    def read_as_of(self, tokens: Container[str], prefix: str) -> DataFrame:
+    def read_as_of(self, is_complete: Callable[[str], bool], prefix: str) -> DataFrame:
         """The rows as one writer left them; its tokens are those that start with ``prefix``.
 
-        Whatever it wrote after the newest write with one of ``tokens`` is left out.
+        Whatever it wrote after its newest write with a token that ``is_complete`` is left out.
         """
-        writes = self._writes()
-        later = takewhile(lambda write: write.token not in tokens, writes)
-        skipped = {write for write in later if write.token.startswith(prefix)}
-        return self._scan([write for write in writes if write not in skipped])
+
+        def visible(writes: Iterator[Write]) -> Iterator[Write]:
+            for write in writes:
+                if not write.token.startswith(prefix):
+                    yield write
+                elif is_complete(write.token):
+                    yield write
+                    yield from writes
+
+        return self._scan(visible(self._log.writes()))
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
-        if newest := next(self._current(self._writes()), None):
-            schema = self._schema(newest.folder)
+        if newest := next(self._log.writes(), None):
+            schema = self._schema(newest)
             expected = {field.name: field.dataType.simpleString() for field in schema}
             if dict(rows.dtypes) != expected:
                 raise SchemaMismatchError(f"{self.name!r} has {expected}, not {dict(rows.dtypes)}")
@@ -71,63 +71,52 @@ class ParquetTable(Table):
         self._write(rows, "replace", token)
 
     def tokens(self) -> set[str]:
-        return {write.token for write in self._writes() if write.token and self._finished(write)}
+        return {write.token for write in self._log.writes() if write.token}
 
     def has_token(self, token: str) -> bool:
-        return any(write.token == token and self._finished(write) for write in self._writes())
+        return self._log.number_of(token) is not None
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced and of failed writes, whose Parquet files are no longer read.
+    def tokens_so_far(self) -> Callable[[str], bool]:
+        """A test for the tokens that have been written by now, which later writes do not change."""
+        written = range(1, self._log.length() + 1)
+        return lambda token: (self._log.number_of(token) or 0) in written
 
-        Housekeeping may clear those files. It should leave the markers, which record the tokens.
-        """
-        writes = self._writes()
-        current = list(self._current(writes))
-        newest = current[0].number if current else 0
-        earlier = {write for write in writes if write.number < newest}
-        return sorted(write.folder for write in earlier.difference(current))
+    def unused_folders(self) -> list[str]:
+        """Folders of replaced and of failed writes, which housekeeping may remove."""
+        length = self._log.length()
+        current = {write.folder for write in _current(self._log.writes())}
+        return [
+            folder
+            for folder in files.list_paths(self.spark, self.folder)
+            if (match := WRITE_FOLDER.fullmatch(files.base_name(folder)))
+            and int(match[1]) <= length
+            and match[0] not in current
+        ]
 
     def _write(self, rows: DataFrame, kind: str, token: str | None) -> None:
         if token and self.has_token(token):
             return
-        writes = self._writes()
-        number = writes[0].number + 1 if writes else 1
-        parts = [f"{number:08d}", kind, uuid4().hex[:8], token]
-        folder = files.child(self.folder, "-".join(filter(None, parts)))
-        rows.write.options(**files.MARK_SUCCESS).parquet(folder)
-        self._schemas[files.base_name(folder)] = rows.schema
-
-    def _writes(self) -> list[_Write]:
-        """All writes that were ever started, newest first."""
-        writes = []
-        for folder in files.list_paths(self.spark, self.folder):
-            if match := WRITE_FOLDER.fullmatch(files.child_name(folder)):
-                token = match["token"] or ""
-                writes.append(_Write(int(match["number"]), match["kind"], token, folder))
-        return sorted(writes, reverse=True)
-
-    def _current(self, writes: list[_Write]) -> Iterator[_Write]:
-        """Those of the writes that make up the table, newest first."""
-        for write in filter(self._finished, writes):
-            yield write
-            if write.kind == "replace":
-                return
-
-    def _scan(self, writes: list[_Write]) -> DataFrame:
-        folders = [write.folder for write in self._current(writes)]
-        if not folders:
+        number = self._log.length() + 1
+        write = Write(number, kind, token or "", f"{number:08d}-{kind}-{uuid4().hex[:8]}")
+        rows.write.parquet(files.child(self.folder, write.folder))
+        self._log.commit(write)
+        self._known_schema = write.folder, rows.schema
+
+    def _scan(self, writes: Iterable[Write]) -> DataFrame:
+        current = list(_current(writes))
+        if not current:
             raise UnknownTableError(f"table {self.name!r} does not exist")
-        reader = self.spark.read.schema(self._schema(folders[0]))
-        return reader.parquet(*map(files.literal, folders))
+        return self.spark.read.schema(self._schema(current[0])).parquet(*map(self._path, current))
 
-    def _finished(self, write: _Write) -> bool:
-        return files.is_finished(self.spark, write.folder)
+    def _schema(self, write: Write) -> StructType:
+        known = self._known_schema
+        if known is None or known[0] != write.folder:
+            known = write.folder, self.spark.read.parquet(self._path(write)).schema
+            self._known_schema = known
+        return known[1]
 
-    def _schema(self, folder: str) -> StructType:
-        name = files.base_name(folder)
-        if name not in self._schemas:
-            self._schemas[name] = self.spark.read.parquet(files.literal(folder)).schema
-        return self._schemas[name]
+    def _path(self, write: Write) -> str:
+        return files.literal(files.child(self.folder, write.folder))
 
 
 class ParquetStore(Store):
@@ -153,3 +142,11 @@ class ParquetStore(Store):
                 appends.append(pool.submit(append, rows, token))
         for finished in appends:
             finished.result()
+
+
+def _current(writes: Iterable[Write]) -> Iterator[Write]:
+    """Of writes from the newest on, those that make up the table."""
+    for write in writes:
+        yield write
+        if write.kind == "replace":
+            return

@@ -12,7 +12,7 @@ REQUEST_FORMATS = ("parquet", "json", BODY_FILES)
 def read_requests(
     reader: DataFrameReader | DataStreamReader, path: str, file_format: str = "parquet"
 ) -> DataFrame:
-    """Read requests with ``spark.read``, or watch for them with ``spark.readStream``.
+    """Read requests with ``spark.read``, or watch for them with ``files.stream_reader``.
 
     ``parquet`` and ``json`` files hold rows of a request log. With the format ``body``, each file
     is one bare request body: its path gives the batch id, its folder the sender, and its time of

@@ -24,6 +24,10 @@ class Table(Protocol):
     def read(self) -> DataFrame:
         """The current rows. Raises ``UnknownTableError`` if the table is missing."""
 
+    def count(self) -> int:
+        """The number of rows; 0 if the table is missing."""
+        return self.read().count() if self.exists() else 0
+
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add the rows, repeats included, creating the table if it is missing."""
 

@@ -1,14 +1,15 @@
 """Reading folders as streams, and feeding streams into tables exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from hirehouse.sources import files
 from hirehouse.sources.scratch import is_single_process
+from hirehouse.sources.settings import settings
 from hirehouse.sources.tables import Table
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
@@ -20,9 +21,11 @@ ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBSta
 Sink = Callable[[DataFrame, str], None]
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder."""
-    return spark.readStream.schema(schema).parquet(folder)
+def watch_folder(
+    spark: SparkSession, folder: str, schema: StructType, trigger_bytes: int = files.TRIGGER_BYTES
+) -> DataFrame:
+    """The rows of the Parquet files that arrive in a folder, in micro-batches of bounded size."""
+    return files.stream_reader(spark, trigger_bytes).schema(schema).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,7 @@ class Run:
             else:
                 sink(batch, token)
 
-        with _overridden(stream.sparkSession, _state_settings(stream.sparkSession, growing)):
+        with settings(stream.sparkSession, _state_settings(stream.sparkSession, growing)):
             return self.start(stream, write_or_drain, output_mode)
 
 
@@ -78,26 +81,10 @@ def _state_settings(spark: SparkSession, growing: bool) -> dict[str, str]:
     Growing state goes to RocksDB, unless the session names a store. On a cluster it also keeps all
     the session's partitions, as their number cannot change once the stream has started.
     """
-    settings = {}
+    chosen = {}
     if growing:
-        settings[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+        chosen[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
     if not growing or is_single_process(spark):
         wanted = int(spark.conf.get(PARTITIONS_SETTING))
-        settings[PARTITIONS_SETTING] = str(min(wanted, spark.sparkContext.defaultParallelism))
-    return settings
-
-
-@contextmanager
-def _overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be put back right after."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        chosen[PARTITIONS_SETTING] = str(min(wanted, spark.sparkContext.defaultParallelism))
+    return chosen

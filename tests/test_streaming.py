@@ -68,7 +68,15 @@ def test_a_crash_between_tables_is_hidden_from_backups_and_then_repaired(
     assert rows_of(report.select("row_count")) == [(1,), (1,)]
 
 
-def test_a_backup_during_ingest_holds_the_whole_batches_of_one_point(spark, data_dir):
+def test_a_backup_during_ingest_holds_the_whole_batches_of_one_point(spark, data_dir, monkeypatch):
+    back_up_all = Backups.back_up_all
+
+    def back_up_after_more_appends(*arguments):
+        (stream,) = spark.streams.active
+        stream.processAllAvailable()
+        return back_up_all(*arguments)
+
+    monkeypatch.setattr(Backups, "back_up_all", back_up_after_more_appends)
     sql = f"WITH {JUDGED_BATCHES} SELECT table_name, count(*) FROM accepted GROUP BY ALL"
     accepted = Counter(dict(sql_rows(sql, data_dir)))
     report = backup_during_ingest(spark, data_dir).collect()
@@ -80,6 +88,14 @@ def test_a_backup_during_ingest_holds_the_whole_batches_of_one_point(spark, data
     assert 0 < sum(table.records for table in report) < accepted.total()
 
 
+def test_a_backlog_drains_over_several_micro_batches(spark, store, land, run, tmp_path):
+    for number in range(3):
+        schema = land(requests_of(spark, [job(number)], first_id=number)).schema
+    stream = watch_folder(spark, str(tmp_path / "landing"), schema, trigger_bytes=1)
+    ingest.start_ingest(stream, Ingestion(HIRING_SCHEMAS, store), run).awaitTermination()
+    assert len(store.table("jobs").tokens()) == store.table("jobs").count() == 3
+
+
 def test_known_records_stay_known_through_a_replayed_micro_batch(spark, store, land, run):
     table = store.table(HIRES)
     stream = land(requests_of(spark, [body(record(1), record(1), record(None))]))
@@ -96,7 +112,7 @@ def test_known_records_stay_known_through_a_replayed_micro_batch(spark, store, l
 def test_each_landed_extract_is_loaded_once_per_checkpoint(spark, any_store, run, tmp_path):
     table, schema = any_store.table("jobs"), HIRING_SCHEMAS["jobs"]
     folder = write_files(tmp_path / "csv", {"a.csv": "id,job\n1,Cook", "b.csv": "1,Cook"})
-    lines = Extracts(spark, folder).stream(files_per_trigger=1)
+    lines = Extracts(spark, folder).stream(trigger_bytes=1)
     with fails_on_purpose(), fail_after_next_write(table):
         ingest.start_csv_load(lines, schema, table, run).awaitTermination()
     ingest.start_csv_load(lines, schema, table, run).awaitTermination()
