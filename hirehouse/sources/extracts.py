@@ -2,9 +2,16 @@
 
 Extracts are read as lines and split into fields afterwards, so that a line that does not load can
 still be counted and kept exactly as it stood. Large files are split between tasks.
+
+A line ends at a line feed, with or without a carriage return before it; a lone carriage return is
+content. A byte-order mark at the start of a line is not.
 """
 
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -14,14 +21,22 @@ from pyspark.sql.streaming import DataStreamReader
 from hirehouse.functions.columns import is_blank
 from hirehouse.sources import files
 
-PART_FOLDER_PREFIX = "file_name="
+BYTE_ORDER_MARK = "\ufeff"
+
+# The brackets keep a name that is empty, or that looks like an unfinished copy, from being hidden.
+PART_FOLDER = re.compile(r"file_name=\((.*)\)/[^/]+", re.DOTALL)
+
+
+def content(line: Column | str) -> Column:
+    """A line without the marks that an editor leaves around it."""
+    return F.rtrim(F.ltrim(line, F.lit(BYTE_ORDER_MARK)), F.lit("\r"))
 
 
 @dataclass(frozen=True)
 class Extracts:
-    """One extract file, or a folder of them.
+    """One extract file, or a folder of them at any depth, each named by its path in the folder.
 
-    With ``in_parts``, each extract is itself a folder ``file_name=<name>`` of part files, which is
+    With ``in_parts``, each extract is itself a folder ``file_name=(<name>)`` of part files, which is
     how many tasks write one large extract together.
     """
 
@@ -32,16 +47,24 @@ class Extracts:
     @classmethod
     def write(cls, lines: DataFrame, folder: str) -> "Extracts":
         """Add ``[file_name, line]`` rows to a folder as extracts, keeping the order they have."""
-        lines.select("file_name", "line").write.mode("append").partitionBy("file_name").text(folder)
+        bracketed = F.concat(F.lit("("), "file_name", F.lit(")")).alias("file_name")
+        placed = lines.select(bracketed, "line", F.monotonically_increasing_id().alias("place"))
+        in_order = placed.sortWithinPartitions("file_name", "place").drop("place")
+        in_order.write.mode("append").partitionBy("file_name").text(folder)
         return cls(lines.sparkSession, folder, in_parts=True)
 
-    def names(self) -> list[str]:
-        """The names of the extracts, in code point order."""
-        return list(self._paths())
+    def paths(self) -> dict[str, list[str]]:
+        """The files of each extract, with names and files in code point order."""
+        root, found = re.compile(self._root()), defaultdict(list)
+        for uri in self.lines().inputFiles():
+            name = unquote(root.sub("", uri))
+            name = unquote(PART_FOLDER.fullmatch(name)[1]) if self.in_parts else name
+            found[name].append(unquote(uri))
+        return {name: sorted(found[name]) for name in sorted(found)}
 
-    def lines(self) -> DataFrame:
-        """``[file_name, line]`` for every line, blank ones included."""
-        return self._scan(self.spark.read)
+    def lines(self, only: Sequence[str] | None = None) -> DataFrame:
+        """``[file_name, line]`` for every line, blank ones included, or for those of some ``paths``."""
+        return self._scan(self.spark.read, only=only)
 
     def placed_lines(self) -> DataFrame:
         """``lines`` with the ``split`` that each was read in, and a ``counter`` that rises by one.
@@ -51,36 +74,36 @@ class Extracts:
         split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
         return self._scan(self.spark.read, split, F.monotonically_increasing_id().alias("counter"))
 
-    def stream(self, files_per_trigger: int | None = None) -> DataFrame:
+    def stream(self, trigger_bytes: int = files.TRIGGER_BYTES) -> DataFrame:
         """The same rows as a stream that picks up files as they arrive."""
-        reader = self.spark.readStream
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        return self._scan(reader)
+        return self._scan(files.stream_reader(self.spark, trigger_bytes))
 
     def first_line(self) -> str | None:
         """The first non-blank line, taking extracts and their parts in name order."""
-        for extract in self._paths().values():
-            for part in self._visible(extract):
-                lines = self.spark.read.text(files.literal(part))
-                if found := lines.where(~is_blank("value")).first():
-                    return found.value
+        for parts in self.paths().values():
+            for part in parts:
+                if found := self.lines([part]).where(~is_blank("line")).first():
+                    return found.line
         return None
 
-    def _paths(self) -> dict[str, str]:
-        paths = {}
-        for path in self._visible(self.path):
-            name = files.base_name(path)
-            paths[unquote(name.removeprefix(PART_FOLDER_PREFIX)) if self.in_parts else name] = path
-        return dict(sorted(paths.items()))
-
-    def _visible(self, folder: str) -> list[str]:
-        listed = files.list_paths(self.spark, folder)
-        return [path for path in listed if not files.base_name(path).startswith(("_", "."))]
-
-    def _scan(self, reader: DataFrameReader | DataStreamReader, *extra: Column) -> DataFrame:
+    def _root(self) -> str:
+        """A pattern for the folders in a file's URI that lie above all extracts."""
+        levels = filter(None, files.qualified(self.spark, self.path).split("/"))
+        fixed = list(takewhile(lambda level: files.literal(level) == level, levels))
+        return f"^(?:[^/]+/+){{1,{len(fixed)}}}"
+
+    def _scan(
+        self,
+        reader: DataFrameReader | DataStreamReader,
+        *extra: Column,
+        only: Sequence[str] | None = None,
+    ) -> DataFrame:
         if self.in_parts:
-            lines = reader.schema("line string, file_name string").text(self.path)
-            return lines.select("file_name", "line", *extra)
-        lines = reader.schema("line string").text(self.path, recursiveFileLookup=True)
-        return lines.select(files.source_file_name().alias("file_name"), "line", *extra)
+            reader = reader.schema("line string, file_name string").option("basePath", self.path)
+            name = F.substr("file_name", F.lit(2), F.length("file_name") - 2)
+        else:
+            reader = reader.schema("line string").option("recursiveFileLookup", True)
+            name = files.source_file_path(without=self._root())
+        lines = reader.text(list(map(files.literal, only)) if only else self.path, lineSep="\n")
+        lines = lines.select(name.alias("file_name"), content("line").alias("line"), *extra)
+        return lines if only is None or only else lines.limit(0)

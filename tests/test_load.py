@@ -7,11 +7,12 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from hirehouse.operators import load, repack, validate
-from hirehouse.plans.load import csv_load_untyped
+from hirehouse.plans.load import csv_load_hires, csv_load_resume, csv_load_untyped, csv_quarantine
 from hirehouse.schemas import HIRE_SCHEMA, HIRING_SCHEMAS
 from hirehouse.sources.extracts import Extracts
 from hirehouse.sources.ledger import Ledger
-from tests.edge_dataset import HIRE_FILES, write_dataset
+from hirehouse.sources.settings import settings
+from tests.edge_dataset import HIRE_FILES, empty_tables, write_dataset
 from tests.support import (
     at,
     bag_of,
@@ -20,7 +21,6 @@ from tests.support import (
     lines_of,
     requests_of,
     rows_of,
-    settings,
     write_files,
 )
 
@@ -102,6 +102,46 @@ def test_a_load_that_dies_while_writing_resumes_without_repeats(spark, any_store
     assert loaded == [("a.csv", 3, 2), ("b +1.csv", 1, 1), ("c.csv", 0, 0)]
 
 
+def test_files_in_subfolders_are_told_apart_and_each_loaded_once(spark, store, tmp_path):
+    extracts = Extracts(spark, write_files(tmp_path / "csv", {"a.csv": "1,Cook"}))
+    write_files(tmp_path / "csv" / "2021", {"a.csv": "2,Cook\n3,Cook"})
+    write_files(tmp_path / "csv" / "2021" / "late [1] 5%", {"a.csv": "4,Cook"})
+    ledger = Ledger(store.table("loaded"), store.table("jobs"))
+    for max_files in (1, None, None):
+        load.load_new_files(extracts, JOB_SCHEMA, ledger, max_files)
+    assert sorted(rows_of(load.loaded_files(ledger))) == [
+        ("2021/a.csv", 2, 2),
+        ("2021/late [1] 5%/a.csv", 1, 1),
+        ("a.csv", 1, 1),
+    ]
+
+
+def test_any_number_of_surplus_fields_is_ignored(spark):
+    commas = "," * 21_000
+    lines = [f"1,Cook{commas}", f'2,"a{commas}\\"b",{commas}x', f"3,{'x' * 5000}", f"4{commas}"]
+    found = load.complete_rows(lines_of(spark, lines), JOB_SCHEMA)
+    assert rows_of(found) == [(1, "Cook"), (2, f'a{commas}"b'), (3, "x" * 5000)]
+
+
+def test_all_paths_agree_on_marks_line_ends_and_odd_file_names(spark, tmp_path):
+    texts = ["\ufeff1,Ana,2021-01-01,1,1", '2,"Bo\rb",2021-01-01,1,1', "3,Cy,2021-01-01,1,1\r"]
+    names = ["", "__HIVE_DEFAULT_PARTITION__", "a/b=c.csv", "x._COPYING_"]
+    lines = [(name, *line) for name in names for line in enumerate(texts, 1)]
+    data_dir = write_dataset(tmp_path, empty_tables() | {"hires_csv": lines})
+    assert bag_of(csv_load_hires(spark, data_dir).select("name")) == {
+        (name,): 4 for name in ("Ana", "Bo\rb", "Cy")
+    }
+    assert csv_quarantine(spark, data_dir).isEmpty()
+    assert sorted(rows_of(csv_load_resume(spark, data_dir))) == [(name, 3, 3) for name in names]
+
+
+def test_loaded_rows_are_counted_in_the_table(spark, store, tmp_path, monkeypatch):
+    extracts = Extracts(spark, write_files(tmp_path / "csv", {"a.csv": "1,Cook\n2,Clerk\nbad"}))
+    table, append = store.table("jobs"), store.table("jobs").append
+    monkeypatch.setattr(table, "append", lambda rows: append(rows.where("id = 1")))
+    assert load.load_extract(extracts, table, JOB_SCHEMA) == ("jobs", 3, 1, 1)
+
+
 def test_repacked_bodies_span_slices_and_ingest_to_the_same_rows(spark, tmp_path):
     batches = repack.repack_as_bodies(
         lines_of(spark, DIRTY * 4), "hired_employees", HIRE_SCHEMA, batch_size=5, lines_per_slice=7
