@@ -1,21 +1,33 @@
 """The promises of a table, for Parquet folders and for a database alike."""
 
+import json
+import sqlite3
 from collections import Counter
+from contextlib import closing
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+from py4j.java_gateway import JavaMember
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from hirehouse.errors import SchemaMismatchError, UnknownTableError
+from hirehouse.errors import HirehouseError, SchemaMismatchError, UnknownTableError
 from hirehouse.functions import utc
-from hirehouse.operators import pushdown
-from hirehouse.sources.jdbc import JdbcTable
+from hirehouse.operators import pushdown, reports
+from hirehouse.plans.database import default_database
+from hirehouse.sources import commit_log
+from hirehouse.sources.jdbc import Database, JdbcTable
+from hirehouse.sources.key_ranges import range_predicates
 from hirehouse.sources.ledger import Ledger
 from hirehouse.sources.local_rows import local_rows
 from hirehouse.sources.parquet import ParquetStore
+from hirehouse.sources.transactions import Transaction
 from tests.edge_dataset import DEPARTMENTS, HIRES, JOBS
-from tests.support import bag_of, failing, fails_on_purpose, final_plan, hires_of
+from tests.support import at, bag_of, failing, fails_on_purpose, final_plan, hires_of, rows_of
 
 
 def test_a_missing_table_cannot_be_read(any_store):
@@ -90,12 +102,132 @@ def test_a_table_name_cannot_lead_out_of_the_store(spark, store):
     assert [path.name for path in Path(store.folder).parent.iterdir()] == ["tables"]
 
 
-def test_database_reads_are_divided_without_loss(spark, database):
-    table = database.table("hires")
-    table.append(hires_of(spark, HIRES))
-    for rows in (table.read(), table.read_by_range("job_id")):
-        assert rows.rdd.getNumPartitions() == database.connections
-        assert bag_of(rows) == Counter(HIRES)
+def test_an_append_costs_no_more_calls_after_a_thousand_commits(spark, store):
+    rows, log = spark.range(1), store.table("numbers")._log
+    store.table("numbers").append(rows)
+
+    def calls_after(commits):
+        # The entries in between are written directly, which is far quicker than through Spark.
+        writes = sorted(log.writes())
+        for number in range(len(writes) + 1, commits + 1):
+            writes.append(writes[0]._replace(number=number))
+            page = writes[(number - 1) // commit_log.PAGE_WRITES * commit_log.PAGE_WRITES :]
+            Path(log._entry(number)).write_text(json.dumps(page))
+        restarted = ParquetStore(spark, store.folder).table("numbers")
+        call_java = JavaMember.__call__
+        with patch.object(JavaMember, "__call__", autospec=True, side_effect=call_java) as call:
+            restarted.append(rows, f"after-{commits}")
+        return call.call_count
+
+    assert calls_after(10) >= calls_after(1000) > 0
+    assert [write.number for write in log.writes()] == list(range(1001, 0, -1))
+    assert log.number_of("after-10") == 11
+
+
+def test_a_compacted_table_is_read_from_its_last_page_alone(spark, store, monkeypatch):
+    monkeypatch.setattr(commit_log, "PAGE_WRITES", 2)
+    table = store.table("numbers")
+    for number in range(4):
+        table.append(spark.range(number, number + 1))
+    table.replace(table.read())
+    with patch.object(table._log, "_page", wraps=table._log._page) as page:
+        assert bag_of(table.read()) == bag_of(spark.range(4))
+    assert page.call_count == 1
+
+
+def test_a_token_that_died_before_its_commit_is_not_taken_for_the_next_write(spark, store):
+    table = store.table("numbers")
+    with pytest.raises(OSError), patch.object(commit_log.files, "move", side_effect=OSError):
+        table.append(spark.range(5), "died")
+    table.append(spark.range(1), "next")
+    assert (table.has_token("died"), table.count(), len(table.unused_folders())) == (False, 1, 1)
+
+
+KEY_PAIRS = st.lists(st.tuples(st.sampled_from([None, *"aAbBcd"]), st.none() | st.integers(0, 4)))
+
+
+@given(rows=KEY_PAIRS, unsampled=KEY_PAIRS, share=st.integers(1, 5))
+def test_every_row_meets_one_range_even_under_a_collation(rows, unsampled, share):
+    with closing(sqlite3.connect(":memory:")) as connection:
+        connection.execute("CREATE TABLE t (a TEXT COLLATE NOCASE, b INT)")
+        connection.executemany("INSERT INTO t VALUES (?, ?)", rows)
+        sample = connection.execute("SELECT char(39) || a || char(39), b FROM t ORDER BY a, b")
+        predicates = range_predicates(["a", "b"], sample.fetchall(), share)
+        connection.executemany("INSERT INTO t VALUES (?, ?)", unsampled)
+        found = [row for p in predicates for row in connection.execute(f"SELECT * FROM t WHERE {p}")]
+    assert Counter(found) == Counter(rows + unsampled)
+
+
+@pytest.mark.parametrize(
+    "columns",
+    [
+        ["IF(id % 2 = 0, id, id + 1000000000000) AS id"],
+        ["IF(id % 3 = 0, NULL, IF(id % 3 = 1, 7, id)) AS id", "id AS other"],
+        ["IF(id % 9 = 0, NULL, concat(id % 700, \"'s \", repeat('é', id % 90))) AS name"],
+    ],
+    ids=["clustered", "null and repeated", "text only"],
+)
+def test_database_reads_are_divided_evenly_and_without_loss(spark, database, columns):
+    table, rows = database.table("keys"), spark.range(3000).selectExpr(*columns)
+    table.append(rows)
+    shares = [database.load(table.sql_name, [predicate]).count() for predicate in table.ranges()]
+    assert max(shares) < 1650
+    assert table.read().rdd.getNumPartitions() == database.connections
+    assert bag_of(table.read()) == bag_of(rows)
+
+
+def test_ranges_use_an_indexed_column_and_the_index_serves_them(spark, database):
+    table = database.table("keys")
+    table.append(spark.range(20_000).selectExpr("id", "-id AS badge"))
+    table.create_index("badge")
+    middle = next(part for part in table.ranges() if ">" in part and "<=" in part)
+    with database.transaction() as transaction:
+        transaction.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        transaction.query(f"SELECT COUNT(*) FROM {table.sql_name} WHERE {middle}")
+        ((plan,),) = transaction.query("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+    assert "Index Scan" in plan
+
+
+def test_a_table_that_cannot_be_divided_says_so(spark, database, caplog):
+    database.table("flags").append(spark.range(2).selectExpr("id = 0 AS flag"))
+    assert database.read("flags").count() == 2
+    assert "one connection" in caplog.text
+
+
+@pytest.fixture
+def jvm_in_new_york(spark):
+    zones = spark._jvm.java.util.TimeZone
+    before = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("America/New_York"))
+    yield
+    zones.setDefault(before)
+
+
+def test_a_repeated_hour_is_refused_or_kept_apart(spark, database, jvm_in_new_york):
+    twice = [(n, "x", at(f"2021-11-07 0{n}:30:00.000001"), 1, 1) for n in (5, 6)]
+    with pytest.raises(HirehouseError, match="user.timezone=UTC"):
+        database.table("hires").append(hires_of(spark, twice))
+    assert not database.table("hires").exists()
+    embedded = default_database(spark).table("hires")
+    embedded.append(hires_of(spark, twice))
+    assert bag_of(embedded.read()) == Counter(twice)
+
+
+def test_mysql_timestamps_are_declared_with_microseconds(spark):
+    assert Database(spark, "jdbc:mysql:").column_type(TimestampType()) == "DATETIME(6)"
+
+
+def test_a_table_without_keys_is_replaced_by_renaming_and_keeps_its_index(spark, database):
+    table, execute = database.table("numbers"), Transaction.execute
+    table.append(spark.range(3))
+    table.create_index("id")
+    with patch.object(Transaction, "execute", autospec=True, side_effect=execute) as executed:
+        table.replace(spark.range(5, 7))
+    verbs = {call.args[1].split()[0] for call in executed.call_args_list}
+    assert verbs == {"CREATE", "RENAME", "DROP"}
+    assert bag_of(table.read()) == bag_of(spark.range(5, 7))
+    with database.transaction() as transaction:
+        assert transaction.indexes("numbers") == [["id"]]
 
 
 def test_rows_doubled_by_a_rerun_task_never_reach_the_database_table(spark, database, monkeypatch):
@@ -108,8 +240,8 @@ def test_rows_doubled_by_a_rerun_task_never_reach_the_database_table(spark, data
     database.table("numbers").append(spark.range(5))
     assert bag_of(database.read("numbers")) == bag_of(spark.range(5))
     with database.transaction() as transaction:
-        left = transaction.values("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
-    assert left == ["numbers"]
+        left = transaction.query("SELECT tablename FROM sys.systables WHERE tabletype = 'T'")
+    assert left == [("numbers",)]
 
 
 def test_a_replace_that_breaks_a_database_key_is_rolled_back(spark, database):
@@ -131,3 +263,8 @@ def test_the_database_runs_the_join_and_the_year_filter(spark, database):
     plan = final_plan(early)
     assert "Join" not in plan and "*GreaterThanOrEqual(datetime" in plan
     assert early.count() == 8
+    for name, used in (("quarterly", tables), ("departments_above_average", tables[:2])):
+        pushed = getattr(pushdown, name)(*used, 2021)
+        plan = final_plan(pushed)
+        assert "Join" not in plan and "*GreaterThanOrEqual(datetime" in plan
+        assert rows_of(pushed) == rows_of(getattr(reports, name)(*(t.read() for t in used), 2021))
