@@ -46,6 +46,13 @@ def snapshot_folders(inventory: DataFrame, base: str = DEFAULT_BASE) -> DataFram
     )
 
 
+def newest_finished(folders: DataFrame, tables: Collection[str]) -> DataFrame:
+    """``[table_name, snapshot_id]``: what a recovery would restore each declared table from."""
+    usable = F.col("finished") & F.col("taken_at").isNotNull()
+    declared = folders.where(usable & F.col("table_name").isin(list(tables)))
+    return declared.groupBy("table_name").agg(F.max("snapshot_id").alias("snapshot_id"))
+
+
 def list_snapshots(folders: DataFrame, tables: Collection[str]) -> DataFrame:
     """The snapshot folders of the declared tables, numbered per table from the oldest."""
     by_age = Window.partitionBy("table_name").orderBy("snapshot_id")

@@ -5,8 +5,9 @@ from collections.abc import Collection, Iterable
 from datetime import UTC, datetime
 from functools import reduce
 from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirehouse.errors import (
@@ -15,12 +16,12 @@ from hirehouse.errors import (
     UnknownTableError,
     VerificationError,
 )
-from hirehouse.functions.snapshot_ids import snapshot_id_at
+from hirehouse.functions.snapshot_ids import snapshot_id_at, snapshot_time
 from hirehouse.sources import files
 from hirehouse.sources.avro import read_avro, write_avro
 from hirehouse.sources.local_rows import local_rows
 from hirehouse.sources.parquet import ParquetStore
-from hirehouse.sources.tables import Table, TableReader
+from hirehouse.sources.tables import Store, Table, TableReader
 
 log = logging.getLogger(__name__)
 
@@ -73,8 +74,7 @@ class Backups:
             try:
                 saved = self.save(name, snapshot_id, read_table(name))
             except Exception as error:
-                log.warning("backup of %s failed: %s", name, error)
-                report.append((name, "error", None, None, None, f"{type(error).__name__}: {error}"))
+                report.append(_failure("backup", name, error))
             else:
                 report.append((name, "success", snapshot_id, saved.path, saved.row_count, None))
         return local_rows(self.spark, report, RUN_REPORT)
@@ -82,12 +82,32 @@ class Backups:
     def save(self, table: str, snapshot_id: str, rows: DataFrame) -> Snapshot:
         """Store rows as a snapshot of the table under an id that has never been used for it."""
         self._require_declared(table)
-        folder = self._folder_of(table, snapshot_id)
-        if files.exists(self.spark, folder):
-            raise SnapshotExistsError(f"snapshot {snapshot_id!r} of {table!r} exists already")
-        write_avro(rows, folder)
+        write_avro(rows, self._unused_folder(table, snapshot_id))
         return self._register(table, [snapshot_id])[0]
 
+    def save_history(self, table: str, history: DataFrame) -> list[Snapshot]:
+        """Store many snapshots from rows with a ``snapshot_id``, in one pass and one catalog write."""
+        self._require_declared(table)
+        draft = files.child(self.folder, f"_incoming-{uuid4().hex}")
+        # In hex, any id makes a folder name that reads back as the same text.
+        labelled = history.withColumn("snapshot_id", F.concat(F.lit("x"), F.hex("snapshot_id")))
+        write_avro(labelled, draft, partition_by="snapshot_id")
+        written = (
+            read_avro(self.spark, draft, labelled.schema)
+            .groupBy("snapshot_id")
+            .agg(F.count("*"), F.count_distinct("_metadata.file_path"))
+        )
+        entries = {}
+        for label, row_count, data_files in sorted(written.collect()):
+            snapshot_id = bytes.fromhex(label[1:]).decode()
+            path = self._unused_folder(table, snapshot_id).removeprefix(f"{self.folder}/")
+            entries[label] = Snapshot(table, snapshot_id, path, row_count, data_files)
+        for label, entry in entries.items():
+            files.write_text(self.spark, f"{draft}/snapshot_id={label}/{files.SUCCESS_MARKER}", "")
+            files.move(self.spark, f"{draft}/snapshot_id={label}", f"{self.folder}/{entry.path}")
+        self._catalog.append(local_rows(self.spark, entries.values(), CATALOG))
+        return list(entries.values())
+
     def adopt(self, table: str) -> list[Snapshot]:
         """Catalog finished snapshot folders that another tool or an interrupted run left behind."""
         known = self._entries(table)
@@ -109,7 +129,7 @@ class Backups:
 
     def read(self, table: str, snapshot_id: str) -> DataFrame:
         """The rows of the snapshot with exactly this id, in the schema that its files carry."""
-        entry = self._entries(table).get(snapshot_id)
+        entry = self._newest(table, F.col("snapshot_id") == snapshot_id)
         if entry is None:
             raise UnknownSnapshotError(f"table {table!r} has no snapshot {snapshot_id!r}")
         return self._open(entry)
@@ -127,6 +147,26 @@ class Backups:
         """Replace all rows of the table. An unknown table or id is refused before any write."""
         table.replace(self.read(table.name, snapshot_id))
 
+    def restore_all(self, store: Store) -> DataFrame:
+        """Restore every declared table from its newest timestamped snapshot; safe to repeat.
+
+        A table that has none is left as it is, and a failure stops no other. Returns the same columns
+        as ``back_up_all``, with the rows counted in the restored table.
+        """
+        report = []
+        for name in self.tables:
+            try:
+                entry = self._newest(name, snapshot_time(F.col("snapshot_id")).isNotNull())
+                if entry is None:
+                    raise UnknownSnapshotError(f"table {name!r} has no finished snapshot")
+                store.table(name).replace(self._open(entry))
+            except Exception as error:
+                report.append(_failure("restore", name, error))
+            else:
+                restored = store.table(name).count()
+                report.append((name, "success", entry.snapshot_id, entry.path, restored, None))
+        return local_rows(self.spark, report, RUN_REPORT)
+
     def _register(self, table: str, snapshot_ids: Iterable[str]) -> list[Snapshot]:
         entries = []
         for snapshot_id in snapshot_ids:
@@ -143,6 +183,12 @@ class Backups:
         rows = self.catalog().where(F.col("table_name") == table).collect()
         return {row.snapshot_id: Snapshot(*row) for row in rows}
 
+    def _newest(self, table: str, condition: Column) -> Snapshot | None:
+        self._require_declared(table)
+        chosen = self.catalog().where((F.col("table_name") == table) & condition)
+        row = chosen.orderBy(F.desc("snapshot_id")).first()
+        return row and Snapshot(*row)
+
     def _open(self, entry: Snapshot) -> DataFrame:
         """A snapshot that has lost a file would otherwise be restored as a smaller table."""
         rows = read_avro(self.spark, f"{self.folder}/{entry.path}")
@@ -150,9 +196,20 @@ class Backups:
             raise VerificationError(f"{entry.path} has {found} files, not {entry.data_files}")
         return rows
 
+    def _unused_folder(self, table: str, snapshot_id: str) -> str:
+        folder = self._folder_of(table, snapshot_id)
+        if files.exists(self.spark, folder):
+            raise SnapshotExistsError(f"snapshot {snapshot_id!r} of {table!r} exists already")
+        return folder
+
     def _folder_of(self, table: str, snapshot_id: str) -> str:
         return files.child(files.child(self.folder, table), snapshot_id)
 
     def _require_declared(self, table: str) -> None:
         if table not in self.tables:
             raise UnknownTableError(f"table {table!r} is not one of {self.tables}")
+
+
+def _failure(action: str, table: str, error: Exception) -> tuple:
+    log.warning("%s of %s failed: %s", action, table, error)
+    return table, "error", None, None, None, f"{type(error).__name__}: {error}"

@@ -41,10 +41,8 @@ def backup_all_tables(spark: SparkSession, data_dir: str, at: datetime = BACKUP_
 
 def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move all earlier backups of the hires into a new backup store, and return its catalog."""
-    snapshots, backups = Dataset(spark, data_dir).history(), Workspace(spark).backups()
-    for entry in history.snapshot_order(snapshots).collect():
-        rows = history.rows_of_snapshot(snapshots, entry.snapshot_id)
-        backups.save(HIRES, entry.snapshot_id, rows)
+    backups = Workspace(spark).backups()
+    backups.save_history(HIRES, Dataset(spark, data_dir).history())
     return backups.catalog().drop("data_files").orderBy("table_name", "snapshot_id")
 
 

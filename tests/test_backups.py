@@ -185,3 +185,22 @@ def test_an_incremental_backup_rebuilds_and_notices_a_change(spark, tmp_path, sn
             backup.verify(other)
     with pytest.raises(UnknownSnapshotError):
         backup.rebuild("s99")
+
+
+def test_a_history_is_saved_with_one_catalog_write(spark, backups):
+    ids = [FIRST, FIRST, SECOND, "007", "by hand/é"]
+    rows = local_rows(spark, [(name, n) for n, name in enumerate(ids)], "snapshot_id string, n int")
+    backups.save_history(TABLE, rows)
+    assert backups._catalog._log.length() == 1
+    assert bag_of(backups.history(TABLE)) == bag_of(rows)
+    with pytest.raises(SnapshotExistsError):
+        backups.save_history(TABLE, rows)
+
+
+def test_recovery_takes_the_newest_snapshots_and_goes_on_after_a_failure(spark, backups, any_store):
+    for snapshot_id, size in ((FIRST, 1), (SECOND, 2), ("by-hand", 3)):
+        backups.save("jobs", snapshot_id, spark.range(size))
+    for _ in range(2):
+        report = backups.restore_all(any_store).select("status", "snapshot_id", "row_count")
+        assert rows_of(report) == [("error", None, None)] * 2 + [("success", SECOND, 2)]
+    assert not any_store.table(TABLE).exists()
