@@ -41,13 +41,18 @@ def quarter_matrix(
 
 
 def matrix_as_columns(matrix: DataFrame) -> DataFrame:
-    """A ``quarter_matrix`` with one column per department name, within Spark's pivot limit."""
+    """A ``quarter_matrix`` with one column per department name, within Spark's pivot limit.
+
+    Spark ignores case in column names, so a name that an earlier column has in any spelling gets a
+    number: ``Sales``, ``sales (2)``.
+    """
     first = matrix.select("departments").first()
     names = first.departments if first else []
     limit = int(matrix.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     if len(names) > limit:
         raise HirehouseError(f"{len(names)} departments exceed spark.sql.pivotMaxValues ({limit})")
-    return matrix.select("quarter", *(F.col("counts")[i].alias(n) for i, n in enumerate(names)))
+    counts = (F.col("counts")[place] for place in range(len(names)))
+    return matrix.select("quarter", *counts).toDF(*_distinct_titles(["quarter", *names]))
 
 
 def department_shares(
@@ -87,3 +92,14 @@ def _grid(hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int)
         .where(F.col("quarter_total") > 0)
         .select("quarter", "department", "count")
     )
+
+
+def _distinct_titles(names: list[str]) -> list[str]:
+    reserved, titles = {name.casefold() for name in names}, {}
+    for name in names:
+        title, number = name, 1
+        while title.casefold() in titles or (number > 1 and title.casefold() in reserved):
+            number += 1
+            title = f"{name} ({number})"
+        titles[title.casefold()] = title
+    return list(titles.values())

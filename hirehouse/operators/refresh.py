@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.operators.reports import REPORT_KEY, named_counts
-from hirehouse.operators.skew import broadcast_if_small
-from hirehouse.operators.validate import posted_hires
+from hirehouse.operators.reports import REPORT_KEY, count_hires, named_counts, total, with_names
+from hirehouse.operators.skew import fits_broadcast
+from hirehouse.operators.validate import posted_hires, posted_records
+from hirehouse.schemas import HIRE_SCHEMA, HIRES
 from hirehouse.sources.ledger import Ledger
+from hirehouse.sources.scratch import checkpoint_and_measure
 from hirehouse.sources.tables import Store
 
 
@@ -31,13 +33,14 @@ class StoredReport:
 
     def refresh(self, requests: DataFrame) -> None:
         """Merge in the accepted hires of the requests that no earlier refresh has seen."""
-        unseen = broadcast_if_small(self._ledger.pending(requests.select("batch_id")))
-        if unseen.isEmpty():
+        pending = self._ledger.pending(requests.select("batch_id"))
+        unseen, measured = checkpoint_and_measure(pending, count=F.count("*"))
+        if not measured["count"]:
             return
-        hires = posted_hires(requests.join(unseen, "batch_id", "left_semi"))
+        added = self._added_counts(requests, unseen, measured["count"])
         merged = (
             self.read()
-            .unionByName(self._counts(hires).withColumn("added", F.col("count")))
+            .unionByName(added.withColumn("added", F.col("count")))
             .groupBy(*REPORT_KEY)
             .agg(F.sum("count").alias("count"), F.sum("added").alias("added"))
         )
@@ -47,5 +50,20 @@ class StoredReport:
         """The report as it stands."""
         return self._table.read()
 
+    def _added_counts(self, requests: DataFrame, unseen: DataFrame, n_unseen: int) -> DataFrame:
+        """The counts of the unseen batches. Bodies never pass through a shuffle.
+
+        A few ids are broadcast, which spares parsing the other bodies. Many are joined with the
+        counts of each batch instead.
+        """
+        if not self._ledger.log.exists():
+            return self._counts(posted_hires(requests))
+        if fits_broadcast(unseen, n_unseen):
+            return self._counts(posted_hires(requests.join(F.broadcast(unseen), "batch_id", "semi")))
+        hires = posted_records(requests, HIRES, HIRE_SCHEMA).select("batch_id", "record.*")
+        per_batch = count_hires(hires, "batch_id", "year", "quarter", "department_id", "job_id")
+        named = with_names(per_batch.join(unseen, "batch_id", "semi"), *self._dimensions)
+        return total(named, *REPORT_KEY)
+
     def _counts(self, hires: DataFrame) -> DataFrame:
         return named_counts(hires, *self._dimensions, *REPORT_KEY)

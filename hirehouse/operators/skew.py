@@ -37,9 +37,12 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 
 def broadcast_if_few(lookup: DataFrame, at_most: int) -> DataFrame:
     """The same choice, without storing, for a side of numbers with a known bound on its rows."""
-    if at_most * FIELD_BYTES * len(lookup.columns) <= _broadcast_limit(lookup):
-        return F.broadcast(lookup)
-    return lookup.hint("rebalance")
+    return F.broadcast(lookup) if fits_broadcast(lookup, at_most) else lookup.hint("rebalance")
+
+
+def fits_broadcast(lookup: DataFrame, at_most: int) -> bool:
+    """Whether so many rows of numbers stay within the bound on a broadcast."""
+    return at_most * FIELD_BYTES * len(lookup.columns) <= _broadcast_limit(lookup)
 
 
 def spread(scan: DataFrame, *unique_key: str) -> DataFrame:

@@ -6,12 +6,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hirehouse.operators import load, skew, validate
+from hirehouse.operators import load, request_audits, skew, validate
+from hirehouse.operators.refresh import StoredReport
 from hirehouse.plans import backups_sql, quality_sql, reports_sql
 from hirehouse.plans.dataset import Dataset
 from hirehouse.plans.registry import all_plans
 from hirehouse.schemas import HIRE_SCHEMA
-from tests.support import assert_matches_sql, bag_of, final_plan, settings
+from hirehouse.sources.settings import settings
+from tests.support import assert_matches_sql, bag_of, final_plan
 
 NO_BROADCAST = {skew.BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 TINY_SKEW_LIMITS = {
@@ -50,6 +52,34 @@ def test_filters_do_not_repeat_the_parsing_of_bodies(spark, sample_dir):
     assert "Exchange" not in plan
 
 
+def test_both_verdicts_on_a_batch_come_from_one_parse(spark, sample_dir):
+    data = Dataset(spark, sample_dir)
+    plan = planned(request_audits.strict_impact(data.request_log(), data.schemas()))
+    assert plan.count("StructField(department_id,StringType") == 1
+
+
+def test_a_refresh_shuffles_no_body_when_nothing_may_be_broadcast(
+    spark, sample_dir, store, monkeypatch
+):
+    data, table, plans = Dataset(spark, sample_dir), store.table("quarterly_report"), []
+    report, replace = StoredReport(store, data.departments(), data.jobs()), table.replace
+    report.create(data.hires())
+
+    def explain_and_replace(rows, token):
+        execution = rows._jdf.queryExecution()
+        plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        replace(rows, token)
+
+    monkeypatch.setattr(table, "replace", explain_and_replace)
+    with settings(spark, NO_BROADCAST):
+        report.refresh(data.request_log().where("batch_id % 2 = 0"))
+        report.refresh(data.request_log())
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    assert shuffled and not any("body" in columns for columns in shuffled)
+    assert ["LeftSemi" in plan for plan in plans] == [False, True]
+    assert_matches_sql(report.read(), reports_sql.QUARTERLY_REPORT_REFRESH, sample_dir)
+
+
 @pytest.mark.parametrize(
     "name",
     [
