@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hirehouse.errors import HirehouseError
-from hirehouse.operators import charts, load, reports
+from hirehouse.operators import charts, load, pushdown, reports
 from hirehouse.operators.backups import Backups
 from hirehouse.operators.ingest import Ingestion
 from hirehouse.operators.recovery import consistent_reader
-from hirehouse.operators.validate import MAX_BATCH_RECORDS
+from hirehouse.operators.validate import MAX_BATCH_RECORDS, is_accepted
 from hirehouse.plans.registry import all_plans
 from hirehouse.schemas import DEPARTMENTS, HIRES, JOBS, read_schema_folder, schema_of
+from hirehouse.sources import files
 from hirehouse.sources.extracts import Extracts
 from hirehouse.sources.jdbc import DEFAULT_CONNECTIONS, Database
 from hirehouse.sources.ledger import Ledger
@@ -43,6 +44,11 @@ REPORTS = {
     "stacked": (charts.stacked_series, (HIRES, DEPARTMENTS, JOBS)),
     "shares": (charts.department_shares, (HIRES, DEPARTMENTS)),
 }
+# On a database, these reports leave the join to it.
+DATABASE_REPORTS = {
+    "quarterly": pushdown.quarterly,
+    "above-average": pushdown.departments_above_average,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -89,14 +95,14 @@ def _quarantine(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Validate posted batches, append the accepted ones and log the rest."""
+    """Validate posted batches, append the accepted ones, and tell what became of each."""
     requests = read_requests(spark.read, args.path, args.format)
-    return _ingestion(spark, args).run(requests, args.token)
+    return _ingestion(spark, args).run(requests, args.token).orderBy(is_accepted(), "batch_id")
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Ingest the batches that arrive in a folder, each exactly once."""
-    requests = read_requests(spark.readStream, args.path, args.format)
+    requests = read_requests(files.stream_reader(spark, args.trigger_bytes), args.path, args.format)
     run = Run(args.checkpoint, args.interval)
     start_ingest(requests, _ingestion(spark, args), run).awaitTermination()
 
@@ -105,10 +111,7 @@ def _backup(spark: SparkSession, args: Namespace) -> None:
     """Snapshot the declared tables as Avro; fails afterwards if any table did."""
     store = _store(spark, args)
     read_table = consistent_reader(store) if isinstance(store, ParquetStore) else store.read
-    report = _backups(spark, args).back_up_all(read_table, only=args.tables or None)
-    _deliver(report, args)
-    if failed := report.where(F.col("error").isNotNull()).count():
-        raise HirehouseError(f"{failed} table(s) could not be backed up")
+    _deliver_run(_backups(spark, args).back_up_all(read_table, only=args.tables or None), args)
 
 
 def _snapshots(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -124,10 +127,21 @@ def _restore(spark: SparkSession, args: Namespace) -> None:
     _backups(spark, args).restore(_store(spark, args).table(args.table), args.snapshot_id)
 
 
+def _recover(spark: SparkSession, args: Namespace) -> None:
+    """Restore every declared table from its newest snapshot; fails afterwards if any has none."""
+    backups = _backups(spark, args)
+    for table in backups.tables:
+        backups.adopt(table)
+    _deliver_run(backups.restore_all(_store(spark, args)), args)
+
+
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute a hiring report or chart series for a year."""
     report, tables = REPORTS[args.report]
-    return report(*map(_store(spark, args).read, tables), args.year)
+    store = _store(spark, args)
+    if isinstance(store, Database) and args.report in DATABASE_REPORTS:
+        return DATABASE_REPORTS[args.report](*map(store.table, tables), args.year)
+    return report(*map(store.read, tables), args.year)
 
 
 def _jobs(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -170,6 +184,12 @@ def _deliver(result: DataFrame | None, args: Namespace) -> None:
         result.show(args.show, truncate=False)
 
 
+def _deliver_run(report: DataFrame, args: Namespace) -> None:
+    _deliver(report, args)
+    if failed := report.where(F.col("error").isNotNull()).count():
+        raise HirehouseError(f"{failed} table(s) failed")
+
+
 def _parser() -> ArgumentParser:
     shared = (ArgumentParser(add_help=False) for _ in range(6))
     output, store, schemas, backups, extract, posts = shared
@@ -210,6 +230,9 @@ def _parser() -> ArgumentParser:
     command = add("watch", _watch, store, schemas, posts)
     command.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
     command.add_argument("--interval", help='such as "1 minute"; without it, stop when idle')
+    command.add_argument(
+        "--trigger-bytes", type=int, default=files.TRIGGER_BYTES, help="input per micro-batch"
+    )
 
     add("backup", _backup, store, schemas, backups).add_argument("tables", nargs="*")
 
@@ -221,6 +244,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("table")
     command.add_argument("snapshot_id")
 
+    add("recover", _recover, store, schemas, backups)
+
     command = add("report", _report, store)
     command.add_argument("report", choices=REPORTS)
     command.add_argument("--year", type=int, default=reports.DEFAULT_YEAR)

@@ -5,7 +5,10 @@ Each job takes its ``database`` as an argument, or else the JDBC URL in the sess
 own process can see. Jobs create their tables under a prefix of their own and touch no others.
 """
 
+import logging
 import tempfile
+from collections.abc import Mapping
+from contextlib import suppress
 from datetime import datetime
 from pathlib import Path
 from urllib.parse import urlparse
@@ -15,36 +18,102 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirehouse.errors import HirehouseError
-from hirehouse.operators import history, pushdown
+from hirehouse.operators import backup_listing, history, pushdown
+from hirehouse.operators.ingest import Ingestion
+from hirehouse.operators.reports import DEFAULT_YEAR
 from hirehouse.plans.backups import BACKUP_TIME
 from hirehouse.plans.dataset import Dataset
+from hirehouse.plans.load import migrate_extracts
 from hirehouse.plans.workspace import Workspace
-from hirehouse.schemas import HIRES
+from hirehouse.schemas import DEPARTMENTS, HIRES, HIRING_SCHEMAS
 from hirehouse.sources import scratch
-from hirehouse.sources.jdbc import Database, JdbcTable
+from hirehouse.sources.jdbc import Database, JdbcTable, zones_other_than_utc
+from hirehouse.sources.local_rows import local_rows
+from hirehouse.sources.tables import Store, Table
+
+log = logging.getLogger(__name__)
 
 URL_SETTING = "spark.hirehouse.jdbc.url"
+ZONE_SETTING = "spark.sql.session.timeZone"
 DERBY_LOG_PROPERTY = "derby.stream.error.file"
+HIRING_FIELDS = (
+    "id bigint, name string, datetime timestamp, department_id bigint, job_id bigint, "
+    "department string, job string"
+)
 
 
 def database_append_scan(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Append the stored hires to a new database table, and read it back in parallel."""
-    hires = Dataset(spark, data_dir).hires()
-    return _upload(database or default_database(spark), HIRES, hires).read()
+    (hires,) = _upload(Dataset(spark, data_dir), database, HIRES)
+    return hires.read()
 
 
 def database_subquery_scan(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Upload the three hiring tables, and let the database join them for the reports."""
-    database = database or default_database(spark)
-    stored = Dataset(spark, data_dir).stored_tables()
-    hires, departments, jobs = (_upload(database, name, rows) for name, rows in stored.items())
-    for dimension in (departments, jobs):
-        dimension.create_index("id")
-    return pushdown.named_hires(hires, departments, jobs)
+    return pushdown.named_hires(*_upload(Dataset(spark, data_dir), database, *HIRING_SCHEMAS))
+
+
+def database_hiring_quarterly(
+    spark: SparkSession, data_dir: str, database: Database | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Upload the three hiring tables, and report a year's quarters from the database's join."""
+    return pushdown.quarterly(*_upload(Dataset(spark, data_dir), database, *HIRING_SCHEMAS), year)
+
+
+def database_departments_above_average(
+    spark: SparkSession, data_dir: str, database: Database | None = None, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Upload hires and departments, and find a year's above-average ones from the database's join."""
+    tables = _upload(Dataset(spark, data_dir), database, HIRES, DEPARTMENTS)
+    return pushdown.departments_above_average(*tables, year)
+
+
+def database_migrate_all_tables(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Load the three extracts into new database tables, and count lines read, loaded and dropped."""
+    data = Dataset(spark, data_dir)
+    return migrate_extracts(data, data.schemas(), _own_tables(spark, database))
+
+
+def database_ingest_batches(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """A crash drill: stop ingest after one table, run it twice more, and return all stored rows."""
+    data, database, token = Dataset(spark, data_dir), _own_tables(spark, database), uuid4().hex
+    schemas, requests = data.schemas(), data.requests()
+    with suppress(_Stopped):
+        Ingestion(schemas, _StopAfterOneTable(database)).run(requests, token)
+    for _ in range(2):
+        Ingestion(schemas, database).run(requests, token)
+    stored = {name: database.read(name) for name in schemas if database.table(name).exists()}
+    return _side_by_side(spark, stored, f"{HIRING_FIELDS}, amount decimal(10,2), sent timestamp")
+
+
+def database_disaster_recovery(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Rebuild an empty database from each table's newest finished backup, and return its rows."""
+    data, database = Dataset(spark, data_dir), _own_tables(spark, database)
+    schemas, dimensions = data.schemas(), data.dimensions()
+    backups = Workspace(spark).backups(schemas)
+    folders = backup_listing.snapshot_folders(data.backup_inventory())
+    for name, snapshot_id in backup_listing.newest_finished(folders, schemas).collect():
+        if name == HIRES:
+            rows = history.rows_of_snapshot(data.history(), snapshot_id)
+        else:
+            rows = dimensions.get(name, local_rows(spark, [], schemas[name].toDDL()))
+        backups.save(name, snapshot_id, rows)
+    report = backups.restore_all(database).where(F.col("error").isNull())
+    restored = {
+        name: database.read(name).withColumn("snapshot_id", F.lit(snapshot_id))
+        for name, snapshot_id in report.select("table_name", "snapshot_id").collect()
+    }
+    return _side_by_side(spark, restored, f"snapshot_id string, {HIRING_FIELDS}")
 
 
 def database_backup_restore(
@@ -55,7 +124,7 @@ def database_backup_restore(
 ) -> DataFrame:
     """Back up a database table of hires, roll it back to the oldest snapshot, and return both."""
     data = Dataset(spark, data_dir)
-    table = _upload(database or default_database(spark), HIRES, data.hires())
+    (table,) = _upload(data, database, HIRES)
     backups = Workspace(spark).backups([table.name])
     taken = backups.back_up(table, at)
     snapshots = data.history()
@@ -67,7 +136,11 @@ def database_backup_restore(
 
 
 def default_database(spark: SparkSession) -> Database:
-    """The database that the session names, or a new embedded one if Spark runs in one process."""
+    """The database that the session names, or a new embedded one if Spark runs in one process.
+
+    An embedded database keeps the clock time of its JVM, so that JVM is moved to UTC. The session's
+    own time zone stays as it is.
+    """
     if url := spark.conf.get(URL_SETTING, None):
         return Database(spark, url)
     if not scratch.is_single_process(spark):
@@ -76,13 +149,54 @@ def default_database(spark: SparkSession) -> Database:
     folder = shared.path if shared.scheme in ("", "file") else tempfile.mkdtemp(prefix="hirehouse-")
     Path(folder).mkdir(parents=True, exist_ok=True)
     spark._jvm.System.getProperties().putIfAbsent(DERBY_LOG_PROPERTY, f"{folder}/derby.log")
+    if zones := zones_other_than_utc(spark):
+        log.warning("moving the JVM from %s to UTC for the embedded database", zones[0])
+        spark.conf.set(ZONE_SETTING, spark.conf.get(ZONE_SETTING))
+        time_zone = spark._jvm.java.util.TimeZone
+        time_zone.setDefault(time_zone.getTimeZone("UTC"))
     return Database(spark, f"jdbc:derby:{folder}/hiring;create=true")
 
 
-def _upload(database: Database, name: str, rows: DataFrame) -> JdbcTable:
-    table = database.table(f"run_{uuid4().hex[:8]}_{name}")
-    table.append(rows)
-    return table
+class _Stopped(Exception):
+    """The stop that a crash drill stages."""
+
+
+class _StopAfterOneTable(Store):
+    """A store that lets a run write one table, and stops it as it turns to another."""
+
+    def __init__(self, store: Store):
+        self._store = store
+        self._touched: set[str] = set()
+
+    def table(self, name: str) -> Table:
+        self._touched.add(name)
+        if len(self._touched) > 1:
+            raise _Stopped(name)
+        return self._store.table(name)
+
+
+def _own_tables(spark: SparkSession, database: Database | None) -> Database:
+    return (database or default_database(spark)).with_prefix(f"run_{uuid4().hex[:8]}_")
+
+
+def _upload(data: Dataset, database: Database | None, *names: str) -> list[JdbcTable]:
+    """Copy stored tables into new database tables, indexed by id for joins and divided reads."""
+    tables = list(map(_own_tables(data.spark, database).table, names))
+    for table in tables:
+        table.append(data.stored_table(table.name))
+        table.create_index("id")
+    return tables
+
+
+def _side_by_side(spark: SparkSession, tables: Mapping[str, DataFrame], fields: str) -> DataFrame:
+    """The rows of several tables after their ``table_name``, with null for fields they lack."""
+    listed = local_rows(spark, [], f"table_name string, {fields}")
+    wanted = listed.schema[1:]
+    for name, rows in tables.items():
+        values = [rows[f.name] if f.name in rows.columns else F.lit(None) for f in wanted]
+        typed = (value.try_cast(field.dataType) for value, field in zip(values, wanted))
+        listed = listed.union(rows.select(F.lit(name), *typed))
+    return listed
 
 
 def _from_source(source: str, rows: DataFrame) -> DataFrame:

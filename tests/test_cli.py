@@ -33,6 +33,9 @@ def test_migrate_back_up_ingest_report_and_restore(spark, schema_folder, tmp_pat
     assert main(["restore", "hired_employees", "latest", *store, *schemas, *backups]) == 1
     assert main(["restore", "hired_employees", snapshot_id, *store, *schemas, *backups]) == 0
     assert result_of("restored", "report", "quarterly", *store) == [("Sales", "Analyst", 1, 1)]
+    rebuilt = ["--store", location.format(tmp_path / "elsewhere")]
+    assert main(["recover", *rebuilt, *schemas, *backups]) == 0
+    assert result_of("rebuilt", "report", "quarterly", *rebuilt) == [("Sales", "Analyst", 1, 1)]
 
 
 def test_a_backup_with_a_failed_table_ends_with_an_error(spark, schema_folder, tmp_path, capsys):
