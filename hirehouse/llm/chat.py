@@ -21,8 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirehouse.functions.columns import once
-from hirehouse.llm.expressions import let
+from hirehouse.functions.columns import let, once
 
 ESCAPE = "\\"
 LEVELS = range(3)

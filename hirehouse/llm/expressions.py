@@ -5,10 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with the value computed once, even if the body uses it inside a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+from hirehouse.functions.columns import let
 
 
 def runs(items: Column, opens: Callable[[Column, Column], Column]) -> Column:

@@ -12,9 +12,9 @@ one section and leaves the later ones as they were.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.functions.columns import once
+from hirehouse.functions.columns import let, once
 from hirehouse.llm import documents
-from hirehouse.llm.expressions import let, runs, total
+from hirehouse.llm.expressions import runs, total
 
 # Two of the sixteen hex digits, for sections of eight paragraphs on average.
 SECTION_ENDS = ("0", "1")

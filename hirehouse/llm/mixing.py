@@ -164,6 +164,7 @@ class _Plan:
         """``[*UNIT, epoch, source_no, block]`` for every draw; blocks count on through epochs."""
         recipe, size = self._recipe, F.col("source_size")
         n_blocks = F.ceil(size / recipe.block_words)
+        last_epoch = quotient(F.col("wanted") - 1, size)
         place = uniform(F.lit(recipe.seed), F.col("epoch"), *map(F.col, UNIT))
         offered = settle(
             self.sized.where(F.col("size") > 0)
@@ -172,7 +173,7 @@ class _Plan:
             .join(self.per_source(self.sources.drop("source")), "source_hash")
             .withColumn("wanted", F.round("target").cast("long"))
             .where(F.col("wanted") > 0)
-            .withColumn("epoch", F.explode(F.sequence(F.lit(0), quotient(F.col("wanted") - 1, size))))
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), last_epoch)))
             .withColumn("place", place)
             .withColumn("block", F.col("epoch") * n_blocks + F.floor(F.col("place") * n_blocks))
             .withColumn("group", quotient(F.col("block"), BLOCKS_PER_GROUP))
@@ -180,17 +181,16 @@ class _Plan:
         )
         # The block that reaches the target is found in two steps, so that no running total has to
         # pass over all blocks of a large source.
-        chosen, undecided = [], offered
-        for step in ("group", "block"):
-            crossing = self.per_source(settle(_crossing(undecided, step)))
-            placed = undecided.drop("wanted").join(crossing, "source_no")
-            chosen.append(placed.where(F.col(step) < F.col("crossing")))
-            undecided = placed.where(F.col(step) == F.col("crossing")).drop("crossing")
-        whole_groups, whole_blocks, last_block = (
-            part.select(*UNIT, "epoch", "source_no", "block")
-            for part in (*chosen, _best_fill(undecided))
-        )
-        return whole_groups.union(whole_blocks).union(last_block)
+        group, block, crossing = F.col("group"), F.col("block"), F.col("crossing")
+        last_groups = self._with_crossing(offered, offered, "group").where(group == crossing)
+        placed = self._with_crossing(offered, last_groups, "block")
+        columns = [*UNIT, "epoch", "source_no", "block"]
+        last_blocks = _best_fill(placed.where(block == crossing))
+        return placed.where(block < crossing).select(columns).union(last_blocks.select(columns))
+
+    def _with_crossing(self, offered: DataFrame, undecided: DataFrame, step: str) -> DataFrame:
+        crossings = self.per_source(settle(_crossing(undecided, step)))
+        return offered.drop("wanted").join(crossings, "source_no")
 
     def _dealt(self, chosen: DataFrame) -> DataFrame:
         quotas = chosen.groupBy("source_no").agg((F.max("block") + 1).alias("count"))

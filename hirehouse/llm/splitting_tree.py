@@ -9,7 +9,8 @@ can be worked out without its siblings. All of it is built-in Spark functions.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.llm.expressions import let, quotient, total, uniform
+from hirehouse.functions.columns import let
+from hirehouse.llm.expressions import quotient, total, uniform
 
 # Outcomes further from the mean than this many standard deviations are rarer than a double can tell.
 TAIL = 12
