@@ -50,7 +50,7 @@ class Quantizer:
     def estimate(
         self, directions: np.ndarray, radius: np.ndarray, codes: Codes
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Unbiased squared distances from rotated queries to coded vectors, and their deviations."""
+        """Unbiased squared distances from rotated queries to codes, and their deviations."""
         signs = np.unpackbits(codes.signs, axis=1).astype(np.float32) * 2 - 1
         cosines = directions @ signs.T / (math.sqrt(self.bits) * codes.alignment)
         spread = np.sqrt((1 - codes.alignment**2) / (self.bits - 1)) / codes.alignment

@@ -113,11 +113,11 @@ def format_conversations(
     template: ChatTemplate = ChatTemplate(),
     loss_roles: tuple[str, ...] = ("assistant",),
 ) -> DataFrame:
-    """``[conv_id, formatted, loss_spans, escaped_turns]`` from rows ``[conv_id, turn, role, text]``.
+    """``[conv_id, formatted, loss_spans, escaped_turns]`` from ``[conv_id, turn, role, text]``.
 
-    ``loss_spans`` is the loss mask: the ``start``, from 0, and ``length`` in UTF-8 bytes of the text
-    of every turn in one of the ``loss_roles``. Each finished conversation is parsed once more and
-    compared with its source; the job fails rather than return one that differs, which can only
+    ``loss_spans`` is the loss mask: the ``start``, from 0, and ``length`` in UTF-8 bytes of the
+    text of every turn in one of the ``loss_roles``. Each finished conversation is parsed once more
+    and compared with its source; the job fails rather than return one that differs, which can only
     happen if the template's markers contain each other.
 
     A null role or text is empty. Turns are ordered by ``turn``, nulls last, and ties by role and

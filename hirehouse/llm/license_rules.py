@@ -122,7 +122,7 @@ WORDINGS = [
     ("json", "not evil", "the software shall be used for good not evil"),
     ("lgpl-2", "general public", f"gnu (?:lesser|library) general public {BY_THE_FSF} 2"),
     ("lgpl-3", "lesser", f"gnu lesser general public {BY_THE_FSF} 3"),
-    ("mit", "hereby granted", "hereby granted free of charge to any person obtaining a copy of this"),
+    ("mit", "granted", "hereby granted free of charge to any person obtaining a copy of this"),
     ("mit", "substantial portions", "included in all copies or substantial portions of the"),
     ("mpl-2", "source code form", "this source code form is subject to the terms of the mozilla"),
     ("ms-pl", "contributor", "if you bring a patent claim against any contributor over patents"),
@@ -141,6 +141,7 @@ WORDINGS = [
 # Names that settle which license is meant.
 VERSION = "(?:version |ver |v ?)?"
 ATTRIBUTION = "(?:creative commons|cc) attribution"
+NAMENSNENNUNG = "(?:creative commons |cc )?namensnennung"
 NO_DERIVATIVES = "no ?deriv(?:s|atives?)(?: works)?"
 NAMES = [
     ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause)(?: licen[cs]e)?"),
@@ -173,19 +174,19 @@ NAMES = [
     ("cc-by-nc", "cc by nc", "cc by nc"),
     ("cc-by-nc", "attribution", f"{ATTRIBUTION} non ?commercial"),
     ("cc-by-nc", "attribution", f"{ATTRIBUTION} pas d(?: |’)utilisation commerciale"),
-    ("cc-by-nc", "namensnennung", "(?:creative commons |cc )?namensnennung nicht ?kommerziell"),
-    ("cc-by-nc", "creative commons", "creative commons (?:atribución|reconocimiento) no ?comercial"),
+    ("cc-by-nc", "namensnennung", f"{NAMENSNENNUNG} nicht ?kommerziell"),
+    ("cc-by-nc", "commons", "creative commons (?:atribución|reconocimiento) no ?comercial"),
     ("cc-by-nc-nd", "cc by", "cc by (?:nc nd|nd nc)"),
     ("cc-by-nc-nd", "attribution", f"{ATTRIBUTION} non ?commercial {NO_DERIVATIVES}"),
     ("cc-by-nc-sa", "cc by nc", "cc by nc sa"),
     ("cc-by-nc-sa", "attribution", f"{ATTRIBUTION} non ?commercial share ?alike"),
     ("cc-by-nd", "cc by nd", "cc by nd"),
     ("cc-by-nd", "attribution", f"{ATTRIBUTION} {NO_DERIVATIVES}"),
-    ("cc-by-nd", "namensnennung", "(?:creative commons |cc )?namensnennung keine bearbeitung(?:en)?"),
+    ("cc-by-nd", "namensnennung", f"{NAMENSNENNUNG} keine bearbeitung(?:en)?"),
     ("cc-by-sa", "cc by sa", "cc by sa"),
     ("cc-by-sa", "attribution", f"{ATTRIBUTION} share ?alike"),
     ("cc-by-sa", "attribution", f"{ATTRIBUTION} partage dans les mêmes conditions"),
-    ("cc-by-sa", "namensnennung", "(?:creative commons |cc )?namensnennung weitergabe unter"),
+    ("cc-by-sa", "namensnennung", f"{NAMENSNENNUNG} weitergabe unter"),
     ("cc0", "cc0", "cc0(?: 1 0)?(?: universal)?(?: public domain dedication)?"),
     ("cc0", "zero", "(?:creative commons|cc) zero"),
     ("cddl", "common development", "common development and distribution licen[cs]e"),
@@ -215,7 +216,7 @@ NAMES = [
     ("hippocratic", "hippocratic", "hippocratic licen[cs]e"),
     ("ipl", "ibm public", "ibm public licen[cs]e"),
     ("isc", "isc", "isc licen[cs]ed?"),
-    ("lgpl-2", "general public", f"(?:gnu )?(?:lesser|library) general public licen[cs]e {VERSION}2"),
+    ("lgpl-2", "general", f"(?:gnu )?(?:lesser|library) general public licen[cs]e {VERSION}2"),
     ("lgpl-2", "lgpl", f"(?:gnu )?lgpl {VERSION}2"),
     ("lgpl-2", "lgplv2", "(?:gnu )?lgplv2"),
     ("lgpl-3", "lesser", f"(?:gnu )?lesser (?:general public licen[cs]e|gpl) {VERSION}3"),
@@ -293,7 +294,7 @@ RESERVATIONS = [
     ("no-redistribution", "not be", "(?:may|must) not be (?:published|reproduced|redistributed)"),
     ("no-redistribution", "no part", "no part of this ... may be reproduced"),
     ("non-commercial", "commercial", "for (?:personal (?:and )?)?non commercial (?:use|purposes)"),
-    ("non-commercial", "commercial use", "commercial use is (?:strictly )?(?:prohibited|forbidden)"),
+    ("non-commercial", "commercial", "commercial use is (?:strictly )?(?:prohibited|forbidden)"),
     ("proprietary", "proprietary", "proprietary and confidential|confidential and proprietary"),
     ("proprietary", "copying", "unauthori[sz]ed copying ... (?:prohibited|forbidden)"),
     ("proprietary", "end user", "end user licen[cs]e agreement"),
@@ -303,7 +304,8 @@ RESERVATIONS = [
 MENTIONS = [
     ("copyright", "copyright", r"copyright (?:c |© ?)?(?:19|20)\d\d"),
     ("copyright", "©", r"© (?:19|20)\d\d"),
-    ("public-domain", "public domain", "(?:released|placed|dedicated|is) (?:in|into|to) the public domain"),
+    ("public-domain", "public domain", "(?:released|placed|is) in(?:to)? the public domain"),
+    ("public-domain", "public domain", "dedicated to the public domain"),
     ("public-domain", "gemeinfrei", "(?:ist|sind) gemeinfrei"),
     ("public-domain", "domaine public", "dans le domaine public"),
     ("some-rights-reserved", "rights", "some rights reserved"),

@@ -52,8 +52,8 @@ def scan_licenses(
     are counted from 0. These columns are added, replacing any of the same name:
 
     - ``n_words``;
-    - ``n_base``, ``first_word``, ``last_word``, ``base_labels``: the number of places where a phrase
-      stands, the first and last such place or null, and the phrases' sorted labels;
+    - ``n_base``, ``first_word``, ``last_word``, ``base_labels``: the number of places where a
+      phrase stands, the first and last such place or null, and the phrases' sorted labels;
     - ``detections``: the rules' unsuppressed matches, with their spans in words;
     - ``labels``: the sorted labels of both;
     - ``score``: the highest priority found, from 0 to 1.

@@ -1,8 +1,8 @@
 """Document fingerprints as Merkle trees over paragraphs and sections, in built-in functions only.
 
 The leaves are the SHA-256 digests of a text's paragraphs, which are its lines. A section's digest
-covers its leaves, and the root covers the sections. Equal roots mean equal texts. Where roots differ,
-only the sections that differ are opened, and their leaves locate the edits.
+covers its leaves, and the root covers the sections. Equal roots mean equal texts. Where roots
+differ, only the sections that differ are opened, and their leaves locate the edits.
 
 A section ends after an empty line, or after a paragraph whose digest begins with one of
 ``SECTION_ENDS``. The cuts depend on content rather than position, so an inserted paragraph changes
@@ -34,7 +34,8 @@ def merkle_tree(text: Column) -> Column:
     """``struct<root, size, sections: array<struct<digest, paragraphs>>>`` for a text.
 
     A paragraph is ``struct<digest, number, size>``, numbered from 0. Sizes are bytes, counting one
-    line end per paragraph. Each level is hashed under its own prefix, so no text can pose as a node.
+    line end per paragraph. Each level is hashed under its own prefix, so no text can pose as a
+    node.
     """
     leaves = F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n"),

@@ -1,7 +1,7 @@
 """Mixing sources to target weights and dealing the mix over shards, in built-in functions only.
 
-1. The word budget is shared by weight. No source gives more than ``max_epochs`` times its size; what
-   it cannot give is shared among the others.
+1. The word budget is shared by weight. No source gives more than ``max_epochs`` times its size;
+   what it cannot give is shared among the others.
 2. Each epoch over a source permutes its documents by a seeded hash and cuts them into blocks. The
    source's quota is its whole epochs and as many blocks of the next as reach the target. The last
    block is filled document by document, so the target is met as nearly as whole documents allow.
@@ -34,9 +34,9 @@ BLOCKS_PER_GROUP = 2**14
 class Recipe:
     """What to mix, and how to lay it out.
 
-    ``weight`` is an expression over ``source`` and ``source_no``, its place from 0 among the sources
-    in code point order, null last. ``budget`` is the size of the mix as a multiple of the input's.
-    More than ``max_sources`` sources are an error, which bounds the per-source tables.
+    ``weight`` is an expression over ``source`` and ``source_no``, its place from 0 among the
+    sources in code point order, null last. ``budget`` is the size of the mix as a multiple of the
+    input's. More than ``max_sources`` sources are an error, which bounds the per-source tables.
     """
 
     weight: Column
@@ -82,8 +82,8 @@ def mix_documents(docs: DataFrame, recipe: Recipe, label_shards: bool = False) -
 def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
     """What ``mix_documents`` takes of every row, without moving the texts.
 
-    ``[doc_id, size, source_size, target, taken, source, shards]``: sizes are words, ``taken`` counts
-    repeats, and ``shards`` has the shard of each draw.
+    ``[doc_id, size, source_size, target, taken, source, shards]``: sizes are words, ``taken``
+    counts repeats, and ``shards`` has the shard of each draw.
     """
     plan = _Plan(docs, recipe)
     drawn = plan.draws.groupBy(UNIT).agg(F.sort_array(F.collect_list("shard")).alias("shards"))
@@ -104,7 +104,7 @@ def mix_report(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 class _Plan:
-    """The sizes of all rows, the targets of all sources, and ``draws``: ``[*UNIT, epoch, shard]``."""
+    """The rows' sizes, the sources' targets, and ``draws``: ``[*UNIT, epoch, shard]``."""
 
     def __init__(self, docs: DataFrame, recipe: Recipe):
         self._recipe = recipe
@@ -141,8 +141,9 @@ class _Plan:
     def _targets(self, totals: DataFrame, budget: float) -> DataFrame:
         """Add ``source_no`` and ``target``.
 
-        Sources fill up in the order of ceiling over weight. If those before one are full, the others
-        share the rest at some number of words per weight; the greatest of these is the true one.
+        Sources fill up in the order of ceiling over weight. If those before one are full, the
+        others share the rest at some number of words per weight; the greatest of these is the true
+        one.
         """
         by_name = Window.orderBy(F.col("source").asc_nulls_last())
         weight, ceiling = F.col("weight"), F.col("source_size") * self._recipe.max_epochs
@@ -204,7 +205,7 @@ class _Plan:
 
 
 def _crossing(offered: DataFrame, step: str) -> DataFrame:
-    """``[source_no, crossing, wanted]``: the step that reaches the target, and what it must give."""
+    """``[source_no, crossing, wanted]``: the step that reaches the target, and its part."""
     earlier = Window.partitionBy("source_no").orderBy(step)
     before = F.zeroifnull(F.sum("words").over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
     return (
@@ -217,7 +218,7 @@ def _crossing(offered: DataFrame, step: str) -> DataFrame:
 
 
 def _best_fill(last_blocks: DataFrame) -> DataFrame:
-    """From each block, every document that still fits, then the least other if that comes nearer."""
+    """From each block, every document that still fits, then the least other if that is nearer."""
     entries = F.col("entries")
 
     def state(wanted: Column, taken: Column, spare: Column) -> Column:

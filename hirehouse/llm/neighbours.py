@@ -29,7 +29,7 @@ FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.flo
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """``size`` rows of ``[vec_id, embedding, signs, radius, alignment]``, and how they were coded."""
+    """``size`` rows of ``[vec_id, embedding, signs, radius, alignment]``, and their quantizer."""
 
     rows: DataFrame
     size: int
@@ -39,8 +39,8 @@ class VectorIndex:
 def build_index(vectors: DataFrame, bits: int | None = None, seed: int = 0) -> VectorIndex:
     """Code every usable row of ``[vec_id, embedding]`` around the mean of them all.
 
-    A row takes no part if its id or vector is null, if the vector is empty, zero, or holds a null or
-    a number that is not finite, or if its length is not the commonest. Repeated rows are all
+    A row takes no part if its id or vector is null, if the vector is empty, zero, or holds a null
+    or a number that is not finite, or if its length is not the commonest. Repeated rows are all
     indexed. Other columns are ignored.
     """
     ship_library(vectors.sparkSession)
@@ -64,11 +64,11 @@ def build_index(vectors: DataFrame, bits: int | None = None, seed: int = 0) -> V
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 10, margin: float = 2.5) -> DataFrame:
-    """``[query_id, rank, vec_id, score]``: the ``k`` nearest found for each ``[vec_id, embedding]``.
+    """``[query_id, rank, vec_id, score]``: the ``k`` nearest to each ``[vec_id, embedding]``.
 
-    ``score`` is the exact distance in double precision, and ties go to the smaller id. Rows with the
-    query's own id are left out. ``margin`` is the error bound in standard deviations; a larger one
-    measures more vectors and misses fewer.
+    ``score`` is the exact distance in double precision, and ties go to the smaller id. Rows with
+    the query's own id are left out. ``margin`` is the error bound in standard deviations; a larger
+    one measures more vectors and misses fewer.
 
     Queries that the index would not take have no result. An id that is asked for more than once is
     searched once, with the least of its vectors. An empty index or no queries give no rows.

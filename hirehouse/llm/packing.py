@@ -34,8 +34,8 @@ def pack_documents(
     """Tokenize ``[doc_id, text]``, end each document with ``end_id``, and pack by sum of squares.
 
     Returns a row per piece: ``[doc_id, doc_tokens, start, length, sequence_id, offset, ids]``. The
-    piece holds ``length`` of the document's ``doc_tokens`` from ``start`` on, and lies at ``offset``
-    in its sequence. ``ids`` are little-endian unsigned 32-bit numbers.
+    piece holds ``length`` of the document's ``doc_tokens`` from ``start`` on, and lies at
+    ``offset`` in its sequence. ``ids`` are little-endian unsigned 32-bit numbers.
 
     Each task packs the rows that it reads, as they come, so nothing is shuffled. A document that
     fits a sequence is cut only to close the windows still open at the end of a task, or when more
@@ -72,7 +72,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, length: int = 1024, pad_id: int = 0) -> DataFrame:
-    """``[sequence_id, ids, offsets, n_tokens]``: each padded sequence and where its pieces begin."""
+    """``[sequence_id, ids, offsets, n_tokens]``: padded sequences, and where pieces begin."""
     padding = F.lit(np.array([pad_id], TOKEN).tobytes())
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces")
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))

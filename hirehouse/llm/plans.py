@@ -61,7 +61,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str | None = No
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, every: int = 100) -> DataFrame:
-    """The ten nearest neighbours, among all vectors, of each whose id is a multiple of ``every``."""
+    """The ten nearest of all vectors to each one whose id is a multiple of ``every``."""
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % every == 0)
     return neighbours.search(neighbours.build_index(vectors), queries)

@@ -75,7 +75,7 @@ def rare_prefixes(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
                 yield from _questions(batch[part], block_id, width, bucket_bits).to_batches()
 
     parcel = from_arrow_schema(PARCEL)
-    summary = ", ".join(f"{name} long" for name in SUMMARY.names)
+    result = "".join(f"{name} long, " for name in SUMMARY.names) + "prefix array<long>"
     # Sorted, so that a task which is run again forms the same blocks and sends the same parcels.
     return (
         texts.sortWithinPartitions(KEY)
@@ -83,7 +83,7 @@ def rare_prefixes(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
         .groupBy("bucket")
         .applyInArrow(_answers, parcel)
         .groupBy("block")
-        .applyInArrow(lambda answers: _prefixes(answers, threshold), f"{summary}, prefix array<long>")
+        .applyInArrow(lambda answers: _prefixes(answers, threshold), result)
     )
 
 

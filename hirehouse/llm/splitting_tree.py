@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hirehouse.functions.columns import let
 from hirehouse.llm.expressions import quotient, total, uniform
 
-# Outcomes further from the mean than this many standard deviations are rarer than a double can tell.
+# Outcomes over this many standard deviations from the mean are too rare ever to be drawn.
 TAIL = 12
 LEVELS_PER_STAGE = 6
 
@@ -58,8 +58,8 @@ def multivariate_hypergeometric(counts: Column, draws: Column, seed: Column) ->
 def hypergeometric(population: Column, marked: Column, draws: Column, seed: Column) -> Column:
     """The number of marked items among ``draws`` from a population, without replacement.
 
-    One pass over the outcomes builds each log-probability from the one before, and keeps the outcome
-    for which it is greatest after adding Gumbel noise.
+    One pass over the outcomes builds each log-probability from the one before, and keeps the
+    outcome for which it is greatest after adding Gumbel noise.
     """
     mean = draws * (marked / F.greatest(population, F.lit(1)))
     reach = TAIL * (F.sqrt(mean) + 1)

@@ -180,7 +180,8 @@ def _parcels(stretches: np.ndarray, buckets: int) -> pa.RecordBatch:
     bucket = np.concatenate([originals["anchor"] % buckets, ~(place % buckets)]).view(np.int64)
     order = np.argsort(bucket, kind="stable")
     heads, lengths = arrays.runs(arrays.changes(bucket[order]))
-    packed = arrays.pack(np.concatenate([originals, repeats]).take(order), arrays.bounds_of(lengths))
+    by_bucket = np.concatenate([originals, repeats]).take(order)
+    packed = arrays.pack(by_bucket, arrays.bounds_of(lengths))
     return pa.record_batch({"bucket": bucket[order[heads]], "stretches": packed})
 
 

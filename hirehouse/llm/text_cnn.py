@@ -1,7 +1,7 @@
 """A convolutional text classifier in NumPy.
 
-After Kim, "Convolutional Neural Networks for Sentence Classification". A word's vector is the sum of
-two hashed embeddings, of the word and of its stem. Filters of several widths slide over a whole
+After Kim, "Convolutional Neural Networks for Sentence Classification". A word's vector is the sum
+of two hashed embeddings, of the word and of its stem. Filters of several widths slide over a whole
 text, the greatest response of each is kept, and a linear layer turns those into a logit.
 """
 
@@ -119,7 +119,7 @@ class TextCnn:
             responses = self._convolve(padded[low : low + WORDS_AT_ONCE + self._padding])[1]
             high = low + responses.shape[-1]
             responses[..., ~is_start[low:high]] = -np.inf
-            texts = np.arange(np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, high))
+            texts = slice(np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, high))
             peaks = np.maximum.reduceat(responses, np.maximum(starts[texts] - low, 0), axis=-1)
             pooled[texts] = np.maximum(pooled[texts], np.moveaxis(peaks, -1, 0))
         return self._head(pooled)[1]
@@ -131,7 +131,8 @@ class TextCnn:
         bounds = arrays.bounds_of([len(text) for text in texts])
         padded, starts, lengths = self._padded(np.concatenate(texts), bounds)
         vectors, responses = self._convolve(padded)
-        peaks = np.stack([a + responses[..., a : a + n].argmax(-1) for a, n in zip(starts, lengths)])
+        spans = zip(starts, starts + lengths)
+        peaks = np.stack([start + responses[..., start:end].argmax(-1) for start, end in spans])
         pooled = np.take_along_axis(responses[None], peaks[..., None], -1)[..., 0]
         active, logits = self._head(pooled)
 
@@ -153,7 +154,7 @@ class TextCnn:
         return np.split(self.rows_of(np.concatenate(hashed)), ends[:-1])
 
     def _padded(self, rows: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The texts with zeros after each, and the first place and number of places for a filter."""
+        """The texts with zeros after each, and where and at how many places filters apply."""
         lengths = np.maximum(np.diff(bounds), 1)
         starts = arrays.bounds_of(lengths + self._padding)
         padded = np.zeros((starts[-1], HASHES_PER_WORD), np.int32)

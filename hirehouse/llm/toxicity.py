@@ -124,7 +124,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, labels: DataFrame) ->
 
 
 def calibrate(judged: DataFrame, labels: DataFrame) -> dict[str, float]:
-    """The best threshold per language for ``[doc_id, logit, language]``, from every labelled row."""
+    """The best threshold per language for ``[doc_id, logit, language]``, from all labelled rows."""
     step = F.greatest(F.least(F.floor(F.col("logit") / STEP), F.lit(MAX_STEPS)), F.lit(-MAX_STEPS))
     counted = judged.join(_one_label_each(labels), "doc_id").groupBy("language", "toxic", step)
     histograms = defaultdict(lambda: np.zeros((2, 2 * MAX_STEPS + 1)))

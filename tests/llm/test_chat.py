@@ -60,7 +60,7 @@ def test_only_conflicting_turns_are_escaped(spark):
 
 
 def test_nulls_ties_repeats_and_long_conversations(spark):
-    odd = [(None, "z", "last"), (0, "user", "b"), (0, "user", "a"), (1, None, None), (0, "user", "a")]
+    odd = [(None, "z", "last"), (1, None, None), *((0, "user", text) for text in "baa")]
     long = [(2, turn, "assistant", "x" * (10**6 if turn == 9 else 5)) for turn in range(20_000)]
     found = read_back(spark, [(None, *row) for row in odd] + long)
     in_order = [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("z", "last")]

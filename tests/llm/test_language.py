@@ -31,9 +31,8 @@ def test_a_profile_is_the_sum_of_products_of_permuted_letter_vectors(monkeypatch
     single = language.Encoder(256, ngram=1)
     vectors = {" ": profile(single, "")}
     vectors |= {letter: profile(single, letter) - 2 * vectors[" "] for letter in "abn"}
-    text = " banana ab "
-    trigrams = zip(text, text[1:], text[2:])
-    bound = [np.roll(vectors[a], 128) * np.roll(vectors[b], 64) * vectors[c] for a, b, c in trigrams]
+    text = [vectors[letter] for letter in " banana ab "]
+    bound = [np.roll(a, 128) * np.roll(b, 64) * c for a, b, c in zip(text, text[1:], text[2:])]
     assert set(vectors["a"]) == {-1, 1}
     assert np.array_equal(profile(language.Encoder(256), "BANANA, 42 ab"), np.sum(bound, axis=0))
 

@@ -47,7 +47,7 @@ def test_the_keyword_filter_changes_no_result(scanner):
         for rule in RULES
         for match in licenses.compile_rule(rule).finditer(text)
     )
-    assert [found.label for found in scanner.scan(raw)["detections"]] == [d.label for d in unfiltered]
+    assert [d.label for d in scanner.scan(raw)["detections"]] == [d.label for d in unfiltered]
     assert [rule for rule in RULES if rule.keyword not in rule.pattern] == []
 
 

@@ -20,8 +20,8 @@ def corpus():
     chance = random.Random(0)
     sources = ["hot"] * 6 + ["Zed", "a", "a", "é", None]
     rows = [(n, prose(chance.randint(1, 30), n), chance.choice(sources)) for n in range(600)]
-    odd = [(600, None, "a"), (601, " ", "blank"), (None, "no id", "hot"), (603, prose(900, 0), "hot")]
-    return [*rows, *odd, rows[0]]
+    odd = [(600, None, "a"), (601, " ", "blank"), (None, "no id", "hot")]
+    return [*rows, *odd, (603, prose(900, 0), "hot"), rows[0]]
 
 
 def reshared(sizes, weights, budget, epochs):
@@ -50,7 +50,7 @@ def test_the_tree_meets_quotas_and_capacities_exactly(spark, shards):
     quotas = {0: 1000, 1: 1, 2: 0, 3: 77}
     table = local_rows(spark, quotas.items(), "source_no int, count long")
     dealt = rows_of(splitting_tree.deal_blocks(table, shards, seed=3))
-    blocks = [(shard, source, first + n) for shard, source, first, count in dealt for n in range(count)]
+    blocks = [(shard, s, first + n) for shard, s, first, count in dealt for n in range(count)]
     sizes = Counter(shard for shard, _, _ in blocks)
     assert sorted(b[1:] for b in blocks) == [(s, n) for s, q in quotas.items() for n in range(q)]
     assert set(sizes) == set(range(shards))
@@ -70,7 +70,8 @@ def test_the_mix_meets_reshared_targets_however_the_rows_are_partitioned(spark,
     targets = reshared(sizes, weights, 1.5 * sum(sizes.values()), 2)
     assert len(report) == len(rows)
     for row in report:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert row.taken in (0, row.size, 2 * row.size)
         taken[row.source] += row.taken
     assert all(abs(taken[source] - target) <= 30 for source, target in targets.items())
@@ -85,9 +86,10 @@ def test_the_mix_meets_reshared_targets_however_the_rows_are_partitioned(spark,
 def test_unnamed_sources_give_nothing_and_columns_pass_through(spark):
     rows = [(1, "a b", "kept"), (2, "c d", "other"), (3, "e", None)]
     recipe = mixing.Recipe(mixing.weights_by_name({"kept": 1, None: 1}), budget=5)
-    assert bag_of(mixing.mix_documents(docs_of(spark, rows, SOURCED_DDL), recipe)) == Counter(rows[::2])
+    docs = docs_of(spark, rows, SOURCED_DDL)
+    assert bag_of(mixing.mix_documents(docs, recipe)) == Counter(rows[::2])
     with pytest.raises(HirehouseError, match="max_sources"):
-        mixing.mix_report(docs_of(spark, rows, SOURCED_DDL), replace(recipe, max_sources=2))
+        mixing.mix_report(docs, replace(recipe, max_sources=2))
 
 
 def test_an_empty_table_gives_an_empty_mix(spark):

@@ -14,7 +14,7 @@ from hirehouse.llm.plans import default_tokenizer
 from hirehouse.llm.sum_of_squares import Piece, SumOfSquaresPacker
 from tests.llm.corpus import docs_of, prose, with_clutter
 
-PARTS = [" ", "  ", "\n", "\t", "\u00a0", "\u2009", "\x85", "a", "é", "語", "'s", "7", "<|endoftext|>"]
+PARTS = [*" \n\t\u00a0\u2009\x85aé語7", "  ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
@@ -56,7 +56,7 @@ def test_windows_hold_every_token_once(lengths, max_open):
     pieces = [Piece(number, 0, np.arange(length)) for number, length in enumerate(lengths)]
     windows = [window for piece in pieces for window in packer.add(piece)] + list(packer.close())
     sizes = [sum(len(piece.ids) for piece in window) for window in windows]
-    placed = [(p.document, p.start + at, i) for w in windows for p in w for at, i in enumerate(p.ids)]
+    placed = [(p.document, *at) for w in windows for p in w for at in enumerate(p.ids, p.start)]
     assert sorted(placed) == [(n, at, at) for n, size in enumerate(lengths) for at in range(size)]
     assert all(0 < size <= 16 for size in sizes)
     if max_open >= len(lengths):
@@ -68,7 +68,7 @@ def test_sequences_give_back_every_document(spark):
     rows += [(60, None), (61, prose(3000, 0)), (None, "no id"), (5, rows[5][1])]
     docs = with_clutter(docs_of(spark, rows), "ids", "length")
     pieces = packing.pack_documents(docs, default_tokenizer(), length=64).cache()
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(pieces, 64, 7).collect()}
+    sequences = {s.sequence_id: s for s in packing.assemble_sequences(pieces, 64, 7).collect()}
 
     plain, found, filled = Tokenizer.from_file(default_tokenizer()), Counter(), defaultdict(int)
     for piece in pieces.orderBy("sequence_id", "offset").collect():

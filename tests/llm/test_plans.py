@@ -53,7 +53,7 @@ def test_neighbour_recall(spark, sample_dir):
         for query_id, query in zip(ids[ids % 100 == 0], vectors[ids % 100 == 0])
         for other in ids[np.argsort(np.linalg.norm(vectors - query, axis=1))[1:11]]
     }
-    found = {(row.query_id, row.vec_id) for row in plans.nearest_vectors(spark, sample_dir).collect()}
+    found = set(bag_of(plans.nearest_vectors(spark, sample_dir).select("query_id", "vec_id")))
     assert len(found & truth) >= 0.95 * len(truth)
 
 
@@ -100,7 +100,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     texts |= {35: f"{own_words} {texts[2]}", 36: " ".join(texts[3].split()[:60])}
     texts |= {37: speech("aa", 5000, 98), None: speech("aa", 30, 97)}
     sources = ["x", "y", None]
-    rows = [(n, text, "aa" if n else None, sources[(n or 0) % 3], None) for n, text in texts.items()]
+    rows = [(n, t, "aa" if n else None, sources[(n or 0) % 3], None) for n, t in texts.items()]
     docs = with_clutter(docs_of(spark, [*rows, rows[5]], DOCUMENT_DDL), "score", "shard", "cut")
     columns, results = docs.columns, []
     for name, stage in corpus_pipeline.STAGES:

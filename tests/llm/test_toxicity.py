@@ -46,8 +46,8 @@ def test_logits_equal_a_plain_convolution_however_the_work_is_cut(monkeypatch):
         vectors = np.pad(network.embeddings[text].sum(axis=1), ((0, 4), (0, 0)))
         places = range(max(len(text), 1))
         pooled = [
-            np.max([np.einsum("wfd,wd->f", kernel, vectors[at : at + len(kernel)]) for at in places], 0)
-            for kernel in network.kernels
+            np.max([np.einsum("wfd,wd->f", k, vectors[at : at + len(k)]) for at in places], axis=0)
+            for k in network.kernels
         ]
         expected.append((np.maximum(pooled + network.biases, 0) * network.output).sum())
     assert logits_of(network, texts) == pytest.approx(expected, abs=1e-5)
