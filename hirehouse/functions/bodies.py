@@ -56,7 +56,7 @@ def value_of(record: Column, key: str) -> Column:
 
 
 def table_name(body: Column, parsed: Column) -> Column:
-    """The body's ``table`` if it is a string. Where ``parse`` leaves doubt, the body is read again."""
+    """The body's ``table`` if it is a string. In case of doubt, the body is read again."""
     marked = _document(mark_strings(body), f"`{MARKED_TABLE}`: string")[MARKED_TABLE]
     is_string = ~parsed["table"].rlike(MAYBE_NO_STRING)
     return F.when(is_string, parsed["table"]).otherwise(let(marked, unmark))

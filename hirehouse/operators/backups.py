@@ -86,7 +86,7 @@ class Backups:
         return self._register(table, [snapshot_id])[0]
 
     def save_history(self, table: str, history: DataFrame) -> list[Snapshot]:
-        """Store many snapshots from rows with a ``snapshot_id``, in one pass and one catalog write."""
+        """Store rows with a ``snapshot_id`` as snapshots, in one pass and one catalog write."""
         self._require_declared(table)
         draft = files.child(self.folder, f"_incoming-{uuid4().hex}")
         # In hex, any id makes a folder name that reads back as the same text.
@@ -150,8 +150,8 @@ class Backups:
     def restore_all(self, store: Store) -> DataFrame:
         """Restore every declared table from its newest timestamped snapshot; safe to repeat.
 
-        A table that has none is left as it is, and a failure stops no other. Returns the same columns
-        as ``back_up_all``, with the rows counted in the restored table.
+        A table that has none is left as it is, and a failure stops no other. Returns the same
+        columns as ``back_up_all``, with the rows counted in the restored table.
         """
         report = []
         for name in self.tables:

@@ -59,7 +59,8 @@ class StoredReport:
         if not self._ledger.log.exists():
             return self._counts(posted_hires(requests))
         if fits_broadcast(unseen, n_unseen):
-            return self._counts(posted_hires(requests.join(F.broadcast(unseen), "batch_id", "semi")))
+            new_requests = requests.join(F.broadcast(unseen), "batch_id", "semi")
+            return self._counts(posted_hires(new_requests))
         hires = posted_records(requests, HIRES, HIRE_SCHEMA).select("batch_id", "record.*")
         per_batch = count_hires(hires, "batch_id", "year", "quarter", "department_id", "job_id")
         named = with_names(per_batch.join(unseen, "batch_id", "semi"), *self._dimensions)

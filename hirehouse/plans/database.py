@@ -67,7 +67,7 @@ def database_hiring_quarterly(
 def database_departments_above_average(
     spark: SparkSession, data_dir: str, database: Database | None = None, year: int = DEFAULT_YEAR
 ) -> DataFrame:
-    """Upload hires and departments, and find a year's above-average ones from the database's join."""
+    """Upload hires and departments, and find a year's above-average ones from their join there."""
     tables = _upload(Dataset(spark, data_dir), database, HIRES, DEPARTMENTS)
     return pushdown.departments_above_average(*tables, year)
 
@@ -75,7 +75,7 @@ def database_departments_above_average(
 def database_migrate_all_tables(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
-    """Load the three extracts into new database tables, and count lines read, loaded and dropped."""
+    """Load the three extracts into new database tables, and account for every line."""
     data = Dataset(spark, data_dir)
     return migrate_extracts(data, data.schemas(), _own_tables(spark, database))
 

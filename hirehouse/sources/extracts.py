@@ -36,8 +36,8 @@ def content(line: Column | str) -> Column:
 class Extracts:
     """One extract file, or a folder of them at any depth, each named by its path in the folder.
 
-    With ``in_parts``, each extract is itself a folder ``file_name=(<name>)`` of part files, which is
-    how many tasks write one large extract together.
+    With ``in_parts``, each extract is itself a folder ``file_name=(<name>)`` of part files, which
+    is how many tasks write one large extract together.
     """
 
     spark: SparkSession
@@ -63,7 +63,7 @@ class Extracts:
         return {name: sorted(found[name]) for name in sorted(found)}
 
     def lines(self, only: Sequence[str] | None = None) -> DataFrame:
-        """``[file_name, line]`` for every line, blank ones included, or for those of some ``paths``."""
+        """``[file_name, line]`` for all lines, blank ones included, or ``only`` some files'."""
         return self._scan(self.spark.read, only=only)
 
     def placed_lines(self) -> DataFrame:

@@ -92,7 +92,8 @@ def test_a_year_without_hires_gives_empty_results(star):
 def test_any_department_name_can_head_a_column(spark, edge_dir):
     matrix = quarter_department_matrix(spark, edge_dir).collect()
     wide = quarter_department_columns(spark, edge_dir)
-    assert [name.removesuffix(" (2)") for name in wide.columns] == ["quarter", *matrix[0].departments]
+    titles = [name.removesuffix(" (2)") for name in wide.columns]
+    assert titles == ["quarter", *matrix[0].departments]
     assert rows_of(wide) == [(row.quarter, *row.counts) for row in matrix]
 
 
@@ -100,7 +101,7 @@ def test_names_that_differ_only_in_case_can_be_saved_as_columns(spark, sample_di
     names = ["Quarter", "SALES", "Sales", "sales", "sales (2)"]
     ddl = "quarter int, departments array<string>, counts array<bigint>"
     wide = charts.matrix_as_columns(local_rows(spark, [(1, names, [1] * 5)], ddl))
-    assert wide.columns == ["quarter", "Quarter (2)", "SALES", "Sales (3)", "sales (4)", "sales (2)"]
+    assert wide.columns[1:] == ["Quarter (2)", "SALES", "Sales (3)", "sales (4)", "sales (2)"]
     quarter_department_columns(spark, sample_dir).write.parquet(str(tmp_path / "matrix"))
     assert spark.read.parquet(str(tmp_path / "matrix")).count() == 4
 

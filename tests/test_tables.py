@@ -154,7 +154,7 @@ def test_every_row_meets_one_range_even_under_a_collation(rows, unsampled, share
         sample = connection.execute("SELECT char(39) || a || char(39), b FROM t ORDER BY a, b")
         predicates = range_predicates(["a", "b"], sample.fetchall(), share)
         connection.executemany("INSERT INTO t VALUES (?, ?)", unsampled)
-        found = [row for p in predicates for row in connection.execute(f"SELECT * FROM t WHERE {p}")]
+        found = [r for p in predicates for r in connection.execute(f"SELECT * FROM t WHERE {p}")]
     assert Counter(found) == Counter(rows + unsampled)
 
 
