@@ -8,6 +8,10 @@
    linked node, with its number of links and one node that it is connected to, never the pairs.
 5. Connected components join what the tasks found.
 
+Counting links takes work for each one. Where only the groups matter, a cell's first shard alone is
+searched by all others, and the nodes of the largest resulting component are not compared with each
+other any further. A huge group of near copies then costs work in proportion to its size.
+
 Shingles are compared through 64-bit hashes, and whole sets through 128 bits.
 """
 
@@ -16,9 +20,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirehouse.functions.columns import sum_where
 from hirehouse.llm import arrays, documents
 from hirehouse.llm.cluster import settle, ship_library
 from hirehouse.llm.divide_skip import InvertedIndex
@@ -28,6 +33,7 @@ from hirehouse.operators.identity import least_connected
 from hirehouse.operators.skew import broadcast_if_small
 
 DIGEST = ["digest_a", "digest_b"]
+FOUND = "node long, root long, links long"
 SHARD_NODES = 256
 SHARD_SHINGLES = 500_000
 
@@ -45,7 +51,7 @@ def similarity_groups(docs: DataFrame, width: int = 5, threshold: float = 0.8) -
     id are separate. A null id names a component only if it has no other. Other columns are ignored.
     """
     null_id = F.lit(documents.NULL_ID_ORDER)
-    return _grouped(docs, width, threshold).select(
+    return _grouped(docs, width, threshold, every_link=True).select(
         F.nullif("doc_order", null_id).alias("doc_id"),
         "n_shingles",
         F.nullif("leader.doc_order", null_id).alias("component_id"),
@@ -58,13 +64,17 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Of repeated rows one stays, even if they have no words. Columns pass through unchanged.
     """
-    leaders = _grouped(docs, width, threshold).where(F.col("leader") == F.struct(*KEY))
+    grouped = _grouped(docs, width, threshold, every_link=False)
+    leaders = grouped.where(F.col("leader") == F.struct(*KEY))
     distinct = documents.wrap(docs, *documents.key_columns()).dropDuplicates(KEY)
     return documents.unwrap(distinct.join(leaders.select(KEY).distinct(), KEY, "left_semi"))
 
 
-def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
-    """``[*KEY, n_shingles, n_links, leader]``, where ``leader`` is the component's least key."""
+def _grouped(docs: DataFrame, width: int, threshold: float, every_link: bool) -> DataFrame:
+    """``[*KEY, n_shingles, n_links, leader]``, where ``leader`` is the component's least key.
+
+    Without ``every_link`` the components are the same, but ``n_links`` may fall short.
+    """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     ship_library(docs.sparkSession)
@@ -81,17 +91,14 @@ def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    found = settle(
-        texts.join(broadcast_if_small(_placements(nodes)), KEY)
-        .dropDuplicates(["node"])
-        .select("node", "copies", "text", F.col("places.cell").alias("cells"), F.inline("places"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .withColumns(
-            {"indexed": F.least("shard", "other"), "asking": F.greatest("shard", "other")}
-        )
-        .groupBy("cell", "indexed", "asking")
-        .applyInArrow(lambda task: _search(task, width, ratio), "node long, root long, links long")
-    )
+    members = _cell_members(nodes)
+
+    def search(places: DataFrame) -> DataFrame:
+        return _search_cells(texts, nodes, places, width, ratio)
+
+    found = search(_places(members, first_shard_only=not every_link))
+    if not every_link and not (unresolved := _unresolved(members, found)).isEmpty():
+        found = found.union(search(_places(unresolved)))
     known = broadcast_if_small(_linked_sets(nodes, found))
     return rows.join(known, DIGEST, "left").select(
         *KEY,
@@ -101,8 +108,8 @@ def _grouped(docs: DataFrame, width: int, threshold: float) -> DataFrame:
     )
 
 
-def _placements(nodes: DataFrame) -> DataFrame:
-    """``[*KEY, node, copies, places]`` for nodes that may link: their cells and shards in those."""
+def _cell_members(nodes: DataFrame) -> DataFrame:
+    """``[cell, node, n_shingles, is_open]`` for the nodes that may link. All start out open."""
     postings = nodes.select("node", "n_shingles", F.explode("prefix").alias("token"))
     cell_of_token = (
         postings.groupBy("token")
@@ -110,29 +117,83 @@ def _placements(nodes: DataFrame) -> DataFrame:
         .where(F.col("cell") < F.col("greatest"))
         .select("token", "cell")
     )
-    members = settle(
-        postings.join(cell_of_token.hint("rebalance"), "token").drop("token").distinct()
+    members = postings.join(cell_of_token.hint("rebalance"), "token").drop("token").distinct()
+    return settle(members).withColumn("is_open", F.lit(True))
+
+
+def _places(members: DataFrame, first_shard_only: bool = False) -> DataFrame:
+    """``[node, places]``: each cell of a node, its shard there, and how many shards it meets.
+
+    Open members come first and meet all others. The rest are known to be connected, so they meet
+    only the open ones.
+    """
+    is_open, n_open, n_closed = F.col("is_open"), F.col("n_open"), F.col("n_closed")
+    cells = members.groupBy("cell").agg(
+        _shards_for(is_open).alias("n_open"), _shards_for(~is_open).alias("n_closed")
+    )
+    spread = F.xxhash64("node")
+    shard = F.when(is_open, F.pmod(spread, n_open)).otherwise(n_open + F.pmod(spread, n_closed))
+    meets = F.when(is_open, n_open + n_closed).otherwise(n_open)
+    if first_shard_only:
+        meets = F.when(shard == 0, meets).otherwise(1)
+    place = F.struct("cell", shard.alias("shard"), meets.alias("meets"))
+    placed = members.join(cells.hint("rebalance"), "cell").where(n_open > 0)
+    return placed.groupBy("node").agg(F.collect_list(place).alias("places"))
+
+
+def _shards_for(chosen: Column) -> Column:
+    """The number of shards that the chosen members of a cell fill."""
+    by_shingles = sum_where("n_shingles", chosen) / SHARD_SHINGLES
+    return F.ceil(F.greatest(F.count_if(chosen) / SHARD_NODES, by_shingles))
+
+
+def _search_cells(
+    texts: DataFrame, nodes: DataFrame, places: DataFrame, width: int, threshold: Fraction
+) -> DataFrame:
+    """``[node, root, links]`` from a task per pair of shards, which gets one text of each node."""
+    placed = places.join(nodes, "node").select("first.*", "node", "copies", "places")
+    return settle(
+        texts.join(broadcast_if_small(placed), KEY)
+        .dropDuplicates(["node"])
+        .select("node", "copies", "text", F.col("places.cell").alias("cells"), F.inline("places"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("meets") - 1)))
+        .withColumn("indexed", F.least("shard", "other"))
+        .withColumn("asking", F.greatest("shard", "other"))
+        .groupBy("cell", "indexed", "asking")
+        .applyInArrow(lambda task: _search(task, width, threshold), FOUND)
     )
-    load = F.greatest(F.count("*") / SHARD_NODES, F.sum("n_shingles") / SHARD_SHINGLES)
-    cells = members.groupBy("cell").agg(F.ceil(load).alias("shards"))
-    place = F.struct("cell", "shards", F.pmod(F.xxhash64("node"), "shards").alias("shard"))
-    return (
-        members.join(cells.hint("rebalance"), "cell")
-        .groupBy("node")
-        .agg(F.collect_list(place).alias("places"))
-        .join(nodes, "node")
-        .select("first.*", "node", "copies", "places")
+
+
+def _unresolved(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members of cells with several shards, open unless in the cell's largest component."""
+    shards = members.groupBy("cell").agg(_shards_for(F.lit(True)).alias("shards"))
+    crowded = settle(shards.where(F.col("shards") > 1))
+    if crowded.isEmpty():
+        return members.limit(0)
+    labelled = (
+        members.join(crowded, "cell", "left_semi")
+        .join(_roots(found), "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
     )
+    sizes = labelled.groupBy("cell", "root").count()
+    largest = sizes.groupBy("cell").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
+    is_open = (F.col("root") != F.col("largest")).alias("is_open")
+    marked = labelled.join(largest.hint("rebalance"), "cell")
+    return settle(marked.select("cell", "node", "n_shingles", is_open))
+
+
+def _roots(found: DataFrame) -> DataFrame:
+    """``[node, root]`` for each node that is connected to a lesser one."""
+    ends = F.greatest("node", "root").alias("high"), F.least("node", "root").alias("low")
+    return least_connected(found.select(*ends)).toDF("node", "root")
 
 
 def _linked_sets(nodes: DataFrame, found: DataFrame) -> DataFrame:
     """``[*DIGEST, n_links, leader]`` for the sets that have a copy or a link."""
-    ends = F.greatest("node", "root").alias("high"), F.least("node", "root").alias("low")
-    roots = least_connected(found.select(*ends)).toDF("node", "root")
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     linked = (
         nodes.join(links, "node", "left")
-        .join(roots, "node", "left")
+        .join(_roots(found), "node", "left")
         .select(
             *DIGEST,
             "first",

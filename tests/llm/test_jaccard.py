@@ -75,6 +75,14 @@ def test_groups_and_link_counts_equal_brute_force(spark, monkeypatch, width, thr
     )
 
 
+def test_skipping_connected_nodes_loses_no_connection(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "SHARD_NODES", 3)
+    rows = corpus()[:-4]
+    kept = jaccard.drop_near_duplicates(docs_of(spark, rows), width=3, threshold=0.9)
+    leaders = {(component_id,) for _, _, component_id, _ in brute_force(rows, 3, 0.9)}
+    assert bag_of(kept.select("doc_id")) == Counter(leaders)
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_itself_links(spark):
     rows = [(7, "a b c d e"), (3, "a b c d"), (9, "a b c"), (3, "a b c d"), (5, None), (6, None)]
     kept = jaccard.drop_near_duplicates(with_clutter(docs_of(spark, rows)), width=1, threshold=0.8)
