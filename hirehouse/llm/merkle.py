@@ -7,6 +7,9 @@ differ, only the sections that differ are opened, and their leaves locate the ed
 A section ends after an empty line, or after a paragraph whose digest begins with one of
 ``SECTION_ENDS``. The cuts depend on content rather than position, so an inserted paragraph changes
 one section and leaves the later ones as they were.
+
+Each leaf also notes short hashes of its sentences. They play no part in equality, and only tell how
+much of an edited paragraph is still there, which matters for texts with few line breaks.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +21,7 @@ from hirehouse.llm.expressions import runs, total
 
 # Two of the sixteen hex digits, for sections of eight paragraphs on average.
 SECTION_ENDS = ("0", "1")
+SENTENCE_GAP = " (?<=[.!?] )"
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
@@ -33,16 +37,17 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
 def merkle_tree(text: Column) -> Column:
     """``struct<root, size, sections: array<struct<digest, paragraphs>>>`` for a text.
 
-    A paragraph is ``struct<digest, number, size>``, numbered from 0. Sizes are bytes, counting one
-    line end per paragraph. Each level is hashed under its own prefix, so no text can pose as a
-    node.
+    A paragraph is ``struct<digest, number, size, sentences>``, numbered from 0. Sizes are bytes,
+    counting one separator each. Every level is hashed under its own prefix, so no text can pose as
+    a node.
     """
     leaves = F.transform(
         F.split(F.coalesce(text, F.lit("")), "\n"),
         lambda paragraph, number: F.struct(
             _digest("paragraph", paragraph).alias("digest"),
             number.alias("number"),
-            (F.octet_length(paragraph) + 1).alias("size"),
+            _size(paragraph),
+            F.transform(F.split(paragraph, SENTENCE_GAP), _sentence).alias("sentences"),
         ),
     )
     sections = F.transform(
@@ -64,12 +69,15 @@ def compare_trees(old: Column, new: Column) -> Column:
 
     ``removed`` and ``added`` are the ascending numbers of the paragraphs of ``old`` and of ``new``
     that have no partner in the other. A paragraph that occurs several times needs as many partners.
-    ``likeness`` is the share of both texts' bytes in paragraphs that have one, from 0 to 1.
+    ``likeness`` is the share of both texts' bytes in sentences that have one, from 0 to 1.
     Paragraphs that only moved make the trees unequal, but are no edit.
     """
 
     def summary(edits: Column) -> Column:
-        edited = total(edits["old"]["size"]) + total(edits["new"]["size"])
+        edited = let(
+            _unpartnered(*(F.flatten(edits[side]["sentences"]) for side in ("old", "new"))),
+            lambda lone: total(lone["old"]["size"]) + total(lone["new"]["size"]),
+        )
         return F.struct(
             F.lit(False).alias("equal"),
             (1 - edited / (old["size"] + new["size"])).alias("likeness"),
@@ -124,6 +132,14 @@ def _unpartnered(old: Column, new: Column) -> Column:
     )
 
 
+def _sentence(content: Column) -> Column:
+    return F.struct(F.xxhash64(content).alias("digest"), _size(content))
+
+
+def _size(content: Column) -> Column:
+    return (F.octet_length(content) + 1).alias("size")
+
+
 def _ends_section(leaf: Column) -> Column:
     return (leaf["size"] == 1) | F.substring(leaf["digest"], 1, 1).isin(*SECTION_ENDS)
 

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -50,13 +51,14 @@ def test_differing_branches_locate_the_edits_in_a_very_long_text(spark):
 
 def test_comparisons_equal_the_difference_of_paragraph_counts(spark):
     chance = random.Random(0)
-    choices = ["", "a", "bb", "é", *map(str, range(12))]
+    choices = ["", "a", "bb", "é", "x. y! a", "y! z", *map(str, range(12))]
     texts = ["\n".join(chance.choices(choices, k=chance.randint(1, 30))) for _ in range(200)]
     pairs = [*zip(texts, texts[1:]), ("a\nb", "b\na"), ("same", "same"), ("", "")]
     for pair, found in zip(pairs, compare(spark, pairs), strict=True):
         old, new = (text.split("\n") for text in pair)
         removed, added = Counter(old) - Counter(new), Counter(new) - Counter(old)
-        edited = sum(len(paragraph.encode()) + 1 for paragraph in (removed + added).elements())
+        before, after = (Counter(re.split(r"\n|(?<=[.!?]) ", text)) for text in pair)
+        edited = sum(len(s.encode()) + 1 for s in ((before - after) + (after - before)).elements())
         assert found.equal == (old == new)
         assert Counter(old[number] for number in found.removed) == removed
         assert Counter(new[number] for number in found.added) == added
