@@ -4,8 +4,8 @@ Values are read as text: strings are decoded, JSON null is null and any other va
 text. Unlike a typed parse, this lets one bad value spoil nothing else. Keys match in exact case,
 and of a repeated key the last value counts. Numbers keep their spelling, however long they are.
 
-Two limits of Spark's JSON library cannot be lifted, and make a body unreadable: a key of more than
-50,000 characters, and more than 1,000 levels of nesting in a value that has to be read as text.
+One limit of Spark's JSON library cannot be lifted: a body is unreadable if a value that has to be
+read as text is nested more than 1,000 levels deep.
 """
 
 from collections.abc import Collection
@@ -27,10 +27,16 @@ MARKED_TABLE = STRING_MARK + "table"
 MARKED_ROWS = STRING_MARK + "rows"
 STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+")'
 
-# The parser would respell these numbers, so they pass through it as strings behind a mark.
+# The parser would respell fractions and refuse very long keys. Both pass through it as string
+# values behind a mark: 1.50 as "<number>1.50", and "k": v as "<key>": "k", "<value>": v.
+MARK = "~5c1f0e7a9b3d4862~"
+NUMBER_MARK, KEY_MARK, VALUE_MARK = (MARK + role for role in ("number", "key", "value"))
+STRING = r'"(?:[^"\\]++|\\.)*+"'
 FRACTION = r"(?:-0|-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?+(?:[eE][-+]?\d++)?+)(?=\s*+[,\]}])"
-UP_TO_FRACTION = rf'(?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{FRACTION})[-+.\deE]++)*+'
-NUMBER_MARK = "number~5c1f0e7a9b3d4862~"
+UP_TO_FRACTION = rf'(?:{STRING}|[^"\d-]++|(?!{FRACTION})[-+.\deE]++)*+'
+LONG_KEY_LENGTH = 20_000
+LONG_KEY = rf'"(?:[^"\\]|\\.){{{LONG_KEY_LENGTH},}}+"(?=\s*+:)'
+UP_TO_LONG_KEY = rf'(?:[^"]++|(?!{LONG_KEY}){STRING})*+'
 MAYBE_NO_STRING = rf"\A(?:[-\d\[{{]|{NUMBER_MARK}|(?:true|false)\z)"
 
 
@@ -46,13 +52,13 @@ def parse(body: Column, keys: Collection[str]) -> Column:
 def as_record(element: Column, keys: Collection[str]) -> Column:
     """The record that an element's JSON text holds; null if it is not an object."""
     as_posted, as_kept = _record_types(keys)
-    record = F.from_json(_hide_fractions(element), as_posted, STANDARD_JSON)
+    record = F.from_json(_hide(element), as_posted, STANDARD_JSON)
     return F.when(element.startswith("{"), record.cast(as_kept))
 
 
 def value_of(record: Column, key: str) -> Column:
     """The record's value for a key; null if the key is absent or its value is JSON null."""
-    return _show_fractions(record[_field_for(key)])
+    return _show(record[_field_for(key)])
 
 
 def table_name(body: Column, parsed: Column) -> Column:
@@ -69,7 +75,7 @@ def record_keys(body: Column) -> Column:
 
 def record_texts(body: Column) -> Column:
     """The JSON text of each record of a body whose ``rows`` holds only records."""
-    return F.transform(_document(body, "rows: array<string>")["rows"], _show_fractions)
+    return F.transform(_document(body, "rows: array<string>")["rows"], _show)
 
 
 def elements(body: Column) -> Column:
@@ -100,6 +106,20 @@ def parse_marked(body: Column) -> Column:
     return _document(mark_strings(body), fields).cast(f"struct<table: string, rows: {ALL_ENTRIES}>")
 
 
+def entries(record: Column) -> Column:
+    """``array<struct<key, value>>`` for a record of ``parse_marked``, in order and with repeats."""
+
+    def rejoined(found: Column) -> Column:
+        def with_key(entry: Column, at: Column) -> Column:
+            hidden = F.when(entry["key"] == VALUE_MARK, F.get(found, at - 1)["value"])
+            return entry.withField("key", F.coalesce(hidden, entry["key"]))
+
+        return F.filter(F.transform(found, with_key), lambda entry: entry["key"] != KEY_MARK)
+
+    listed = F.map_entries(record)
+    return F.when(F.map_contains_key(record, KEY_MARK), let(listed, rejoined)).otherwise(listed)
+
+
 def unmark(marked: Column) -> Column:
     """The string behind a marked key or value; null if the value was not a string."""
     return F.when(marked.startswith(STRING_MARK), F.substr(marked, F.lit(len(STRING_MARK) + 1)))
@@ -133,16 +153,24 @@ def _field_for(key: str) -> str:
     return key if key == key.lower() else f"{key}_{key.encode().hex()}"
 
 
-def _hide_fractions(text: Column) -> Column:
-    """The same JSON with each ``FRACTION`` outside a string turned into a marked string."""
-    hidden = F.regexp_replace(text, rf"\G({UP_TO_FRACTION})({FRACTION})", f'$1"{NUMBER_MARK}$2"')
-    return F.when(text.rlike(r"\d(?:[.eE]|(?<=-0)(?!\d))"), hidden).otherwise(text)
+def _hide(text: Column) -> Column:
+    """The same JSON with its fractions and long keys behind marks."""
+
+    def hide_fractions(raw: Column) -> Column:
+        hidden = F.regexp_replace(raw, rf"\G({UP_TO_FRACTION})({FRACTION})", f'$1"{NUMBER_MARK}$2"')
+        return F.when(raw.rlike(r"\d(?:[.eE]|(?<=-0)(?!\d))"), hidden).otherwise(raw)
+
+    as_value = f'$1"{KEY_MARK}":$2,"{VALUE_MARK}"'
+    short_keys = F.regexp_replace(text, rf"\G({UP_TO_LONG_KEY})({LONG_KEY})", as_value)
+    is_long = F.octet_length(text) > LONG_KEY_LENGTH
+    return let(F.when(is_long, short_keys).otherwise(text), hide_fractions)
 
 
-def _show_fractions(value: Column) -> Column:
-    """Undo ``_hide_fractions`` in a value that is such a number, or JSON text that holds some."""
-    shown = F.regexp_replace(value, rf'"?{NUMBER_MARK}([-+.\deE]++)"?', "$1")
-    return F.when(value.contains(NUMBER_MARK), shown).otherwise(value)
+def _show(value: Column) -> Column:
+    """Undo ``_hide`` in a value that is a fraction, or JSON text with marks in it."""
+    keys = F.regexp_replace(value, f'"{KEY_MARK}":({STRING}),"{VALUE_MARK}"', "$1")
+    shown = F.regexp_replace(keys, rf'"?{NUMBER_MARK}([-+.\deE]++)"?', "$1")
+    return F.when(value.contains(MARK), shown).otherwise(value)
 
 
 def _document(text: Column, fields: str) -> Column:
@@ -155,7 +183,7 @@ def _document(text: Column, fields: str) -> Column:
 
     def only_document(seal: Column) -> Column:
         sealed = F.concat(F.lit('{"seal":"'), seal, F.lit('"}'))
-        listed = F.concat(sealed, F.lit(","), _hide_fractions(text), F.lit(","), sealed)
+        listed = F.concat(sealed, F.lit(","), _hide(text), F.lit(","), sealed)
         framed = F.from_json(
             F.concat(F.lit('{"documents":['), listed, F.lit("]}")),
             f"documents array<struct<{fields}, seal: string>>, unparsed string",

@@ -161,7 +161,7 @@ def unresolved_keys(
 
 def _last_entry_per_key(record: Column) -> Column:
     """A record's entries without the overridden ones. Only a record with repeats is sorted."""
-    entries = F.map_entries(record)
+    entries = bodies.entries(record)
 
     def last_of_each(ordered: Column) -> Column:
         return F.filter(ordered, lambda e, at: ~F.get(ordered, at + 1)["key"].eqNullSafe(e["key"]))

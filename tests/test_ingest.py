@@ -247,3 +247,15 @@ def test_drift_takes_records_with_very_many_keys(spark):
         "integer": 119_999,
         "fraction": 1,
     }
+
+
+def test_very_long_keys_are_accepted_audited_and_logged_as_sent(spark):
+    first, second = "k" * 60_000, '"🌱' * 30_000
+    sound = {first: 1.5, "id": 1, "job": {second: "v" * 60_000}, second: True}
+    requests = requests_of(spark, [body(sound, table="jobs"), body({first: 1}, table="jobs")])
+    ((name,),) = rows_of(validate.posted_records(requests, "jobs", SCHEMAS["jobs"])[["record.job"]])
+    assert json.loads(name) == sound["job"]
+    assert json.loads(ingest.reject_log(requests, SCHEMAS).first().payload) == {first: 1}
+    drift = request_audits.key_drift(requests, SCHEMAS).where("NOT declared")
+    kinds = {(first, "fraction"), (first, "integer"), (second, "boolean")}
+    assert set(rows_of(drift.select("field", "json_kind"))) == kinds
