@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +42,7 @@ STRETCH = np.dtype(
         ("fingerprint", "<u8"),
     ]
 )
+PARCELS = "bucket long, is_repeat boolean, stretches binary"
 VERDICTS = "doc_order long, text_hash long, first int, last int, is_repeat boolean"
 CLEANED = "text string, n_words long, removed array<struct<start: long, length: long>>"
 
@@ -117,10 +119,11 @@ def _compare(
         for batch in batches:
             for block in (batch[part] for part in arrays.blocks(batch["text"], SEND_BYTES)):
                 parts = arrays.blocks(block["text"], PARSE_BYTES)
-                yield _parcels(np.concatenate([stretches_of(block[p]) for p in parts]), buckets)
+                stretches = np.concatenate([stretches_of(block[part]) for part in parts])
+                yield from _parcels(stretches, buckets)
 
     # Sorted, so that a task which is run again forms the same blocks and sends the same parcels.
-    parcels = texts.sortWithinPartitions(KEY).mapInArrow(send, "bucket long, stretches binary")
+    parcels = texts.sortWithinPartitions(KEY).mapInArrow(send, PARCELS)
     return settle(parcels.groupBy("bucket").applyInArrow(_judge, VERDICTS))
 
 
@@ -170,19 +173,34 @@ def _flattened(listed: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarr
     return owner, first, last
 
 
-def _parcels(stretches: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Pack stretches by bucket. A block sends each stretch once, however often it occurs.
+def _parcels(stretches: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
+    """Pack a block's stretches by bucket. An anchor's bucket gets two at most, however hot it is.
 
-    Its later occurrences need no comparison, and are spread by place over negative buckets.
+    Later copies within the block are known to be repeats, and two different stretches prove that
+    all around their anchor are in doubt. The others thus have their verdict, and are spread by
+    place.
     """
     originals, repeats = _split_off_repeats(stretches)
-    place = arrays.mix((repeats["doc_order"] ^ repeats["text_hash"]).view(np.uint64))
-    bucket = np.concatenate([originals["anchor"] % buckets, ~(place % buckets)]).view(np.int64)
+    by_anchor = np.argsort(originals["anchor"], kind="stable")
+    anchors = originals["anchor"][by_anchor]
+    surplus = by_anchor[2:][anchors[2:] == anchors[:-2]]
+    undecided = np.delete(originals, surplus)
+    yield _packed(undecided, undecided["anchor"] % buckets, is_repeat=None)
+    for decided, is_repeat in ((repeats, True), (originals.take(surplus), False)):
+        place = arrays.mix((decided["doc_order"] ^ decided["text_hash"]).view(np.uint64))
+        yield _packed(decided, place % buckets, is_repeat)
+
+
+def _packed(stretches: np.ndarray, bucket: np.ndarray, is_repeat: bool | None) -> pa.RecordBatch:
     order = np.argsort(bucket, kind="stable")
     heads, lengths = arrays.runs(arrays.changes(bucket[order]))
-    by_bucket = np.concatenate([originals, repeats]).take(order)
-    packed = arrays.pack(by_bucket, arrays.bounds_of(lengths))
-    return pa.record_batch({"bucket": bucket[order[heads]], "stretches": packed})
+    return pa.record_batch(
+        {
+            "bucket": bucket[order[heads]].view(np.int64),
+            "is_repeat": pa.repeat(pa.scalar(is_repeat, pa.bool_()), len(heads)),
+            "stretches": arrays.pack(stretches.take(order), arrays.bounds_of(lengths)),
+        }
+    )
 
 
 def _split_off_repeats(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -204,17 +222,19 @@ def _in_company(ordered: np.ndarray) -> np.ndarray:
     return ~(is_first & np.roll(is_first, -1))
 
 
-def _judge(key: tuple[pa.Scalar], parcels: pa.Table) -> pa.Table:
-    stretches, _ = arrays.unpack(parcels["stretches"], STRETCH)
-    if key[0].as_py() < 0:
-        repeats, doubtful = stretches, stretches[:0]
-    else:
-        originals, repeats = _split_off_repeats(stretches)
-        by_anchor = np.argsort(originals["anchor"])
-        doubtful = originals.take(by_anchor[_in_company(originals["anchor"][by_anchor])])
-    found = np.concatenate([repeats, doubtful])
+def _judge(parcels: pa.Table) -> pa.Table:
+    verdict = parcels["is_repeat"]
+    undecided, known_repeats, known_doubts = (
+        arrays.unpack(parcels.filter(condition)["stretches"], STRETCH)[0]
+        for condition in (verdict.is_null(), verdict, pc.invert(verdict))
+    )
+    originals, repeats = _split_off_repeats(undecided)
+    by_anchor = np.argsort(originals["anchor"])
+    doubts = originals.take(by_anchor[_in_company(originals["anchor"][by_anchor])])
+    found = np.concatenate([known_repeats, repeats, known_doubts, doubts])
     places = {name: found[name].copy() for name in (*KEY, "first", "last")}
-    return pa.table(places | {"is_repeat": np.arange(len(found)) < len(repeats)})
+    is_repeat = np.arange(len(found)) < len(known_repeats) + len(repeats)
+    return pa.table(places | {"is_repeat": is_repeat})
 
 
 def _cut(texts: pa.Array, repeats: pa.ListArray, window: int) -> pa.StructArray:

@@ -2,6 +2,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -68,6 +69,15 @@ def test_runs_and_pairs_grow_into_symbols_that_stand_for_one_sequence_each():
     assert max(map(len, spelled.values())) > 12
 
 
+def test_a_phrase_in_every_document_loads_no_bucket_more_than_the_others():
+    texts = [f"{prose(6, n)} {prose(12, 'phrase')} {prose(6, n + 0.5)}" for n in range(3000)]
+    block = pa.record_batch({"doc_order": range(3000), "text_hash": [0] * 3000, "text": texts})
+    loads = Counter()
+    for parcels in substrings._parcels(substrings._anchored_stretches(block, 20), buckets=20):
+        loads.update({parcel["bucket"]: len(parcel["stretches"]) for parcel in parcels.to_pylist()})
+    assert max(loads.values()) < 1.5 * loads.total() / 20
+
+
 @pytest.mark.parametrize("window", [2, 20, 50])
 def test_cuts_equal_brute_force(spark, monkeypatch, window):
     monkeypatch.setattr(substrings, "TEXT_BYTES_PER_BUCKET", 50_000)
