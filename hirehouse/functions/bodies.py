@@ -8,7 +8,7 @@ One limit of Spark's JSON library cannot be lifted: a body is unreadable if a va
 read as text is nested more than 1,000 levels deep.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     **dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1)),
 }
+NO_KEY = "unused"
 STRING_MARK = " "
 MARKED_TABLE = STRING_MARK + "table"
 MARKED_ROWS = STRING_MARK + "rows"
@@ -46,19 +47,22 @@ def parse(body: Column, keys: Collection[str]) -> Column:
     Records keep only these keys, for ``value_of``. A JSON null among the rows is a null record.
     """
     as_posted, as_kept = (f"table: string, rows: array<{kind}>" for kind in _record_types(keys))
-    return _document(body, as_posted).cast(f"struct<{as_kept}>")
+    return let(
+        _document(body, as_posted).cast(f"struct<{as_kept}>"),
+        lambda found: found.withField("rows", F.transform(found["rows"], _show_values(keys))),
+    )
 
 
 def as_record(element: Column, keys: Collection[str]) -> Column:
     """The record that an element's JSON text holds; null if it is not an object."""
     as_posted, as_kept = _record_types(keys)
     record = F.from_json(_hide(element), as_posted, STANDARD_JSON)
-    return F.when(element.startswith("{"), record.cast(as_kept))
+    return F.when(element.startswith("{"), let(record.cast(as_kept), _show_values(keys)))
 
 
 def value_of(record: Column, key: str) -> Column:
     """The record's value for a key; null if the key is absent or its value is JSON null."""
-    return _show(record[_field_for(key)])
+    return record[_field_for(key)]
 
 
 def table_name(body: Column, parsed: Column) -> Column:
@@ -140,7 +144,7 @@ def json_kind(marked: Column) -> Column:
 
 def _record_types(keys: Collection[str]) -> tuple[str, str]:
     """The struct of these keys, under their own names and under those of ``_field_for``."""
-    keys = sorted(keys) or ["unused"]
+    keys = sorted(keys) or [NO_KEY]
     posted, kept = (
         ", ".join(f"{quoted(name)}: string" for name in names)
         for names in (keys, map(_field_for, keys))
@@ -173,6 +177,14 @@ def _show(value: Column) -> Column:
     return F.when(value.contains(MARK), shown).otherwise(value)
 
 
+def _show_values(keys: Collection[str]) -> Callable[[Column], Column]:
+    """Applies ``_show`` to every value of a record with these keys."""
+    fields = [_field_for(key) for key in sorted(keys) or [NO_KEY]]
+    return lambda record: F.when(
+        record.isNotNull(), F.struct(*(_show(record[field]).alias(field) for field in fields))
+    )
+
+
 def _document(text: Column, fields: str) -> Column:
     """The given fields of a text that is exactly one JSON object and fits them, else null.
 
