@@ -16,7 +16,7 @@ from hirehouse.llm.cluster import ship_library
 from hirehouse.llm.sum_of_squares import Piece, SumOfSquaresPacker, Window
 from hirehouse.llm.tokens import TOKEN, shared_tokenizer
 
-BLOCK_BYTES = 2**23
+BLOCK_BYTES = 2**21
 PIECES_PER_BATCH = 2048
 PIECES = pa.schema(
     dict.fromkeys(["doc_id", "doc_tokens", "start", "length", "sequence_id", "offset"], pa.int64())

@@ -1,14 +1,16 @@
 """Token ids for batches of texts, from a tokenizer file of the ``tokenizers`` library."""
 
 import json
+from collections.abc import Callable
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from hirehouse.llm import arrays
-from hirehouse.llm.words import is_ascii_space
+from hirehouse.llm.words import Words, is_ascii_space
 
 TOKEN = np.dtype("<u4")
 REMEMBERED_WORDS = 2**20
@@ -28,8 +30,7 @@ class BatchTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._by_word = _splits_before_white_space(json.loads(definition))
-        self._words = pa.array([], pa.binary())
-        self._word_ids = pa.array([], pa.binary())
+        self._memory = _WordMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's bounds. A null text is empty."""
@@ -38,14 +39,9 @@ class BatchTokenizer:
             return arrays.unpack(pa.array(whole, pa.binary()), TOKEN)
         data, text_bounds = arrays.unpack(texts, np.uint8)
         word_bounds = _word_bounds(data, text_bounds)
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, arrays.pack(data, word_bounds)]).dictionary_encode()
-        new = range(known, len(coded.dictionary), WORDS_PER_CALL)
-        fresh = [self._encode_words(coded.dictionary[at : at + WORDS_PER_CALL]) for at in new]
-        word_ids = pa.concat_arrays([self._word_ids, *fresh])
-        self._words = coded.dictionary[:REMEMBERED_WORDS]
-        self._word_ids = word_ids[:REMEMBERED_WORDS]
-        ids, id_bounds = arrays.unpack(word_ids.take(coded.indices[known:]), TOKEN)
+        coded = arrays.pack(data, word_bounds).dictionary_encode()
+        word_ids = self._memory.recall(coded.dictionary, self._encode_words)
+        ids, id_bounds = arrays.unpack(word_ids.take(coded.indices), TOKEN)
         return ids, id_bounds[np.searchsorted(word_bounds, text_bounds)]
 
     def _encode(self, text: str) -> bytes:
@@ -58,6 +54,29 @@ class BatchTokenizer:
         return arrays.pack(np.array(encoded.ids, TOKEN), bounds)
 
 
+class _WordMemory:
+    """The ids of the first ``REMEMBERED_WORDS`` words, behind a fixed table of hash slots."""
+
+    def __init__(self):
+        self._slots = np.zeros(4 * REMEMBERED_WORDS, np.int32)
+        self._words = self._ids = pa.array([b""])
+
+    def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of some distinct words. Those that their slot does not lead to are encoded."""
+        data, bounds = arrays.unpack(words, np.uint8)
+        slots = Words(data, bounds[:-1], bounds[1:], bounds[:1]).hashes() % len(self._slots)
+        rows = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+        calls = range(0, len(new), WORDS_PER_CALL)
+        fresh = [encode(words.take(new[at : at + WORDS_PER_CALL])) for at in calls]
+        rows[new] = len(self._ids) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, *fresh])
+        if len(self._words) < REMEMBERED_WORDS:
+            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
+            self._slots[slots[new]] = rows[new]
+        return ids.take(rows)
+
+
 @lru_cache(maxsize=1)
 def shared_tokenizer(definition: str) -> BatchTokenizer:
     """One tokenizer per worker process, so that later tasks find its words remembered."""
