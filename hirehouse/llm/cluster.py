@@ -1,4 +1,4 @@
-"""Getting code to the executors, and keeping the disk use of multi-step jobs low."""
+"""Getting code to the executors, and keeping the disk and memory use of multi-step jobs low."""
 
 import io
 import zipfile
@@ -11,7 +11,10 @@ from hirehouse.sources.scratch import checkpoint, new_folder
 from hirehouse.sources.settings import settings
 
 ARCHIVE = "hirehouse-workers.zip"
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -36,7 +39,8 @@ def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint the rows, and have Spark free the shuffle files that led to them at once.
 
     Otherwise those files stay until a garbage collection, and the steps of a job add up on disk.
+    Arrow batches are kept small meanwhile, as both the JVM and Python hold them outside the heap.
     """
-    with settings(rows.sparkSession, {SHUFFLE_CLEANUP: "true"}):
-        # The setting is read when a DataFrame is made, so a new one is needed here.
+    with settings(rows.sparkSession, STEP_SETTINGS):
+        # The cleanup setting is read when a DataFrame is made, so a new one is needed here.
         return checkpoint(rows.select("*"))
