@@ -11,13 +11,28 @@ from hirehouse.sources.scratch import checkpoint, new_folder
 from hirehouse.sources.settings import settings
 
 ARCHIVE = "hirehouse-workers.zip"
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+DEFAULT_BATCH = "2m"
+
+# Steps that shuffle merge equal entries within a batch first, so their batches are larger.
 STEP_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    BATCH_SETTING: "8m",
 }
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the Python workers, and make Arrow batches small unless a size is set.
+
+    An executor holds several copies of each batch outside its heap. The size stays set in the
+    session, because an operator's result is computed only after the operator has returned.
+    """
+    _ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, DEFAULT_BATCH)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Let Python workers import this library even where it is not installed. Once per context."""
     context = spark.sparkContext
     if any(path.endswith(ARCHIVE) for path in context.listFiles):

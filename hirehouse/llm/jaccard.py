@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hirehouse.functions.columns import sum_where
 from hirehouse.llm import arrays, documents
-from hirehouse.llm.cluster import settle, ship_library
+from hirehouse.llm.cluster import prepare_workers, settle
 from hirehouse.llm.divide_skip import InvertedIndex
 from hirehouse.llm.documents import KEY
 from hirehouse.llm.shingles import least_overlap, rare_prefixes, shingle_sets
@@ -77,7 +77,7 @@ def _grouped(docs: DataFrame, width: int, threshold: float, every_link: bool) ->
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     ratio = Fraction(threshold).limit_denominator(10**6)
     texts = documents.keyed_texts(docs)
     rows = settle(rare_prefixes(texts, width, ratio))

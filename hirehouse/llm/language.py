@@ -17,14 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirehouse.errors import HirehouseError
-from hirehouse.llm import arrays, documents
-from hirehouse.llm.cluster import ship_library
+from hirehouse.llm import arrays, documents, worker_memory
+from hirehouse.llm.cluster import prepare_workers
 from hirehouse.llm.words import letters_of
 
 UNDETERMINED = "und"
-BLOCK_BYTES = 2**20
+BLOCK_BYTES = 2**19
 PROFILES_AT_ONCE = 256
-NGRAMS_COUNTED_AT_ONCE = 2**14
+NGRAMS_COUNTED_AT_ONCE = 2**13
 NGRAMS_UNPACKED_AT_ONCE = 512
 
 
@@ -126,9 +126,10 @@ def fit_languages(
     Each task sends one vector per language. More than ``max_languages`` labels are an error, which
     bounds the model. An empty table gives a model that finds every text undetermined.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_memory.start_afresh()
         sums = defaultdict(float)
         for batch in batches:
             for part in arrays.blocks(batch["text"], BLOCK_BYTES):
@@ -167,7 +168,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is ``und`` with score 0. A tie goes to the first language
     by name. Every row is returned, without a shuffle; columns with the two names are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.arrow_udf("lang string, score double")
     def classify(texts: pa.Array) -> pa.Array:

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from hirehouse.llm import documents
-from hirehouse.llm.cluster import ship_library
+from hirehouse.llm.cluster import prepare_workers
 from hirehouse.llm.license_rules import RULES, Priority, Rule
 
 GAP = "(?:[^ ]+ ){0,8}?"
@@ -61,7 +61,7 @@ def scan_licenses(
     A null or empty text has no words, no labels and score 0. Of matches that tie in priority and
     span, the first label by name stays. Repeated rows get equal results.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     findings = StructType.fromDDL(FINDINGS)
     arrow_type = to_arrow_type(findings)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from hirehouse.llm import arrays
 from hirehouse.llm.bit_codes import Codes, Quantizer
-from hirehouse.llm.cluster import ship_library
+from hirehouse.llm.cluster import prepare_workers
 
 # A task holds so many components of each side, and works on tiles of queries by codes.
 COMPONENTS_PER_TASK = 2**22
@@ -43,7 +43,7 @@ def build_index(vectors: DataFrame, bits: int | None = None, seed: int = 0) -> V
     or a number that is not finite, or if its length is not the commonest. Repeated rows are all
     indexed. Other columns are ignored.
     """
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("length")).count()
     dimensions, size = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
     usable = _usable(vectors).where(F.size("embedding") == dimensions)

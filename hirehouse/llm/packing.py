@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hirehouse.llm import arrays
-from hirehouse.llm.cluster import ship_library
+from hirehouse.llm import arrays, worker_memory
+from hirehouse.llm.cluster import prepare_workers
 from hirehouse.llm.sum_of_squares import Piece, SumOfSquaresPacker, Window
-from hirehouse.llm.tokens import TOKEN, shared_tokenizer
+from hirehouse.llm.tokens import TOKEN, BatchTokenizer
 
-BLOCK_BYTES = 2**21
-PIECES_PER_BATCH = 2048
+BLOCK_BYTES = 2**20
+PIECES_PER_BATCH = 512
 PIECES = pa.schema(
     dict.fromkeys(["doc_id", "doc_tokens", "start", "length", "sequence_id", "offset"], pa.int64())
     | {"ids": pa.binary()}
@@ -48,12 +48,15 @@ def pack_documents(
     """
     if length < 1:
         raise ValueError("a sequence holds at least one token")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[Window]:
-        tokenizer, packer = shared_tokenizer(definition), SumOfSquaresPacker(length, max_open)
+        # Kept, so that later tasks find the tokenizer's words remembered.
+        tokenizer = worker_memory.kept(BatchTokenizer, definition)
+        packer = SumOfSquaresPacker(length, max_open)
         for batch in batches:
+            worker_memory.return_free_pages()
             for part in arrays.blocks(batch["text"], BLOCK_BYTES):
                 ids, bounds = tokenizer.encode(batch["text"][part])
                 ends = bounds[1:] + np.arange(1, len(bounds))

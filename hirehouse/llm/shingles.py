@@ -20,7 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from hirehouse.llm import arrays, documents
+from hirehouse.llm import arrays, documents, worker_memory
 from hirehouse.llm.documents import KEY
 from hirehouse.llm.words import SpanHasher, Words
 
@@ -68,6 +68,7 @@ def rare_prefixes(texts: DataFrame, width: int, threshold: Fraction) -> DataFram
     bucket_bits = (documents.text_bytes(texts) // TEXT_BYTES_PER_BUCKET).bit_length()
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_memory.start_afresh()
         block_id = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in arrays.blocks(batch["text"], BLOCK_BYTES, int(FIRST_HOLDER)):

@@ -19,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirehouse.llm import arrays, documents
-from hirehouse.llm.cluster import settle, ship_library
+from hirehouse.llm import arrays, documents, worker_memory
+from hirehouse.llm.cluster import prepare_workers, settle
 from hirehouse.llm.documents import KEY
 from hirehouse.llm.expressions import total
 from hirehouse.llm.recompression import window_anchors
@@ -81,7 +81,7 @@ def repeated_windows(docs: DataFrame, window: int) -> DataFrame:
     """``[*KEY, first, last]``: the ranges of words at which a window starts that is a repeat."""
     if window < 1:
         raise ValueError("a window holds at least one word")
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = documents.keyed_texts(docs)
     buckets = 1 + documents.text_bytes(texts) // TEXT_BYTES_PER_BUCKET
     by_anchor = _compare(texts, partial(_anchored_stretches, window=window), buckets)
@@ -116,6 +116,7 @@ def _compare(
     """Bring stretches together by anchor, and store the repeats and those still in doubt."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        worker_memory.start_afresh()
         for batch in batches:
             for block in (batch[part] for part in arrays.blocks(batch["text"], SEND_BYTES)):
                 parts = arrays.blocks(block["text"], PARSE_BYTES)

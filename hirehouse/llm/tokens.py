@@ -2,7 +2,6 @@
 
 import json
 from collections.abc import Callable
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -77,12 +76,6 @@ class _WordMemory:
         return ids.take(rows)
 
 
-@lru_cache(maxsize=1)
-def shared_tokenizer(definition: str) -> BatchTokenizer:
-    """One tokenizer per worker process, so that later tasks find its words remembered."""
-    return BatchTokenizer(definition)
-
-
 def _splits_before_white_space(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (

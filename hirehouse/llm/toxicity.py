@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirehouse.llm import arrays, documents
-from hirehouse.llm.cluster import settle, ship_library
+from hirehouse.llm.cluster import prepare_workers, settle
 from hirehouse.llm.documents import KEY
 from hirehouse.llm.language import LanguageModel, fit_languages
 from hirehouse.llm.text_cnn import HASHES_PER_WORD, TextCnn, Training, hashed_words
@@ -60,7 +60,7 @@ def fit_toxicity(
     those if their texts exceed ``max_bytes`` together. Its texts are whole, and equal ones count
     once. Null ids and labels are ignored, and of conflicting labels 1 wins.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shortest_first = Window.orderBy("bytes", *KEY).rowsBetween(Window.unboundedPreceding, 0)
     chosen = (
         docs.select("doc_id", *documents.key_columns(), F.octet_length("text").alias("bytes"))
@@ -101,7 +101,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, labels: DataFrame) ->
     A text of any length is read whole. A null or empty one gets the score of a text without words.
     Repeated rows and null ids are scored like any other. Other columns are ignored.
     """
-    ship_library(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     # At most ``Training.max_embeddings`` rows of numbers.
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
