@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``.
+Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``,
+and pass further columns on whatever their names. Every stage reads texts whole, however long, and
+turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,28 +13,47 @@ from hirehouse.sources.scratch import new_folder
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts that resemble none."""
+    """Learn the languages from the labelled documents, and drop texts that resemble none.
+
+    Texts that are null or have no letter go. A row with a null ``lang`` teaches nothing but is
+    still judged, so a corpus without any label keeps nothing. Repeated rows stay or go together.
+    """
     return language.keep_known_languages(docs, language.fit_languages(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of documents linked by 80% of their five-word shingles."""
+    """Keep the first of each group of documents linked by 80% of their five-word shingles.
+
+    First means the least id, with null ids last and ties settled by a hash of the text. Of repeated
+    rows one stays. Null and blank texts link to nothing.
+    """
     return jaccard.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 20 words or more that occurred before. A document with nothing else goes."""
+    """Cut passages of 20 words or more that occurred before. A document with nothing else goes.
+
+    Null, empty and shorter texts stay as they are. Repeated rows are cut alike and not against each
+    other, and null ids count as last. ``n_chars`` becomes the length of what is left.
+    """
     cleaned = substrings.drop_repeats(docs, window=20)
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw each document none, one or two times to meet the sources' weights, in shuffled order."""
+    """Draw each document none, one or two times to meet the sources' weights, in shuffled order.
+
+    A null source is a source of its own. Null and blank texts are never drawn, and repeated rows
+    are drawn together.
+    """
     return mixing.mix_documents(docs, plans.default_recipe())
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the mix and pack it into sequences of 1,024 tokens, a row per piece."""
+    """Tokenize the mix and pack it into sequences of 1,024 tokens, a row per piece.
+
+    A null or empty text is the end token alone. A document that was drawn twice is packed twice.
+    """
     return packing.pack_documents(docs, plans.default_tokenizer())
 
 
