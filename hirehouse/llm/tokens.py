@@ -13,6 +13,7 @@ from hirehouse.llm.words import Words, is_ascii_space
 
 TOKEN = np.dtype("<u4")
 REMEMBERED_WORDS = 2**20
+LONGEST_REMEMBERED = 32
 WORDS_PER_CALL = 2048
 
 
@@ -54,26 +55,56 @@ class BatchTokenizer:
 
 
 class _WordMemory:
-    """The ids of the first ``REMEMBERED_WORDS`` words, behind a fixed table of hash slots."""
+    """The ids of the first ``REMEMBERED_WORDS`` short words, behind a fixed table of hash slots.
+
+    Words of more than ``LONGEST_REMEMBERED`` bytes are encoded each time. In a script without
+    spaces they are whole paragraphs, which rarely recur and would have no bound on their size.
+    """
 
     def __init__(self):
         self._slots = np.zeros(4 * REMEMBERED_WORDS, np.int32)
-        self._words = self._ids = pa.array([b""])
+        self._words = _Shelf(REMEMBERED_WORDS, LONGEST_REMEMBERED)
+        self._ids = _Shelf(REMEMBERED_WORDS, LONGEST_REMEMBERED * TOKEN.itemsize)
 
     def recall(self, words: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The ids of some distinct words. Those that their slot does not lead to are encoded."""
         data, bounds = arrays.unpack(words, np.uint8)
         slots = Words(data, bounds[:-1], bounds[1:], bounds[:1]).hashes() % len(self._slots)
         rows = self._slots[slots]
-        new = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
-        calls = range(0, len(new), WORDS_PER_CALL)
-        fresh = [encode(words.take(new[at : at + WORDS_PER_CALL])) for at in calls]
-        rows[new] = len(self._ids) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, *fresh])
-        if len(self._words) < REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, words.take(new)]), ids
-            self._slots[slots[new]] = rows[new]
-        return ids.take(rows)
+        is_new = pc.not_equal(self._words.take(rows), words)
+        new = np.flatnonzero(is_new)
+        calls = (new[at : at + WORDS_PER_CALL] for at in range(0, len(new), WORDS_PER_CALL))
+        fresh = pa.concat_arrays([words[:0], *(encode(words.take(call)) for call in calls)])
+
+        room = REMEMBERED_WORDS - self._words.size
+        kept = np.flatnonzero(np.diff(bounds)[new] <= LONGEST_REMEMBERED)[:room]
+        self._slots[slots[new[kept]]] = self._words.size + np.arange(len(kept))
+        self._words.extend(words.take(new[kept]))
+        self._ids.extend(fresh.take(kept))
+        return pc.replace_with_mask(self._ids.take(rows), is_new, fresh)
+
+
+class _Shelf:
+    """Binary values in buffers of a fixed size, so that adding some copies none of the others.
+
+    It starts with one value, the empty one.
+    """
+
+    def __init__(self, capacity: int, longest: int):
+        self._data = np.empty(capacity * longest, np.uint8)
+        self._bounds = np.zeros(capacity + 1, np.int32)
+        self.size = 1
+
+    def extend(self, values: pa.Array) -> None:
+        data, bounds = arrays.unpack(values, np.uint8)
+        used = self._bounds[self.size]
+        self._data[used : used + len(data)] = data
+        self._bounds[self.size : self.size + len(bounds)] = used + bounds
+        self.size += len(values)
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._bounds), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self.size, buffers).take(rows)
 
 
 def _splits_before_white_space(definition: dict) -> bool:

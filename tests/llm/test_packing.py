@@ -32,6 +32,22 @@ def test_batch_ids_equal_those_of_whole_texts(tokenizer_pair, texts):
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
 
+@pytest.mark.parametrize("capacity, remembered", [(2**10, 3), (3, 2), (1, 0)])
+def test_only_so_many_short_words_are_remembered(monkeypatch, capacity, remembered):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", capacity)
+    memory, asked = tokens._WordMemory(), []
+    words = [("語" * 5000).encode(), b" one", b" two", b"x" * tokens.LONGEST_REMEMBERED]
+
+    def encode(new):
+        asked.extend(new.to_pylist())
+        return pa.array([word * tokens.TOKEN.itemsize for word in new.to_pylist()])
+
+    for _ in range(2):
+        ids = memory.recall(pa.array(words), encode)
+        assert ids.to_pylist() == [word * tokens.TOKEN.itemsize for word in words]
+    assert asked == [*words, words[0], *words[1 + remembered :]]
+
+
 def test_each_piece_goes_where_the_sum_of_squares_is_least():
     capacity, chance, levels = 20, random.Random(1), Counter()
     packer = SumOfSquaresPacker(capacity, max_open=1000)
