@@ -15,21 +15,23 @@ TOKEN = np.dtype("<u4")
 REMEMBERED_WORDS = 2**20
 LONGEST_REMEMBERED = 32
 WORDS_PER_CALL = 2048
+PUNCTUATION = ".,:;!?"
 
 
 class BatchTokenizer:
     """Gives exactly the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
-    A byte-level tokenizer never merges across the point where white space follows something else.
-    Texts are cut there, and only words that were not seen before go through the tokenizer, which is
-    many times faster. Any other kind of tokenizer gets the whole texts.
+    A byte-level tokenizer never merges across the point where white space follows something else,
+    or where punctuation follows a letter. Texts are cut there, and only words that were not seen
+    before go through the tokenizer, which is many times faster. Any other kind of tokenizer gets
+    the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = _splits_before_white_space(json.loads(definition))
+        self._by_word = _splits_into_words(json.loads(definition))
         self._memory = _WordMemory()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -107,7 +109,7 @@ class _Shelf:
         return pa.Array.from_buffers(pa.binary(), self.size, buffers).take(rows)
 
 
-def _splits_before_white_space(definition: dict) -> bool:
+def _splits_into_words(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
@@ -115,20 +117,24 @@ def _splits_before_white_space(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
+            token["rstrip"] or any(c.isspace() or c in PUNCTUATION for c in token["content"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before ASCII white space that follows what is surely no white space.
+    """Cut between texts, before white space and before punctuation, wherever that is surely safe.
 
-    That is a visible ASCII character, or a two-byte character from U+00C0 on.
+    ASCII white space must follow a visible ASCII character, or a two-byte character from U+00C0 on.
+    Punctuation must follow an ASCII letter.
     """
     is_solid = (data > 0x20) & (data < 0x7F)
     is_solid[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    lowered = data | 0x20
+    is_letter = (lowered >= ord("a")) & (lowered <= ord("z"))
+    is_mark = np.any([data == ord(mark) for mark in PUNCTUATION], axis=0)
     is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[1:-1] = is_solid[:-1] & is_ascii_space(data[1:])
+    is_cut[1:-1] = is_solid[:-1] & is_ascii_space(data[1:]) | is_letter[:-1] & is_mark[1:]
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)

@@ -14,7 +14,7 @@ from hirehouse.llm.plans import default_tokenizer
 from hirehouse.llm.sum_of_squares import Piece, SumOfSquaresPacker
 from tests.llm.corpus import docs_of, prose, with_clutter
 
-PARTS = [*" \n\t\u00a0\u2009\x85aé語7", "  ", "'s", "<|endoftext|>"]
+PARTS = [*" \n\t\u00a0\u2009\x85aZé×語7.,?'", "  ", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
