@@ -24,8 +24,11 @@ from hirehouse.llm.words import letters_of
 UNDETERMINED = "und"
 BLOCK_BYTES = 2**19
 PROFILES_AT_ONCE = 256
-NGRAMS_COUNTED_AT_ONCE = 2**13
 NGRAMS_UNPACKED_AT_ONCE = 512
+# Sums of so many bits fit in a byte.
+NGRAMS_ADDED_AT_ONCE = 255
+# Adding one occurrence of an n-gram costs about as much as counting it in so many groups.
+GROUPS_PER_ADDITION = 4
 
 
 @dataclass(frozen=True)
@@ -41,20 +44,19 @@ class Encoder:
             raise ValueError("dimensions must be a multiple of 64, with 64 or more per letter")
 
     def profiles(self, letters: np.ndarray, bounds: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """One bundle per group number, of all n-grams in the texts that ``group`` assigns to it."""
+        """One bundle per group number, of all n-grams in the texts that ``group`` assigns to it.
+
+        Counting an n-gram costs work for every group, whether it occurs there or not. Rare ones are
+        therefore added one by one, which bounds the work per letter even in a script that has
+        thousands of letters.
+        """
         vectors, which, owner = self.ngrams(letters, bounds)
-        n_groups, owner = group.max() + 1, group[owner]
-        # Whole numbers below 2**24 add up exactly in single precision, in any order.
-        exact = np.float32 if len(which) < 2**24 else np.float64
-        negative = np.zeros((n_groups, self.dimensions), exact)
-        for start in range(0, len(vectors), NGRAMS_COUNTED_AT_ONCE):
-            some = vectors[start : start + NGRAMS_COUNTED_AT_ONCE]
-            among = (which >= start) & (which < start + len(some))
-            cells = (owner * len(some) + (which - start))[among]
-            counts = np.bincount(cells, minlength=n_groups * len(some)).reshape(n_groups, -1)
-            for part, bits in _unpacked(some):
-                negative += counts[:, part].astype(exact) @ bits
-        return np.bincount(owner, minlength=n_groups)[:, None] - 2 * negative
+        n_groups, owner = group.max() + 1, group.take(owner)
+        is_common = np.bincount(which) > n_groups // GROUPS_PER_ADDITION
+        common, place = is_common.take(which), np.cumsum(is_common) - 1
+        counted = _counted(vectors[is_common], place.take(which[common]), owner[common], n_groups)
+        added = _added(vectors, which[~common], owner[~common], n_groups)
+        return np.bincount(owner, minlength=n_groups)[:, None] - 2 * (counted + added)
 
     def ngrams(
         self, letters: np.ndarray, bounds: np.ndarray
@@ -195,6 +197,32 @@ def keep_known_languages(
     return documents.unwrap(judged.where(known))
 
 
+def _counted(
+    vectors: np.ndarray, which: np.ndarray, owner: np.ndarray, n_groups: int
+) -> np.ndarray:
+    """Per group and dimension, the set bits of its n-grams: their counts times their vectors."""
+    # Whole numbers below 2**24 add up exactly in single precision, in any order.
+    exact = np.float32 if len(which) < 2**24 else np.float64
+    totals = np.zeros((n_groups, 64 * vectors.shape[1]), exact)
+    counts = np.bincount(owner * len(vectors) + which, minlength=n_groups * len(vectors))
+    counts = counts.reshape(n_groups, len(vectors))
+    for part, bits in _unpacked(vectors):
+        totals += counts[:, part].astype(exact) @ bits
+    return totals
+
+
+def _added(vectors: np.ndarray, which: np.ndarray, owner: np.ndarray, n_groups: int) -> np.ndarray:
+    """The same totals, by adding the vector of each occurrence to its group."""
+    totals = np.zeros((n_groups, 64 * vectors.shape[1]))
+    by_group = which[np.argsort(owner, kind="stable")]
+    bounds = arrays.bounds_of(np.bincount(owner, minlength=n_groups))
+    for total, own in zip(totals, np.split(by_group, bounds[1:-1])):
+        for start in range(0, len(own), NGRAMS_ADDED_AT_ONCE):
+            some = vectors.take(own[start : start + NGRAMS_ADDED_AT_ONCE], axis=0)
+            total += np.unpackbits(some.view(np.uint8), axis=1).sum(axis=0, dtype=np.uint8)
+    return totals
+
+
 def _unpacked(vectors: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """Packed vectors as rows of 0.0 and 1.0, a few at a time so that they stay in the cache."""
     for start in range(0, len(vectors), NGRAMS_UNPACKED_AT_ONCE):

@@ -27,7 +27,7 @@ def profile(encoder, text):
 
 
 def test_a_profile_is_the_sum_of_products_of_permuted_letter_vectors(monkeypatch):
-    monkeypatch.setattr(language, "NGRAMS_COUNTED_AT_ONCE", 3)
+    monkeypatch.setattr(language, "NGRAMS_UNPACKED_AT_ONCE", 3)
     single = language.Encoder(256, ngram=1)
     vectors = {" ": profile(single, "")}
     vectors |= {letter: profile(single, letter) - 2 * vectors[" "] for letter in "abn"}
@@ -37,6 +37,16 @@ def test_a_profile_is_the_sum_of_products_of_permuted_letter_vectors(monkeypatch
     assert np.array_equal(profile(language.Encoder(256), "BANANA, 42 ab"), np.sum(bound, axis=0))
 
 
+def test_many_texts_in_a_large_alphabet_get_the_profiles_that_they_get_alone():
+    chance, encoder = np.random.default_rng(0), language.Encoder(256)
+    rare = ["".join(map(chr, 0x4E00 + chance.integers(0, 5000, n))) for n in range(0, 1200, 40)]
+    texts = [None, *(f"{text} {speech('aa', 30, n)}" for n, text in enumerate(rare)), "a" * 900, ""]
+    together = encoder.profiles(*letters_of(pa.array(texts)), np.arange(len(texts)))
+    assert np.array_equal(together, [profile(encoder, text) for text in texts])
+    only_rare = encoder.profiles(*letters_of(pa.array(rare)), np.arange(len(rare)))
+    assert np.array_equal(only_rare, [profile(encoder, text) for text in rare])
+
+
 def test_held_out_texts_are_identified_by_both_paths(spark, model):
     rows = labelled(40, 5, 1000)
     judged = language.identify_language(docs_of(spark, rows, LABELLED_DDL), model).collect()
