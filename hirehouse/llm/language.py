@@ -10,6 +10,7 @@ names the language.
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,8 @@ from hirehouse.llm.words import letters_of
 UNDETERMINED = "und"
 BLOCK_BYTES = 2**19
 PROFILES_AT_ONCE = 256
+# Fewer than 2**24, so that their bits add up exactly in single precision, in any order.
+NGRAMS_BOUND_AT_ONCE = 2**19
 NGRAMS_UNPACKED_AT_ONCE = 512
 # Sums of so many bits fit in a byte.
 NGRAMS_ADDED_AT_ONCE = 255
@@ -31,6 +34,17 @@ NGRAMS_ADDED_AT_ONCE = 255
 GROUPS_PER_ADDITION = 4
 
 
+class Ngrams(NamedTuple):
+    """The vectors of some distinct n-grams, and for each occurrence its vector and its text.
+
+    Vectors are packed, with a set bit for -1, so that multiplying them is an exclusive or.
+    """
+
+    vectors: np.ndarray
+    which: np.ndarray
+    text: np.ndarray
+
+
 @dataclass(frozen=True)
 class Encoder:
     """Turns letters into hypervectors. They follow from the seed, so no table has to be shared."""
@@ -50,21 +64,23 @@ class Encoder:
         therefore added one by one, which bounds the work per letter even in a script that has
         thousands of letters.
         """
-        vectors, which, owner = self.ngrams(letters, bounds)
-        n_groups, owner = group.max() + 1, group.take(owner)
-        is_common = np.bincount(which) > n_groups // GROUPS_PER_ADDITION
-        common, place = is_common.take(which), np.cumsum(is_common) - 1
-        counted = _counted(vectors[is_common], place.take(which[common]), owner[common], n_groups)
-        added = _added(vectors, which[~common], owner[~common], n_groups)
-        return np.bincount(owner, minlength=n_groups)[:, None] - 2 * (counted + added)
-
-    def ngrams(
-        self, letters: np.ndarray, bounds: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The vectors of the distinct n-grams, and for each occurrence its vector and its text.
-
-        Vectors are packed, with a set bit for -1, so that multiplying them is an exclusive or.
-        """
+        n_groups = group.max() + 1
+        profiles = np.zeros((n_groups, self.dimensions))
+        for vectors, which, text in self.ngrams(letters, bounds):
+            is_common, owner = np.bincount(which) > n_groups // GROUPS_PER_ADDITION, group[text]
+            common, place = is_common.take(which), np.cumsum(is_common) - 1
+            counted = _counted(vectors[is_common], place[which[common]], owner[common], n_groups)
+            added = _added(vectors, which[~common], owner[~common], n_groups)
+            profiles += np.bincount(owner, minlength=n_groups)[:, None] - 2 * (counted + added)
+        return profiles
+
+    def ngrams(self, letters: np.ndarray, bounds: np.ndarray) -> Iterator[Ngrams]:
+        """All n-grams of the texts, a bounded number at a time however long a text is."""
+        for low in range(0, len(letters), NGRAMS_BOUND_AT_ONCE):
+            some = letters[low : low + NGRAMS_BOUND_AT_ONCE + self.ngram - 1]
+            yield self._bind(some, (bounds - low).clip(0, len(some)))
+
+    def _bind(self, letters: np.ndarray, bounds: np.ndarray) -> Ngrams:
         counts = np.maximum(np.diff(bounds) - self.ngram + 1, 0)
         starts = arrays.ranges(bounds[:-1], counts)
         keys = letters.astype(np.uint64)
@@ -81,7 +97,7 @@ class Encoder:
         for place in range(self.ngram):
             alphabet, letter = np.unique(letters[example + place], return_inverse=True)
             vectors = np.roll(vectors, 1, axis=1) ^ arrays.mix(alphabet[:, None] + lanes)[letter]
-        return vectors, which, arrays.owners_of(counts)
+        return Ngrams(vectors, which, arrays.owners_of(counts))
 
 
 @dataclass(frozen=True)
@@ -105,13 +121,17 @@ class LanguageModel:
 
         Ranking needs no length of the profile, and its dot products are sums over its n-grams.
         """
-        vectors, which, owner = self.encoder.ngrams(letters, bounds)
         prototypes = self.prototypes.astype(np.float32)
-        by_ngram = np.zeros((len(prototypes), len(vectors)))
-        for part, bits in _unpacked(vectors):
-            by_ngram[:, part] = prototypes.sum(axis=1, keepdims=True) - 2 * prototypes @ bits.T
-        dots = [np.bincount(owner, dot[which], len(bounds) - 1) for dot in by_ngram]
-        return self._best(np.transpose(dots), bounds)
+        all_positive = prototypes.sum(axis=1, keepdims=True)
+        dots = np.zeros((len(prototypes), len(bounds) - 1))
+        for vectors, which, text in self.encoder.ngrams(letters, bounds):
+            by_ngram = np.zeros((len(prototypes), len(vectors)))
+            for part, bits in _unpacked(vectors):
+                by_ngram[:, part] = all_positive - 2 * (prototypes @ bits.T)
+            heads, _ = arrays.runs(arrays.changes(text))
+            for by_text, dot in zip(dots, by_ngram):
+                by_text[text[heads]] += np.add.reduceat(dot.take(which), heads)
+        return self._best(dots.T, bounds)
 
     def _best(self, likeness: np.ndarray, bounds: np.ndarray) -> pa.Array:
         best = likeness.argmax(axis=1) if self.languages else 0
@@ -201,13 +221,11 @@ def _counted(
     vectors: np.ndarray, which: np.ndarray, owner: np.ndarray, n_groups: int
 ) -> np.ndarray:
     """Per group and dimension, the set bits of its n-grams: their counts times their vectors."""
-    # Whole numbers below 2**24 add up exactly in single precision, in any order.
-    exact = np.float32 if len(which) < 2**24 else np.float64
-    totals = np.zeros((n_groups, 64 * vectors.shape[1]), exact)
+    totals = np.zeros((n_groups, 64 * vectors.shape[1]), np.float32)
     counts = np.bincount(owner * len(vectors) + which, minlength=n_groups * len(vectors))
     counts = counts.reshape(n_groups, len(vectors))
     for part, bits in _unpacked(vectors):
-        totals += counts[:, part].astype(exact) @ bits
+        totals += counts[:, part].astype(np.float32) @ bits
     return totals
 
 

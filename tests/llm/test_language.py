@@ -47,6 +47,19 @@ def test_many_texts_in_a_large_alphabet_get_the_profiles_that_they_get_alone():
     assert np.array_equal(only_rare, [profile(encoder, text) for text in rare])
 
 
+@pytest.mark.parametrize("at_once", [1, 2, 7, 100])
+def test_long_texts_are_judged_alike_in_pieces(monkeypatch, at_once):
+    encoder, names = language.Encoder(256), list(SYLLABLES)
+    prototypes = language._unit(np.array([profile(encoder, speech(n, 99, 0)) for n in names]))
+    model = language.LanguageModel(encoder, tuple(names), prototypes)
+    texts = pa.array([None, *(speech(name, 40, 1) for name in names), "", "7"])
+    whole = model.classify(texts)
+    monkeypatch.setattr(language, "NGRAMS_BOUND_AT_ONCE", at_once)
+    assert all(len(some.which) <= at_once for some in encoder.ngrams(*letters_of(texts)))
+    assert model.classify(texts) == whole
+    assert model.nearest(*letters_of(texts)).to_pylist() == ["und", *names, "und", "und"]
+
+
 def test_held_out_texts_are_identified_by_both_paths(spark, model):
     rows = labelled(40, 5, 1000)
     judged = language.identify_language(docs_of(spark, rows, LABELLED_DDL), model).collect()
