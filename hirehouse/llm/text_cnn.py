@@ -5,7 +5,7 @@ of two hashed embeddings, of the word and of its stem. Filters of several widths
 text, the greatest response of each is kept, and a linear layer turns those into a logit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,9 +115,7 @@ class TextCnn:
         pooled = np.full((len(starts), *self.biases.shape), -np.inf, np.float32)
         is_start = np.zeros(len(padded), bool)
         is_start[arrays.ranges(starts, lengths)] = True
-        for low in range(0, len(padded) - self._padding, WORDS_AT_ONCE):
-            responses = self._convolve(padded[low : low + WORDS_AT_ONCE + self._padding])[1]
-            high = low + responses.shape[-1]
+        for low, high, responses in self._convolve(padded):
             responses[..., ~is_start[low:high]] = -np.inf
             texts = slice(np.searchsorted(starts, low, "right") - 1, np.searchsorted(starts, high))
             peaks = np.maximum.reduceat(responses, np.maximum(starts[texts] - low, 0), axis=-1)
@@ -130,10 +128,7 @@ class TextCnn:
         """Of the mean log loss: for the dense parameters, and for some rows of the embeddings."""
         bounds = arrays.bounds_of([len(text) for text in texts])
         padded, starts, lengths = self._padded(np.concatenate(texts), bounds)
-        vectors, responses = self._convolve(padded)
-        spans = zip(starts, starts + lengths)
-        peaks = np.stack([start + responses[..., start:end].argmax(-1) for start, end in spans])
-        pooled = np.take_along_axis(responses[None], peaks[..., None], -1)[..., 0]
+        pooled, peaks = self._peaks(padded, starts, starts + lengths)
         active, logits = self._head(pooled)
 
         by_logit = ((sigmoid(logits) - labels) / len(labels)).astype(np.float32)
@@ -141,7 +136,8 @@ class TextCnn:
         by_kernel, touched, by_row = [], [], []
         for number, kernel in enumerate(self.kernels):
             places = peaks[:, number] + np.arange(len(kernel))[:, None, None]
-            by_kernel.append(np.einsum("tf,wtfd->wfd", by_peak[:, number], vectors[places]))
+            vectors = self._vectors(padded[places])
+            by_kernel.append(np.einsum("tf,wtfd->wfd", by_peak[:, number], vectors))
             by_vector = np.einsum("tf,wfd->wtfd", by_peak[:, number], kernel)
             touched.append(padded[places].ravel())
             by_row.append(np.repeat(by_vector.reshape(places.size, -1), HASHES_PER_WORD, axis=0))
@@ -161,15 +157,35 @@ class TextCnn:
         padded[arrays.ranges(starts[:-1], np.diff(bounds))] = rows
         return padded, starts[:-1], lengths
 
-    def _convolve(self, padded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The word vectors, and the responses by width, filter and place."""
-        vectors = sum(self.embeddings.take(column, axis=0) for column in padded.T)
-        places = len(vectors) - self._padding
-        responses = np.zeros((*self.biases.shape, places), np.float32)
-        for response, kernel in zip(responses, self.kernels):
-            for offset, weights in enumerate(kernel):
-                response += weights @ vectors[offset : offset + places].T
-        return vectors, responses
+    def _vectors(self, rows: np.ndarray) -> np.ndarray:
+        return sum(self.embeddings.take(column, axis=0) for column in np.moveaxis(rows, -1, 0))
+
+    def _convolve(self, padded: np.ndarray) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Runs of places ``[low, high)``, each with its responses by width, filter and place."""
+        for low in range(0, len(padded) - self._padding, WORDS_AT_ONCE):
+            vectors = self._vectors(padded[low : low + WORDS_AT_ONCE + self._padding])
+            places = len(vectors) - self._padding
+            responses = np.zeros((*self.biases.shape, places), np.float32)
+            for response, kernel in zip(responses, self.kernels):
+                for offset, weights in enumerate(kernel):
+                    response += weights @ vectors[offset : offset + places].T
+            yield low, low + places, responses
+
+    def _peaks(
+        self, padded: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """By text, width and filter, the greatest response and the first place that gives it."""
+        pooled = np.full((len(starts), *self.biases.shape), -np.inf, np.float32)
+        peaks = np.zeros(pooled.shape, np.int64)
+        for low, high, responses in self._convolve(padded):
+            for text in np.flatnonzero((starts < high) & (ends > low)):
+                first = max(starts[text], low)
+                own = responses[..., first - low : ends[text] - low]
+                places = own.argmax(-1)
+                greatest = np.take_along_axis(own, places[..., None], -1)[..., 0]
+                np.copyto(peaks[text], first + places, where=greatest > pooled[text])
+                np.maximum(pooled[text], greatest, out=pooled[text])
+        return pooled, peaks
 
     def _head(self, pooled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         active = np.maximum(pooled + self.biases, 0)

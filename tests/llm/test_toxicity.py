@@ -1,6 +1,7 @@
 """The insults here are nonsense words, made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -53,7 +54,9 @@ def test_logits_equal_a_plain_convolution_however_the_work_is_cut(monkeypatch):
     assert logits_of(network, texts) == pytest.approx(expected, abs=1e-5)
 
 
-def test_gradients_match_finite_differences():
+@pytest.mark.parametrize("at_once", [7, 1000])
+def test_gradients_match_finite_differences(monkeypatch, at_once):
+    monkeypatch.setattr(text_cnn, "WORDS_AT_ONCE", at_once)
     (network, texts), labels = small_network(), np.array([1, 0, 0, 1])
     dense, touched, sparse = network.gradients(texts, labels)
     by_embedding = np.zeros_like(network.embeddings)
@@ -71,6 +74,16 @@ def test_gradients_match_finite_differences():
         parameter.flat[steepest] -= 1e-3
 
 
+def test_training_on_a_long_text_holds_only_a_few_copies_of_its_words():
+    network, _ = small_network()
+    text = np.ones((500_000, text_cnn.HASHES_PER_WORD), np.int32)
+    tracemalloc.start()
+    network.gradients([text], np.array([1]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 8 * text.nbytes
+
+
 def test_held_out_and_odd_documents(spark):
     rows, truth = labelled_corpus(900)
     needle = f"{speech('aa', 100_000, 0)} {INSULTS['aa']}"
