@@ -62,6 +62,12 @@ def literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, unless it is there."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file. Fails if the path is taken."""
     write_bytes(spark, path, text.encode())

@@ -4,11 +4,16 @@ Every write is an ordinary Spark write into a new, numbered subfolder, and count
 commit log has it. A table is its newest replace plus the appends after it. No data file is renamed
 or deleted, so a failed write changes nothing, and a DataFrame that was read earlier keeps its rows
 while the table moves on.
+
+Version 0.1 kept no log: a write counted once its folder had a success marker, and its token ended
+the folder's name. Such a table gets its log when it is first used.
 """
 
 import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
+from functools import cached_property
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -23,7 +28,7 @@ from hirehouse.sources.tables import Store, Table
 
 CONCURRENT_WRITES = 8
 LOG_FOLDER = "_log"
-WRITE_FOLDER = re.compile(r"(\d+)-(?:append|replace)-[0-9a-f]+")
+WRITE_FOLDER = re.compile(r"(?P<number>\d+)-(?P<kind>append|replace)-[0-9a-f]+-?(?P<token>.*)")
 
 
 class ParquetTable(Table):
@@ -33,7 +38,6 @@ class ParquetTable(Table):
         self.spark = spark
         self.folder = folder
         self.name = name
-        self._log = CommitLog(spark, files.child(folder, LOG_FOLDER))
         self._known_schema: tuple[str, StructType] | None = None
 
     def exists(self) -> bool:
@@ -86,17 +90,41 @@ class ParquetTable(Table):
         length = self._log.length()
         current = {write.folder for write in _current(self._log.writes())}
         return [
-            folder
-            for folder in files.list_paths(self.spark, self.folder)
-            if (match := WRITE_FOLDER.fullmatch(files.base_name(folder)))
-            and int(match[1]) <= length
-            and match[0] not in current
+            path
+            for path, name in self._write_folders()
+            if int(name["number"]) <= length and name.string not in current
         ]
 
+    @cached_property
+    def _log(self) -> CommitLog:
+        folder = files.child(self.folder, LOG_FOLDER)
+        if not files.exists(self.spark, folder):
+            self._adopt_unlogged_writes(folder)
+        return CommitLog(self.spark, folder)
+
+    def _adopt_unlogged_writes(self, log_folder: str) -> None:
+        """Give a table of version 0.1 its log, by one rename. Of several callers the first wins."""
+        begun, draft = self._write_folders(), CommitLog(self.spark, f"{log_folder}-{uuid4().hex}")
+        names = [name for path, name in begun if files.is_finished(self.spark, path)]
+        for number, name in enumerate(names, 1):
+            draft.commit(Write(number, name["kind"], name["token"], name.string))
+        if names:
+            with suppress(FileExistsError):
+                files.move(self.spark, draft.folder, log_folder)
+
+    def _write_folders(self) -> Iterator[tuple[str, re.Match]]:
+        """The path and the parsed name of every write that was begun, oldest first."""
+        for path in files.list_paths(self.spark, self.folder):
+            if name := WRITE_FOLDER.fullmatch(files.child_name(path)):
+                yield path, name
+
     def _write(self, rows: DataFrame, kind: str, token: str | None) -> None:
         if token and self.has_token(token):
             return
         number = self._log.length() + 1
+        if number == 1:
+            # An empty log keeps a first write that stops short of its commit from being adopted.
+            files.make_folder(self.spark, self._log.folder)
         write = Write(number, kind, token or "", f"{number:08d}-{kind}-{uuid4().hex[:8]}")
         rows.write.parquet(files.child(self.folder, write.folder))
         self._log.commit(write)

@@ -90,6 +90,28 @@ def test_parquet_readers_keep_their_rows_and_no_file_is_deleted(spark, store):
     assert spark.read.parquet(unused).count() == 3
 
 
+def test_a_table_without_a_log_keeps_its_rows_and_tokens(spark, store):
+    folder = Path(store.folder) / "numbers"
+    names = ["00000001-append-0a-old", "00000002-replace-0b", "00000004-append-0d-run-1%2Fa"]
+    for number, name in enumerate(names):
+        spark.range(number, number + 1).write.parquet(str(folder / name))
+    (folder / "00000003-append-0c-failed").mkdir()
+
+    table = store.table("numbers")
+    assert table.tokens() == {"old", "run-1/a"}
+    table.append(spark.range(2, 3), "run-1/a")
+    table.append(spark.range(3, 4))
+    assert bag_of(ParquetStore(spark, store.folder).read("numbers")) == bag_of(spark.range(1, 4))
+    unused = [Path(path).name for path in table.unused_folders()]
+    assert unused == [names[0], "00000003-append-0c-failed"]
+
+
+def test_a_first_write_that_stops_before_its_commit_does_not_count(spark, store):
+    with patch.object(commit_log.CommitLog, "commit", side_effect=OSError), pytest.raises(OSError):
+        store.table("numbers").append(spark.range(1), "first")
+    assert not ParquetStore(spark, store.folder).table("numbers").exists()
+
+
 def test_parquet_refuses_to_append_other_columns(spark, store):
     store.table("numbers").append(spark.range(1))
     with pytest.raises(SchemaMismatchError):
