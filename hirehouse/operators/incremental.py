@@ -39,8 +39,9 @@ class IncrementalBackup:
         order = snapshot_order(history)
         gained = (F.col("after") - F.col("before")).alias("copies")
         changes = row_changes(history, order).select("row", gained, "snapshot_no")
+        snapshots = order.count()
         # A partitioned write of no rows would leave no file to carry the schema.
-        write_avro(changes, self._changes_folder, None if order.isEmpty() else "snapshot_no")
+        write_avro(changes, self._changes_folder, "snapshot_no" if snapshots else None, snapshots)
         write_avro(order.select("snapshot_id", "snapshot_no"), self._manifest_folder)
 
     def rebuild(self, snapshot_id: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import json
 import math
 from collections import Counter
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import patch
@@ -104,6 +105,28 @@ def final_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def task_metrics(spark, folder):
+    """A list that, after the block, holds the metrics of every task that ran within it."""
+    context, jvm, metrics = spark._jsc.sc(), spark._jvm, []
+    conf = context.getConf().set("spark.eventLog.compress", "false")
+    conf.set("spark.eventLog.rolling.enabled", "false")
+    event_log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), conf
+    )
+    event_log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(event_log)
+    try:
+        yield metrics
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(event_log)
+        event_log.stop()
+    events = map(json.loads, (folder / "events").read_text().splitlines())
+    metrics.extend(event["Task Metrics"] for event in events if "Task Metrics" in event)
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the tables of a dataset folder."""
     with duckdb.connect() as connection:

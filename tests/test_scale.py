@@ -7,15 +7,18 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from hirehouse.operators import load, request_audits, skew, validate
+from hirehouse.operators.backups import Backups
+from hirehouse.operators.incremental import IncrementalBackup
 from hirehouse.operators.refresh import StoredReport
 from hirehouse.plans import backups_sql, quality_sql, reports_sql
 from hirehouse.plans.dataset import Dataset
 from hirehouse.plans.registry import all_plans
 from hirehouse.schemas import HIRE_SCHEMA
 from hirehouse.sources.settings import settings
-from tests.support import assert_matches_sql, bag_of, final_plan
+from tests.support import assert_matches_sql, bag_of, final_plan, task_metrics
 
 NO_BROADCAST = {skew.BROADCAST_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 TINY_SKEW_LIMITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
@@ -27,6 +30,12 @@ def planned(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def interleaved(spark, snapshots):
+    """A history of 50 rows per snapshot, in two partitions that each hold every snapshot."""
+    rows = spark.range(50 * snapshots, numPartitions=2)
+    return rows.select(F.format_string("s%02d", rows.id % snapshots).alias("snapshot_id"), "id")
+
+
 @pytest.fixture
 def skewed(spark):
     """Key 0 holds a third of the rows."""
@@ -135,3 +144,23 @@ def test_a_hot_key_is_numbered_in_many_slices(skewed, monkeypatch):
     expected = skewed.select("id", F.row_number().over(whole_key), F.first("id").over(whole_key))
     numbered = skew.number_rows(sliced, ["key"], ["id"]).select("id", "position", "first.id")
     assert bag_of(numbered.toDF("id", "position", "first")) == bag_of(expected)
+
+
+@pytest.mark.parametrize("snapshots", [5, 40])
+def test_a_history_is_saved_without_holding_its_rows_in_memory(spark, tmp_path, snapshots):
+    backups, before = Backups(spark, str(tmp_path / "backups"), ["jobs"]), spark.conf.getAll
+    with settings(spark, NO_COALESCING), task_metrics(spark, tmp_path) as tasks:
+        saved = backups.save_history("jobs", interleaved(spark, snapshots))
+    writers = [task for task in tasks if task["Output Metrics"]["Records Written"]]
+    assert {task["Peak Execution Memory"] for task in writers} == {0}
+    assert [entry.row_count for entry in saved] == [50] * snapshots
+    assert bag_of(backups.read("jobs", "s03")) == bag_of(spark.range(3, 50 * snapshots, snapshots))
+    assert spark.conf.getAll == before
+
+
+def test_the_changes_of_many_snapshots_are_gathered_before_they_are_written(spark, tmp_path):
+    backup = IncrementalBackup(spark, str(tmp_path))
+    with settings(spark, NO_COALESCING):
+        backup.write(interleaved(spark, 40))
+    assert len(list(tmp_path.glob("changes/*/*.avro"))) == 40
+    assert bag_of(backup.rebuild("s39")) == bag_of(spark.range(39, 2000, 40))
